@@ -21,7 +21,8 @@ from tidemark.plans import rules
 from tidemark.sources.logs import merge_logs
 
 
-def _project(state: DataFrame, projection: Column, *lead: str) -> DataFrame:
+def project_state(state: DataFrame, projection: Column, *lead: str) -> DataFrame:
+    """Lead columns, key, product, quantity of each state row that has a projection."""
     return (
         state.select(*lead, "key", projection.alias("p"))
         .where(F.col("p").isNotNull())
@@ -42,14 +43,14 @@ def _upto(log: DataFrame, as_of_seq: int | Column | None) -> DataFrame:
 def atp_cumulative(stock_log: DataFrame, order_log: DataFrame, as_of_seq: int | Column | None = None) -> DataFrame:
     """key, product, quantity per product with a stock count; optionally as of a seq."""
     log = merge_logs(_upto(stock_log, as_of_seq), _upto(order_log, as_of_seq), keep_tombstones=False)
-    return _project(summarize(log, "key", rules.cumulative()), rules.cumulative_projection())
+    return project_state(summarize(log, "key", rules.cumulative()), rules.cumulative_projection())
 
 
 def atp_cumulative_changes(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
     """seq, key, product, quantity after each record, once the product has a stock count."""
     log = merge_logs(stock_log, order_log, keep_tombstones=False)
     state = running(log, "key", "seq", rules.cumulative(), **scan_options)
-    return _project(state, rules.cumulative_projection(), "seq")
+    return project_state(state, rules.cumulative_projection(), "seq")
 
 
 # -- merged: last arrived stock minus last arrived order --------------------------
@@ -57,13 +58,13 @@ def atp_cumulative_changes(stock_log: DataFrame, order_log: DataFrame, **scan_op
 
 def atp_merged(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
     log = merge_logs(stock_log, order_log, keep_tombstones=False)
-    return _project(summarize(log, "key", rules.merged()), rules.last_values_projection())
+    return project_state(summarize(log, "key", rules.merged()), rules.last_values_projection())
 
 
 def atp_merged_changes(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
     log = merge_logs(stock_log, order_log, keep_tombstones=False)
     state = running(log, "key", "seq", rules.merged(), **scan_options)
-    return _project(state, rules.last_values_projection(), "seq")
+    return project_state(state, rules.last_values_projection(), "seq")
 
 
 # -- symmetric: current stock minus current order, tombstones delete --------------
@@ -71,13 +72,13 @@ def atp_merged_changes(stock_log: DataFrame, order_log: DataFrame, **scan_option
 
 def atp_symmetric(stock_log: DataFrame, order_log: DataFrame, as_of_seq: int | Column | None = None) -> DataFrame:
     log = merge_logs(_upto(stock_log, as_of_seq), _upto(order_log, as_of_seq), keep_tombstones=True)
-    return _project(summarize(log, "key", rules.symmetric()), rules.last_values_projection())
+    return project_state(summarize(log, "key", rules.symmetric()), rules.last_values_projection())
 
 
 def atp_symmetric_changes(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
     log = merge_logs(stock_log, order_log, keep_tombstones=True)
     state = running(log, "key", "seq", rules.symmetric(), **scan_options)
-    return _project(state, rules.last_values_projection(), "seq")
+    return project_state(state, rules.last_values_projection(), "seq")
 
 
 # -- reference SQL (DuckDB, over views stock_log and order_log) -------------------

@@ -3,21 +3,41 @@
 The folder holds ``stock_log``, ``order_log``, ``stock_records`` and
 ``order_records`` as Parquet. These are thin bindings of the DataFrame
 functions in ``plans.atp``, ``plans.tables``, ``plans.joins``,
-``plans.topics`` and ``plans.reports`` to those tables.
+``plans.topics`` and ``plans.reports`` to those tables. Jobs that publish
+records (the topic replays, the sinks) write under a fresh folder in the
+session's shared ``spark.checkpoint.dir`` and return what they wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.plans import atp
-from tidemark.sources.catalog import ORDER_LOG, STOCK_LOG, read_table
+from tidemark.plans import atp, joins, reports, tables, topics
+from tidemark.session import new_run_dir
+from tidemark.sources.catalog import ORDER_LOG, ORDER_RECORDS, STOCK_LOG, STOCK_RECORDS, read_table
+from tidemark.sources.topics import write_records
 
 
 def _logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, STOCK_LOG), read_table(spark, folder, ORDER_LOG)
 
 
+def _records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, STOCK_RECORDS), read_table(spark, folder, ORDER_RECORDS)
+
+
+def mid_seq(spark: SparkSession, folder: str) -> int:
+    """Midpoint of the arrival sequence over both logs, the default point of the as-of reports."""
+    s, o = _logs(spark, folder)
+    row = s.select("seq").unionByName(o.select("seq")).agg(F.min("seq"), F.max("seq")).first()
+    lo, hi = row[0], row[1]
+    return 0 if lo is None else (lo + hi) // 2
+
+
+# -- decoded logs: the three rules --------------------------------------------------
+
+
 def atp_cumulative(spark: SparkSession, folder: str) -> DataFrame:
     return atp.atp_cumulative(*_logs(spark, folder))
 
@@ -26,6 +46,11 @@ def atp_cumulative_changes(spark: SparkSession, folder: str) -> DataFrame:
     return atp.atp_cumulative_changes(*_logs(spark, folder))
 
 
+def atp_cumulative_as_of(spark: SparkSession, folder: str, as_of_seq: int | None = None) -> DataFrame:
+    seq = mid_seq(spark, folder) if as_of_seq is None else as_of_seq
+    return atp.atp_cumulative(*_logs(spark, folder), as_of_seq=seq)
+
+
 def atp_merged(spark: SparkSession, folder: str) -> DataFrame:
     return atp.atp_merged(*_logs(spark, folder))
 
@@ -40,3 +65,203 @@ def atp_symmetric(spark: SparkSession, folder: str) -> DataFrame:
 
 def atp_symmetric_changes(spark: SparkSession, folder: str) -> DataFrame:
     return atp.atp_symmetric_changes(*_logs(spark, folder))
+
+
+def atp_symmetric_as_of(spark: SparkSession, folder: str, as_of_seq: int | None = None) -> DataFrame:
+    seq = mid_seq(spark, folder) if as_of_seq is None else as_of_seq
+    return atp.atp_symmetric(*_logs(spark, folder), as_of_seq=seq)
+
+
+# -- decoded logs: tables and their changelogs ----------------------------------------
+
+
+def tag_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.tag_stock(read_table(spark, folder, STOCK_LOG))
+
+
+def tag_order(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.tag_order(read_table(spark, folder, ORDER_LOG))
+
+
+def merge_streams(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.merged_envelopes(*_logs(spark, folder))
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.order_totals(read_table(spark, folder, ORDER_LOG))
+
+
+def order_totals_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.order_totals_changes(read_table(spark, folder, ORDER_LOG))
+
+
+def latest_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.latest_stock(read_table(spark, folder, STOCK_LOG))
+
+
+def latest_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.latest_stock_changes(read_table(spark, folder, STOCK_LOG))
+
+
+def latest_by_key_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.latest_by_key(read_table(spark, folder, STOCK_LOG))
+
+
+def latest_by_key_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.latest_by_key(read_table(spark, folder, ORDER_LOG))
+
+
+def fold_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.fold_envelopes(*_logs(spark, folder))
+
+
+def fold_envelopes_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.fold_envelopes_changes(*_logs(spark, folder))
+
+
+def table_left_join(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.table_left_join(*_logs(spark, folder))
+
+
+# -- decoded logs: joins ----------------------------------------------------------------
+
+
+def symmetric_join(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.symmetric_join(*_logs(spark, folder), "all")
+
+
+def symmetric_join_inner(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.symmetric_join(*_logs(spark, folder), "inner")
+
+
+def symmetric_join_left(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.symmetric_join(*_logs(spark, folder), "left")
+
+
+def symmetric_join_right(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.symmetric_join(*_logs(spark, folder), "right")
+
+
+def symmetric_join_outer(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.symmetric_join(*_logs(spark, folder), "outer")
+
+
+def lookup_latest_order(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.lookup_latest_order(*_logs(spark, folder))
+
+
+def lookup_latest_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.lookup_latest_stock(*_logs(spark, folder))
+
+
+def merge_half_joins(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.merge_half_joins(*_logs(spark, folder))
+
+
+def custom_joiner(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.custom_joiner(*_logs(spark, folder))
+
+
+# -- decoded logs: reports -------------------------------------------------------------
+
+
+def key_product_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.key_product_mismatch(*_logs(spark, folder))
+
+
+def unmatched_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unmatched_products(*_logs(spark, folder))
+
+
+def late_stock_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_stock_counts(read_table(spark, folder, STOCK_LOG))
+
+
+def oversold_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.oversold_products(*_logs(spark, folder))
+
+
+def atp_variant_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.atp_variant_comparison(*_logs(spark, folder))
+
+
+# -- codecs and sinks ------------------------------------------------------------------
+
+
+def encode_stock_log(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.encode_stock_log(read_table(spark, folder, STOCK_LOG))
+
+
+def encode_order_log(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.encode_order_log(read_table(spark, folder, ORDER_LOG))
+
+
+def export_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.export_envelopes(*_logs(spark, folder))
+
+
+def import_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.import_envelopes(topics.export_envelopes(*_logs(spark, folder)))
+
+
+def sink_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the symmetric projections as projection-stream records and return them."""
+    out = f"{new_run_dir(spark, 'sink_projections')}/projection-stream"
+    rows = topics.projection_records(atp.atp_symmetric_changes(*_logs(spark, folder)), "seq")
+    write_records(rows, out, mode="overwrite")
+    return spark.read.parquet(out).select("seq", "topic", "key", "value")
+
+
+# -- topic records ---------------------------------------------------------------------
+
+
+def scan_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.scan_stock(read_table(spark, folder, STOCK_RECORDS))
+
+
+def scan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.scan_orders(read_table(spark, folder, ORDER_RECORDS))
+
+
+def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine table and return it."""
+    out = f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    write_records(topics.quarantine_malformed(*_records(spark, folder)), out, mode="overwrite")
+    return spark.read.parquet(out)
+
+
+def dedupe_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated records and return them."""
+    out = f"{new_run_dir(spark, 'dedupe')}/records"
+    write_records(topics.dedupe_landed_records(*_records(spark, folder)), out, mode="overwrite")
+    return spark.read.parquet(out)
+
+
+def compact_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the compacted records (Kafka's columns) and return them."""
+    out = f"{new_run_dir(spark, 'compact')}/records"
+    write_records(topics.compact_topics(*_records(spark, folder)), out, mode="overwrite")
+    return spark.read.parquet(out).select("topic", "key", "partition", "offset", "value")
+
+
+def copartition_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.copartition_violations(*_records(spark, folder))
+
+
+def atp_cumulative_topics(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_dir(spark, "atp_cumulative_topics")
+    return topics.replay_topics(spark, *_records(spark, folder), "cumulative", out)
+
+
+def atp_merged_topics(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_dir(spark, "atp_merged_topics")
+    return topics.replay_topics(spark, *_records(spark, folder), "merged", out)
+
+
+def atp_symmetric_topics(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_dir(spark, "atp_symmetric_topics")
+    return topics.replay_topics(spark, *_records(spark, folder), "symmetric", out)
+
+
+def atp_symmetric_topics_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.atp_symmetric_topics_snapshot(*_records(spark, folder))
