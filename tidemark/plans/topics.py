@@ -88,9 +88,10 @@ def compact_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFr
     """topic, key, partition, offset, value: the last valid record per topic and key, unless a tombstone."""
 
     def one(records: DataFrame, kind: str) -> DataFrame:
-        return T.decode(T.dedupe_landed(records), kind).where(F.col("valid")).select(
+        valid = T.decode(records, kind).where(F.col("valid")).select(
             "topic", F.col("k.product").alias("key"), "timestamp", "partition", "offset", "tombstone", "raw_value"
         )
+        return T.dedupe_landed(valid)
 
     both = one(stock_records, T.STOCK).unionByName(one(order_records, T.ORDER))
     last = summarize(

@@ -78,24 +78,31 @@ def decode(records: DataFrame, kind: str) -> DataFrame:
 
 
 def scan(records: DataFrame, kind: str, *, deduplicate: bool = True) -> DataFrame:
-    """Typed rows of one topic: coordinates, timestamp, key, tombstone and the value's fields."""
-    src = dedupe_landed(records) if deduplicate else records
-    d = decode(src, kind).where(F.col("valid"))
+    """Typed rows of one topic: coordinates, timestamp, key, tombstone and the value's fields.
+
+    Copies of a coordinate are identical, so they decode alike; deduplicating
+    after decoding shuffles only the typed columns of the valid records.
+    """
+    d = decode(records, kind).where(F.col("valid"))
     fields = [("product", "v.product")]
     if kind == STOCK:
         fields.append(("checked_at", "v.checkedAt"))
     fields.append(("quantity", "v.quantity"))
-    return d.select(
+    out = d.select(
         "topic", "partition", "offset", "timestamp", F.col("k.product").alias("key"), "tombstone",
         *[F.when(~F.col("tombstone"), F.col(src_name)).alias(name) for name, src_name in fields],
     )
+    return dedupe_landed(out) if deduplicate else out
 
 
 def quarantine(records: DataFrame, kind: str, *, deduplicate: bool = True) -> DataFrame:
-    """topic, partition, offset, reason ('key' or 'value'), key, value of undecodable records."""
-    src = dedupe_landed(records) if deduplicate else records
-    d = decode(src, kind).where(~F.col("valid"))
-    return d.select(
+    """topic, partition, offset, reason ('key' or 'value'), key, value of undecodable records.
+
+    Filtering before deduplicating keeps the shuffle (and, on a stream, the
+    deduplication state) to the few malformed records.
+    """
+    d = decode(records, kind).where(~F.col("valid"))
+    out = d.select(
         "topic",
         "partition",
         "offset",
@@ -103,6 +110,7 @@ def quarantine(records: DataFrame, kind: str, *, deduplicate: bool = True) -> Da
         F.col("raw_key").alias("key"),
         F.col("raw_value").alias("value"),
     )
+    return dedupe_landed(out) if deduplicate else out
 
 
 def as_log(scanned: DataFrame, kind: str) -> DataFrame:

@@ -1,0 +1,131 @@
+"""Incremental symmetric latest-value join: per-key state of both sides.
+
+A running window is not allowed on a stream, and Spark's stream-stream join
+pairs all matching rows rather than the latest ones, so the join keeps its
+own state per key with ``applyInPandasWithState``: the current stock and the
+current order. Each micro-batch hands a key's new records to one call, which
+sorts them by arrival, replays them over the stored state (a tombstone
+removes its side) and emits one row per record with both current values.
+A key whose two sides are both removed drops its state; nothing else
+expires.
+
+Within the call the replay is vectorised: the current value of a side after
+each row is the value of the latest row of that side so far, found with a
+running maximum over row positions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidemark import schemas as S
+
+STATE_FIELDS = [
+    ("s_present", T.BooleanType()),
+    ("s_product", T.StringType()),
+    ("s_checked_us", T.LongType()),
+    ("s_quantity", T.DoubleType()),
+    ("o_present", T.BooleanType()),
+    ("o_product", T.StringType()),
+    ("o_quantity", T.DoubleType()),
+]
+STATE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in STATE_FIELDS])
+_S_COLS = ["s_present", "s_product", "s_checked_us", "s_quantity"]
+_O_COLS = ["o_present", "o_product", "o_quantity"]
+
+
+def _flatten(merged: DataFrame, passthrough: Sequence[str]) -> DataFrame:
+    stock, order = F.col(S.SIDE_STOCK), F.col(S.SIDE_ORDER)
+    is_stock = F.col("side") == F.lit(S.SIDE_STOCK)
+    return merged.select(
+        *passthrough,
+        F.when(is_stock, stock.isNotNull()).alias("s_present"),
+        stock["product"].alias("s_product"),
+        F.unix_micros(stock["checkedAt"]).alias("s_checked_us"),
+        stock["quantity"].alias("s_quantity"),
+        F.when(~is_stock, order.isNotNull()).alias("o_present"),
+        order["product"].alias("o_product"),
+        order["quantity"].alias("o_quantity"),
+    )
+
+
+def _pick(values: np.ndarray, last: np.ndarray, initial) -> np.ndarray:
+    out = np.empty(len(last), dtype=object)
+    seen = last >= 0
+    out[seen] = values[last[seen]]
+    out[~seen] = initial
+    return out
+
+
+def _plain(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def _step_fn(order: Sequence[str], passthrough: Sequence[str]):
+    order = list(order)
+    passthrough = list(passthrough)
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+        init = dict(zip([n for n, _ in STATE_FIELDS], state.get)) if state.exists else {}
+        is_stock = (pdf["side"] == S.SIDE_STOCK).to_numpy()
+        pos = np.arange(len(pdf))
+        last_s = np.maximum.accumulate(np.where(is_stock, pos, -1))
+        last_o = np.maximum.accumulate(np.where(~is_stock, pos, -1))
+        out = pdf[passthrough].copy()
+        for c in _S_COLS:
+            out[c] = _pick(pdf[c].to_numpy(dtype=object), last_s, init.get(c))
+        for c in _O_COLS:
+            out[c] = _pick(pdf[c].to_numpy(dtype=object), last_o, init.get(c))
+        final = out.iloc[-1]
+        if not bool(final["s_present"]) and not bool(final["o_present"]):
+            state.remove()
+        else:
+            state.update(tuple(_plain(final[n]) for n, _ in STATE_FIELDS))
+        for c, t in STATE_FIELDS:
+            if isinstance(t, T.BooleanType):
+                out[c] = out[c].map(lambda v: bool(v) if v is not None and not pd.isna(v) else False)
+        yield out
+
+    return step
+
+
+def symmetric_state(
+    merged: DataFrame, order: Sequence[str], passthrough: Sequence[str] | None = None
+) -> DataFrame:
+    """Stream of ``passthrough`` columns plus the current ``stock`` and ``order`` after each record.
+
+    ``merged`` is a streaming merged log (``key``, order columns, ``side``,
+    ``stock``, ``order``). ``passthrough`` defaults to key, order and side.
+    """
+    passthrough = list(passthrough or ["key", *order, "side"])
+    flat = _flatten(merged, passthrough)
+    pschema = [f for f in flat.schema.fields if f.name in passthrough]
+    out_schema = T.StructType(pschema + [T.StructField(n, t, True) for n, t in STATE_FIELDS])
+    joined = flat.groupBy("key").applyInPandasWithState(
+        _step_fn(order, passthrough), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return joined.select(
+        *passthrough,
+        F.when(
+            F.col("s_present"),
+            F.struct(
+                F.col("s_product").alias("product"),
+                F.timestamp_micros(F.col("s_checked_us")).alias("checkedAt"),
+                F.col("s_quantity").alias("quantity"),
+            ),
+        ).alias(S.SIDE_STOCK),
+        F.when(
+            F.col("o_present"),
+            F.struct(F.col("o_product").alias("product"), F.col("o_quantity").alias("quantity")),
+        ).alias(S.SIDE_ORDER),
+    )
