@@ -68,6 +68,45 @@ def summarize(df: DataFrame, keys: str | Sequence[str], measures: Sequence[Measu
     return df.groupBy(*keys).agg(*[_agg(m.kind, m.expr).alias(m.name) for m in measures])
 
 
+def assign_ranges(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    *,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+) -> DataFrame:
+    """Add ``__bucket`` (arrival range within the key) and ``__cut`` (the key was split).
+
+    A key is split only if it has at least ``chunk_rows`` rows and at least
+    1/``max_split_keys`` of all rows, hence at most ``max_split_keys`` keys
+    are split and their statistics can be broadcast. A split key gets about
+    one range per ``chunk_rows`` rows, cut at equal widths of ``position``;
+    every other key keeps the single range 0.
+    """
+    if chunk_rows < 1 or max_split_keys < 1:
+        raise ValueError("chunk_rows and max_split_keys must be positive")
+    cols = list(df.columns)
+    base = df.withColumn("__pos", position.cast("double"))
+    stats = base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__lo"), F.max("__pos").alias("__hi")
+    )
+    total = stats.agg(F.sum("__n")).scalar()
+    threshold = F.greatest(F.lit(float(chunk_rows)), total / F.lit(float(max_split_keys)))
+    nb = F.ceil(F.col("__n") / F.lit(chunk_rows))
+    split = stats.where(F.col("__n") >= threshold).select(
+        *keys, F.col("__lo"), nb.alias("__nb"), ((F.col("__hi") - F.col("__lo") + F.lit(1.0)) / nb).alias("__w")
+    )
+    return base.join(F.broadcast(split), on=list(keys), how="left").select(
+        *[F.col(c) for c in cols],
+        F.coalesce(
+            F.least(F.col("__nb") - 1, F.floor((F.col("__pos") - F.col("__lo")) / F.col("__w"))).cast("long"),
+            F.lit(0).cast("long"),
+        ).alias("__bucket"),
+        F.col("__nb").isNotNull().alias("__cut"),
+    )
+
+
 def running(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -99,35 +138,10 @@ def running(
 
     base = df.select(
         *[F.col(c) for c in cols],
-        pos.cast("double").alias("__pos"),
         *[m.expr.alias(mc) for m, mc in zip(measures, mcols)],
     )
-
-    # Keys large enough to cut: at least chunk_rows rows and at least
-    # total / max_split_keys rows, hence at most max_split_keys of them.
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__lo"), F.max("__pos").alias("__hi")
-    )
-    total = stats.agg(F.sum("__n")).scalar()
-    threshold = F.greatest(F.lit(float(chunk_rows)), total / F.lit(float(max_split_keys)))
-    split = stats.where(F.col("__n") >= threshold).select(
-        *keys,
-        F.col("__lo"),
-        F.ceil(F.col("__n") / F.lit(chunk_rows)).alias("__nb"),
-        ((F.col("__hi") - F.col("__lo") + F.lit(1.0)) / F.ceil(F.col("__n") / F.lit(chunk_rows))).alias(
-            "__w"
-        ),
-    )
-
-    tagged = base.join(F.broadcast(split), on=keys, how="left").select(
-        *[F.col(c) for c in cols],
-        *[F.col(mc) for mc in mcols],
-        F.coalesce(
-            F.least(F.col("__nb") - 1, F.floor((F.col("__pos") - F.col("__lo")) / F.col("__w"))).cast("long"),
-            F.lit(0).cast("long"),
-        ).alias("__bucket"),
-        F.col("__nb").isNotNull().alias("__cut"),
-    )
+    tagged = assign_ranges(base, keys, pos, chunk_rows=chunk_rows, max_split_keys=max_split_keys)
+    cols_m = cols + mcols
 
     # Combined state of each arrival range of a cut key, then of all earlier ranges.
     partial = (
@@ -143,7 +157,7 @@ def running(
         F.lit(True).alias("__seed"),
     ).where(F.col("__bucket") > 0)
 
-    rows = tagged.drop("__cut").withColumn("__seed", F.lit(False))
+    rows = tagged.select(*[F.col(c) for c in cols_m], "__bucket", F.lit(False).alias("__seed"))
     both = rows.unionByName(seeds, allowMissingColumns=True)
     frame_end = Window.currentRow if inclusive else -1
     w = (

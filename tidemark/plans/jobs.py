@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import atp, joins, reports, tables, topics
+from tidemark.plans import atp, folds, joins, reports, tables, topics
 from tidemark.session import new_run_dir
 from tidemark.sources.catalog import ORDER_LOG, ORDER_RECORDS, STOCK_LOG, STOCK_RECORDS, read_table
 from tidemark.sources.topics import write_records
@@ -265,3 +265,8 @@ def atp_symmetric_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def atp_symmetric_topics_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return topics.atp_symmetric_topics_snapshot(*_records(spark, folder))
+
+
+def keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """The envelope fold through the caller-supplied fold machinery."""
+    return folds.envelope_fold(*_logs(spark, folder))
