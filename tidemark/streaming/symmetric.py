@@ -64,10 +64,17 @@ def _pick(values: np.ndarray, last: np.ndarray, initial) -> np.ndarray:
     return out
 
 
-def _plain(v):
+def _coerce(v, dtype: T.DataType):
+    """A pandas cell as the Python value of ``dtype``; nullable longs arrive as floats."""
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
-    return v.item() if hasattr(v, "item") else v
+    if isinstance(dtype, T.LongType):
+        return int(v)
+    if isinstance(dtype, T.DoubleType):
+        return float(v)
+    if isinstance(dtype, T.BooleanType):
+        return bool(v)
+    return str(v)
 
 
 def _step_fn(order: Sequence[str], passthrough: Sequence[str]):
@@ -90,10 +97,12 @@ def _step_fn(order: Sequence[str], passthrough: Sequence[str]):
         if not bool(final["s_present"]) and not bool(final["o_present"]):
             state.remove()
         else:
-            state.update(tuple(_plain(final[n]) for n, _ in STATE_FIELDS))
+            state.update(tuple(_coerce(final[n], t) for n, t in STATE_FIELDS))
         for c, t in STATE_FIELDS:
             if isinstance(t, T.BooleanType):
-                out[c] = out[c].map(lambda v: bool(v) if v is not None and not pd.isna(v) else False)
+                out[c] = [bool(_coerce(v, t)) for v in out[c]]
+            elif isinstance(t, T.LongType):
+                out[c] = pd.array([_coerce(v, t) for v in out[c]], dtype="Int64")
         yield out
 
     return step
