@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_SPLIT_KEYS, assign_ranges
+from tidemark.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 State = dict
 Step = Callable[[State | None, pd.DataFrame], State]

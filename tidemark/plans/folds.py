@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from tidemark import schemas as S
 from tidemark.operators.fold import keyed_fold
 from tidemark.plans.tables import merged_envelopes
+from tidemark.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 ENVELOPE_STATE = T.StructType(
     [

@@ -22,7 +22,7 @@ from tidemark.functions.codec import (
     encode_order,
     encode_stock,
 )
-from tidemark.operators.joins import latest, merge_sides
+from tidemark.operators.joins import latest
 from tidemark.operators.keyed import running, summarize
 from tidemark.plans import rules
 from tidemark.plans.atp import project_state
@@ -48,34 +48,43 @@ def dedupe_landed_records(stock_records: DataFrame, order_records: DataFrame) ->
     return T.dedupe_landed(stock_records.select(*T.RECORD_COLUMNS).unionByName(order_records.select(*T.RECORD_COLUMNS)))
 
 
-def topic_log(stock_records: DataFrame, order_records: DataFrame, *, keep_tombstones: bool = True) -> DataFrame:
-    """Merged log of both topics: key, arrival-order columns, side, stock, order."""
-    s = T.as_log(scan_stock(stock_records), T.STOCK)
-    o = T.as_log(scan_orders(order_records), T.ORDER)
-    log = merge_sides(s, o, ["key"], ORDER_BY, S.SIDE_STOCK, S.SIDE_ORDER)
+def topic_log(
+    stock_records: DataFrame, order_records: DataFrame, *, keep_tombstones: bool = True, decoded: DataFrame | None = None
+) -> DataFrame:
+    """Merged log of both topics: key, arrival-order columns, side, stock, order.
+
+    ``decoded`` may hold an already written ``decode_topics`` table, which
+    then replaces decoding the two record tables.
+    """
+    d = T.decode_topics(stock_records, order_records) if decoded is None else decoded
+    log = T.merged_decoded(d)
     if not keep_tombstones:
         log = log.where(F.col("stock").isNotNull() | F.col("order").isNotNull())
     return log
 
 
-def atp_cumulative_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    log = topic_log(stock_records, order_records, keep_tombstones=False)
+def atp_cumulative_topics(stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    log = topic_log(stock_records, order_records, keep_tombstones=False, decoded=decoded)
     return project_state(summarize(log, "key", rules.cumulative(ORDER_BY)), rules.cumulative_projection())
 
 
-def atp_merged_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    log = topic_log(stock_records, order_records, keep_tombstones=False)
+def atp_merged_topics(stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    log = topic_log(stock_records, order_records, keep_tombstones=False, decoded=decoded)
     return project_state(summarize(log, "key", rules.merged(ORDER_BY)), rules.last_values_projection())
 
 
-def atp_symmetric_topics_snapshot(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    log = topic_log(stock_records, order_records, keep_tombstones=True)
+def atp_symmetric_topics_snapshot(
+    stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None
+) -> DataFrame:
+    log = topic_log(stock_records, order_records, keep_tombstones=True, decoded=decoded)
     return project_state(summarize(log, "key", rules.symmetric(ORDER_BY)), rules.last_values_projection())
 
 
-def atp_symmetric_topics(stock_records: DataFrame, order_records: DataFrame, **scan_options) -> DataFrame:
+def atp_symmetric_topics(
+    stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None, **scan_options
+) -> DataFrame:
     """topic, partition, offset, key, product, quantity: one projection per triggering record."""
-    log = topic_log(stock_records, order_records, keep_tombstones=True)
+    log = topic_log(stock_records, order_records, keep_tombstones=True, decoded=decoded)
     state = running(
         log, "key", ORDER_BY, rules.symmetric(ORDER_BY), bucket_by=T.arrival_position(), **scan_options
     )
@@ -187,19 +196,21 @@ def replay_topics(
     """Replay both topics through ``rule`` and write the quarantine and projection records.
 
     ``rule`` is ``cumulative``, ``merged`` or ``symmetric`` (per-record
-    projections). Writes ``<out_dir>/quarantine`` and
-    ``<out_dir>/projection-stream`` (Kafka columns, Parquet) and returns the
+    projections). The topics are decoded once into ``<out_dir>/decoded``;
+    the quarantine goes to ``<out_dir>/quarantine`` and the results to
+    ``<out_dir>/projection-stream`` (Kafka columns, Parquet). Returns the
     projections read back from the written records.
     """
-    T.write_records(quarantine_malformed(stock_records, order_records), f"{out_dir}/quarantine", mode="overwrite")
+    T.decode_topics(stock_records, order_records).write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
+    T.write_records(T.quarantine_decoded(decoded), f"{out_dir}/quarantine", mode="overwrite")
     if rule == "cumulative":
-        lead, rows = (), atp_cumulative_topics(stock_records, order_records)
+        lead, rows = (), atp_cumulative_topics(stock_records, order_records, decoded)
     elif rule == "merged":
-        lead, rows = (), atp_merged_topics(stock_records, order_records)
+        lead, rows = (), atp_merged_topics(stock_records, order_records, decoded)
     elif rule == "symmetric":
-        lead = ("partition", "offset")
-        rows = atp_symmetric_topics(stock_records, order_records).withColumnRenamed("topic", "source_topic")
-        lead = ("source_topic",) + lead
+        lead = ("source_topic", "partition", "offset")
+        rows = atp_symmetric_topics(stock_records, order_records, decoded).withColumnRenamed("topic", "source_topic")
     else:
         raise ValueError("rule must be cumulative, merged or symmetric")
     T.write_records(projection_records(rows, *lead), f"{out_dir}/{S.PROJECTION_TOPIC}", mode="overwrite")

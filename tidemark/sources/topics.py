@@ -59,13 +59,28 @@ def _decoder(kind: str):
     raise ValueError(f"kind must be {STOCK!r} or {ORDER!r}")
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer partitions than the session's cores over all of them.
+
+    JSON decoding is CPU-bound. A large input already arrives in many splits
+    and is left alone; a small one stored as a single file would otherwise
+    be decoded by one task. Streams are left alone.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def decode(records: DataFrame, kind: str) -> DataFrame:
     """Records with a non-null key, decoded: coordinates, timestamp, raw bytes and
     ``k`` (key struct), ``v`` (value struct), ``tombstone``, ``valid``.
     """
     k = decode_key(F.col("key"))
     v = _decoder(kind)(F.col("value"))
-    out = records.where(F.col("key").isNotNull()).select(
+    out = spread(records.where(F.col("key").isNotNull())).select(
         "topic", "partition", "offset", "timestamp", F.col("key").alias("raw_key"),
         F.col("value").alias("raw_value"), k.alias("k"), v.alias("v"),
     )
@@ -113,6 +128,60 @@ def quarantine(records: DataFrame, kind: str, *, deduplicate: bool = True) -> Da
     return dedupe_landed(out) if deduplicate else out
 
 
+def decode_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Both topics decoded in one pass and deduplicated by coordinate.
+
+    One row per distinct coordinate with a non-null key: coordinates,
+    timestamp, ``side``, ``key`` (null if malformed), ``valid``,
+    ``tombstone``, the typed value fields, and the raw bytes of malformed
+    records only. Writing this once lets the quarantine and every rule read
+    typed columns instead of parsing JSON again.
+    """
+
+    def one(records: DataFrame, kind: str) -> DataFrame:
+        d = decode(records, kind)
+        bad = ~F.col("valid")
+        return d.select(
+            "topic", "partition", "offset", "timestamp",
+            F.lit(kind).alias("side"),
+            F.col("k.product").alias("key"),
+            F.col("k.ok").alias("key_ok"),
+            "valid",
+            "tombstone",
+            F.col("v.product").alias("product"),
+            (F.col("v.checkedAt") if kind == STOCK else F.lit(None).cast("timestamp")).alias("checked_at"),
+            F.col("v.quantity").alias("quantity"),
+            F.when(bad, F.col("raw_key")).alias("raw_key"),
+            F.when(bad, F.col("raw_value")).alias("raw_value"),
+        )
+
+    return dedupe_landed(one(stock_records, STOCK).unionByName(one(order_records, ORDER)))
+
+
+def quarantine_decoded(decoded: DataFrame) -> DataFrame:
+    """The quarantine rows of a ``decode_topics`` table."""
+    return decoded.where(~F.col("valid")).select(
+        "topic", "partition", "offset",
+        F.when(~F.col("key_ok"), F.lit("key")).otherwise(F.lit("value")).alias("reason"),
+        F.col("raw_key").alias("key"), F.col("raw_value").alias("value"),
+    )
+
+
+def merged_decoded(decoded: DataFrame) -> DataFrame:
+    """Merged log (key, arrival order, side, stock, order) of the valid rows of ``decode_topics``."""
+    v = decoded.where(F.col("valid"))
+    live = ~F.col("tombstone")
+    is_stock = F.col("side") == F.lit(STOCK)
+    stock = F.struct(F.col("product"), F.col("checked_at").alias("checkedAt"), F.col("quantity")).cast(S.STOCK)
+    order = F.struct(F.col("product"), F.col("quantity")).cast(S.ORDER)
+    return v.select(
+        "key", *S.ARRIVAL_ORDER,
+        F.when(is_stock, F.lit(S.SIDE_STOCK)).otherwise(F.lit(S.SIDE_ORDER)).alias("side"),
+        F.when(is_stock & live, stock).alias(S.SIDE_STOCK),
+        F.when(~is_stock & live, order).alias(S.SIDE_ORDER),
+    )
+
+
 def as_log(scanned: DataFrame, kind: str) -> DataFrame:
     """A scanned topic as a keyed log: key, arrival-order columns and a nullable ``value``."""
     if kind == STOCK:

@@ -26,6 +26,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark import schemas as S
+from tidemark.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 STATE_FIELDS = [
     ("s_present", T.BooleanType()),
@@ -56,16 +59,12 @@ def _flatten(merged: DataFrame, passthrough: Sequence[str]) -> DataFrame:
     )
 
 
-def _pick(values: np.ndarray, last: np.ndarray, initial) -> np.ndarray:
-    out = np.empty(len(last), dtype=object)
-    seen = last >= 0
-    out[seen] = values[last[seen]]
-    out[~seen] = initial
-    return out
+_BOOL = ("s_present", "o_present")
+_FLOAT = ("s_checked_us", "s_quantity", "o_quantity")
 
 
 def _coerce(v, dtype: T.DataType):
-    """A pandas cell as the Python value of ``dtype``; nullable longs arrive as floats."""
+    """A cell as the Python value of ``dtype`` (nullable longs travel as floats)."""
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
     if isinstance(dtype, T.LongType):
@@ -77,33 +76,48 @@ def _coerce(v, dtype: T.DataType):
     return str(v)
 
 
+def _column(pdf: pd.DataFrame, name: str) -> np.ndarray:
+    col = pdf[name]
+    if name in _BOOL:
+        return col.eq(True).to_numpy()
+    if name in _FLOAT:
+        return col.to_numpy(dtype=float, na_value=np.nan)
+    return col.to_numpy(dtype=object)
+
+
+def _initial(name: str, value):
+    if name in _BOOL:
+        return bool(value) if value is not None else False
+    if name in _FLOAT:
+        return float(value) if value is not None else np.nan
+    return value
+
+
 def _step_fn(order: Sequence[str], passthrough: Sequence[str]):
     order = list(order)
     passthrough = list(passthrough)
+    stock_side = S.SIDE_STOCK
+    names = [n for n, _ in STATE_FIELDS]
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
-        init = dict(zip([n for n, _ in STATE_FIELDS], state.get)) if state.exists else {}
-        is_stock = (pdf["side"] == S.SIDE_STOCK).to_numpy()
+        parts = list(chunks)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
+        init = dict(zip(names, state.get)) if state.exists else {}
+        is_stock = (pdf["side"] == stock_side).to_numpy()
         pos = np.arange(len(pdf))
-        last_s = np.maximum.accumulate(np.where(is_stock, pos, -1))
-        last_o = np.maximum.accumulate(np.where(~is_stock, pos, -1))
-        out = pdf[passthrough].copy()
-        for c in _S_COLS:
-            out[c] = _pick(pdf[c].to_numpy(dtype=object), last_s, init.get(c))
-        for c in _O_COLS:
-            out[c] = _pick(pdf[c].to_numpy(dtype=object), last_o, init.get(c))
-        final = out.iloc[-1]
-        if not bool(final["s_present"]) and not bool(final["o_present"]):
+        out = {c: pdf[c].to_numpy() for c in passthrough}
+        for cols, mask in ((_S_COLS, is_stock), (_O_COLS, ~is_stock)):
+            last = np.maximum.accumulate(np.where(mask, pos, -1))
+            seen = last >= 0
+            at = np.where(seen, last, 0)
+            for c in cols:
+                out[c] = np.where(seen, _column(pdf, c)[at], _initial(c, init.get(c)))
+        if not out["s_present"][-1] and not out["o_present"][-1]:
             state.remove()
         else:
-            state.update(tuple(_coerce(final[n], t) for n, t in STATE_FIELDS))
-        for c, t in STATE_FIELDS:
-            if isinstance(t, T.BooleanType):
-                out[c] = [bool(_coerce(v, t)) for v in out[c]]
-            elif isinstance(t, T.LongType):
-                out[c] = pd.array([_coerce(v, t) for v in out[c]], dtype="Int64")
-        yield out
+            state.update(tuple(_coerce(out[n][-1], t) for n, t in STATE_FIELDS))
+        yield pd.DataFrame(out, columns=passthrough + names)
 
     return step
 
