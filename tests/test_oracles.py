@@ -42,6 +42,7 @@ BATCH = {
     "late_stock_counts": (jobs.late_stock_counts, reports.LATE_STOCK_COUNTS_SQL),
     "oversold_products": (jobs.oversold_products, reports.OVERSOLD_PRODUCTS_SQL),
     "atp_variant_comparison": (jobs.atp_variant_comparison, reports.ATP_VARIANT_COMPARISON_SQL),
+    "atp_low_water_mark": (jobs.atp_low_water_mark, reports.ATP_LOW_WATER_MARK_SQL),
     "import_envelopes": (jobs.import_envelopes, tables.FOLD_ENVELOPES_SQL),
     "scan_stock": (jobs.scan_stock, topics.SCAN_STOCK_SQL),
     "scan_orders": (jobs.scan_orders, topics.SCAN_ORDERS_SQL),

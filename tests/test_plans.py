@@ -25,8 +25,14 @@ def test_snapshots_shuffle_once(logs, fn):
     assert not any(n in p for n in PYTHON_NODES)
 
 
-def test_changes_shuffle_rows_once(logs):
+def test_small_changes_are_one_window(logs):
     p = plan(joins.symmetric_join(*logs))
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
+    assert "BroadcastExchange" not in p and not any(n in p for n in PYTHON_NODES)
+
+
+def test_changes_shuffle_rows_once(logs):
+    p = plan(joins.symmetric_join(*logs, chunk_rows=50))
     # On (key, arrival range): one exchange of the rows into the window, one of the
     # map-side combined states of split keys; the statistics are per-key partials.
     assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, __bucket#\d+L", p)) == 2

@@ -117,6 +117,7 @@ def running(
     bucket_by: Column | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+    check_size: bool = True,
 ) -> DataFrame:
     """State per key after (or, with ``inclusive=False``, just before) each row.
 
@@ -127,6 +128,10 @@ def running(
     about ``chunk_rows`` rows. A key is cut only if it has at least
     ``chunk_rows`` rows and at least 1/``max_split_keys`` of all rows, so at
     most ``max_split_keys`` keys are ever cut and their list is broadcast.
+
+    With ``check_size`` (the default) one count of the input runs first: an
+    input smaller than ``chunk_rows`` cannot have a key to cut, and then the
+    plan is a single window per key without the statistics and seed passes.
     """
     keys = _as_list(keys)
     order = _as_list(order)
@@ -135,6 +140,14 @@ def running(
     cols = list(df.columns)
     mcols = [f"__m{i}" for i in range(len(measures))]
     pos = F.col(order[0]) if bucket_by is None else bucket_by
+    frame_end = Window.currentRow if inclusive else -1
+
+    if check_size and df.count() < chunk_rows:
+        # No key can reach chunk_rows rows, so none is cut: one window per key.
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order]).rowsBetween(
+            Window.unboundedPreceding, frame_end
+        )
+        return df.select(*[F.col(c) for c in cols], *[_agg(m.kind, m.expr).over(w).alias(m.name) for m in measures])
 
     base = df.select(
         *[F.col(c) for c in cols],
@@ -159,7 +172,6 @@ def running(
 
     rows = tagged.select(*[F.col(c) for c in cols_m], "__bucket", F.lit(False).alias("__seed"))
     both = rows.unionByName(seeds, allowMissingColumns=True)
-    frame_end = Window.currentRow if inclusive else -1
     w = (
         Window.partitionBy(*keys, "__bucket")
         .orderBy(F.col("__seed").desc(), *[F.col(c).asc() for c in order])

@@ -185,6 +185,10 @@ def atp_variant_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.atp_variant_comparison(*_logs(spark, folder))
 
 
+def atp_low_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.atp_low_water_mark(*_logs(spark, folder))
+
+
 # -- codecs and sinks ------------------------------------------------------------------
 
 

@@ -9,6 +9,9 @@
   them.
 * ``oversold_products``: products whose cumulative projection is negative.
 * ``atp_variant_comparison``: the three rules side by side per product.
+* ``atp_low_water_mark``: the lowest cumulative projection each product has
+  reached after any record, and the first arrival at which it did: how close
+  to (or how far past) a stock-out the product has been.
 """
 
 from __future__ import annotations
@@ -19,7 +22,14 @@ from pyspark.sql import functions as F
 from tidemark import schemas as S
 from tidemark.operators.keyed import MAX, SUM, Measure, running, summarize
 from tidemark.plans import rules
-from tidemark.plans.atp import ATP_CUMULATIVE_SQL, ATP_MERGED_SQL, ATP_SYMMETRIC_SQL, atp_cumulative
+from tidemark.plans.atp import (
+    ATP_CUMULATIVE_CHANGES_SQL,
+    ATP_CUMULATIVE_SQL,
+    ATP_MERGED_SQL,
+    ATP_SYMMETRIC_SQL,
+    atp_cumulative,
+    atp_cumulative_changes,
+)
 from tidemark.sources.logs import merge_logs
 
 
@@ -72,6 +82,26 @@ def oversold_products(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
     return atp_cumulative(stock_log, order_log).where(F.col("quantity") < 0)
 
 
+def atp_low_water_mark(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
+    """key, low_quantity, low_seq, current_quantity, n_changes per product with a projection.
+
+    ``low_quantity`` is the minimum of the cumulative projection over all of
+    the product's changes and ``low_seq`` the first seq at which it was
+    reached; ``current_quantity`` is the final projection. One aggregate over
+    the changelog, so hot products combine partially like any other key.
+    """
+    ch = atp_cumulative_changes(stock_log, order_log, **scan_options)
+    low = F.min(F.struct(F.col("quantity").alias("q"), F.col("seq").alias("s")))
+    t = ch.groupBy("key").agg(
+        low.alias("low"),
+        F.max_by("quantity", "seq").alias("current_quantity"),
+        F.count(F.lit(1)).alias("n_changes"),
+    )
+    return t.select(
+        "key", F.col("low.q").alias("low_quantity"), F.col("low.s").alias("low_seq"), "current_quantity", "n_changes"
+    )
+
+
 def _close(a, b):
     return (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))) | (a == b)
 
@@ -144,3 +174,9 @@ SELECT k.key, c.quantity AS cumulative, m.quantity AS merged, s.quantity AS symm
                 AND abs(m.quantity - s.quantity) <= 1e-9 * greatest(abs(m.quantity), abs(s.quantity)), false) AS agree
 FROM k LEFT JOIN c ON c.key = k.key LEFT JOIN m ON m.key = k.key LEFT JOIN s ON s.key = k.key
 """
+
+ATP_LOW_WATER_MARK_SQL = f"""
+SELECT key, min(quantity) AS low_quantity, arg_min(seq, {{'q': quantity, 's': seq}}) AS low_seq,
+       arg_max(quantity, seq) AS current_quantity, count(*) AS n_changes
+FROM ({ATP_CUMULATIVE_CHANGES_SQL}) GROUP BY key
+"""
