@@ -8,12 +8,10 @@ from tidemark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": shared,
             "spark.driver.memory": "4g",
         },
     )

@@ -66,6 +66,7 @@ STREAMS = {
     "stream_table_left_join": (streams.stream_table_left_join, tables.TABLE_LEFT_JOIN_SQL),
     "stream_symmetric_join": (streams.stream_symmetric_join, atp.SYMMETRIC_JOIN_SQL),
     "stream_quarantine_malformed": (streams.stream_quarantine_malformed, topics.QUARANTINE_MALFORMED_SQL),
+    "keyed_fold_stream": (streams.keyed_fold_stream, tables.FOLD_ENVELOPES_SQL),
     "stream_compact_topics": (streams.stream_compact_topics, topics.COMPACT_TOPICS_SQL),
     "atp_cumulative_topics_stream": (streams.atp_cumulative_topics_stream, topics.ATP_CUMULATIVE_TOPICS_SQL),
     "atp_merged_topics_stream": (streams.atp_merged_topics_stream, topics.ATP_MERGED_TOPICS_SQL),

@@ -190,3 +190,14 @@ def test_table_streams_any_cut(spark, sf_small, scratch, job):
     got = runner(spark, src, work, maxFilesPerTrigger=1)
     expected = getattr(tables, job)(spark.read.parquet(f"{sf_small}/{name}.parquet"))
     assert spark_rows(got, expected.columns) == spark_rows(expected)
+
+
+def test_keyed_fold_stream_equals_batch(spark, sf_small, scratch):
+    s, o = logs_arrow(sf_small)
+    got = run_in_two_legs(
+        spark, scratch, *cut_pair(s, o, "seq", PARTS),
+        lambda a, b, w: SJ.run_keyed_fold(spark, a, b, w, maxFilesPerTrigger=1),
+    )
+    S, O = spark.read.parquet(f"{sf_small}/stock_log.parquet"), spark.read.parquet(f"{sf_small}/order_log.parquet")
+    expected = tables.fold_envelopes(S, O)
+    assert spark_rows(got, expected.columns) == spark_rows(expected)

@@ -113,3 +113,68 @@ def keyed_fold(
         return pd.DataFrame([row], columns=keys + fields)
 
     return partial.groupBy(*keys).applyInPandas(combine, T.StructType(key_fields + list(state_schema.fields)))
+
+
+def _stream_step(order: list[str], keys: list[str], step: Step, zero: State | None, schema: T.StructType):
+    fields = [f.name for f in schema.fields]
+    types = [f.dataType for f in schema.fields]
+
+    def run(key: tuple, chunks, state):
+        parts = list(chunks)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        rows = rows.sort_values(order, kind="stable", ignore_index=True)
+        if state.exists:
+            current = dict(zip(fields, state.get))
+        else:
+            current = dict(zero) if zero is not None else None
+        current = step(current, rows)
+        state.update(tuple(_plain(current.get(f), t) for f, t in zip(fields, types)))
+        yield pd.DataFrame([list(key) + [current.get(f) for f in fields]], columns=keys + fields)
+
+    return run
+
+
+def _plain(v, dtype: T.DataType):
+    """A state value as the Python type of its field (pandas hands nullable longs over as floats)."""
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return int(v)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return float(v)
+    if isinstance(dtype, T.BooleanType):
+        return bool(v)
+    return v.item() if hasattr(v, "item") else v
+
+
+def keyed_fold_stream(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    order: str | Sequence[str],
+    step: Step,
+    state_schema: T.StructType,
+    *,
+    zero: State | None = None,
+) -> DataFrame:
+    """The fold on a stream: per-key state carried across micro-batches.
+
+    Emits, in ``update`` mode, one row per key touched by a micro-batch with
+    the key and its new state. Each call folds the key's records of that
+    micro-batch in arrival order, so records must arrive in order across
+    micro-batches (each batch later than the one before). State never
+    expires.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    order = [order] if isinstance(order, str) else list(order)
+    out_schema = T.StructType([df.schema[k] for k in keys] + list(state_schema.fields))
+    return df.groupBy(*keys).applyInPandasWithState(
+        _stream_step(order, keys, step, zero, state_schema), out_schema, state_schema, "update",
+        GroupStateTimeout.NoTimeout,
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas as S
-from tidemark.operators.fold import keyed_fold
+from tidemark.operators.fold import keyed_fold, keyed_fold_stream
 from tidemark.plans.tables import merged_envelopes
 from tidemark.shipping import ship_by_value
 
@@ -62,9 +62,8 @@ def envelope_merge(earlier: dict, later: dict) -> dict:
     return out
 
 
-def envelope_fold(stock_log: DataFrame, order_log: DataFrame, **fold_options) -> DataFrame:
-    """key, stock, order per product, by the caller-fold machinery."""
-    env = merged_envelopes(stock_log, order_log).select(
+def _flat_envelopes(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
+    return merged_envelopes(stock_log, order_log).select(
         "seq",
         "key",
         F.col("stock").isNotNull().alias("s_present"),
@@ -75,9 +74,9 @@ def envelope_fold(stock_log: DataFrame, order_log: DataFrame, **fold_options) ->
         F.col("order.product").alias("o_product"),
         F.col("order.quantity").alias("o_quantity"),
     )
-    folded = keyed_fold(
-        env, "key", "seq", envelope_step, ENVELOPE_STATE, zero=EMPTY, merge=envelope_merge, **fold_options
-    )
+
+
+def _envelope_columns(folded: DataFrame) -> DataFrame:
     return folded.select(
         "key",
         F.when(
@@ -92,3 +91,20 @@ def envelope_fold(stock_log: DataFrame, order_log: DataFrame, **fold_options) ->
         .cast(S.ORDER)
         .alias("order"),
     )
+
+
+def envelope_fold(stock_log: DataFrame, order_log: DataFrame, **fold_options) -> DataFrame:
+    """key, stock, order per product, by the caller-fold machinery."""
+    folded = keyed_fold(
+        _flat_envelopes(stock_log, order_log), "key", "seq", envelope_step, ENVELOPE_STATE,
+        zero=EMPTY, merge=envelope_merge, **fold_options,
+    )
+    return _envelope_columns(folded)
+
+
+def envelope_fold_updates(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
+    """The envelope fold on streaming logs: key, stock, order per touched product and micro-batch."""
+    folded = keyed_fold_stream(
+        _flat_envelopes(stock_log, order_log), "key", "seq", envelope_step, ENVELOPE_STATE, zero=EMPTY
+    )
+    return _envelope_columns(folded)

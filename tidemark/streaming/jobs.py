@@ -31,7 +31,7 @@ from tidemark import schemas as S
 from tidemark.functions.projection import available
 from tidemark.operators.joins import latest
 from tidemark.operators.keyed import summarize
-from tidemark.plans import atp, tables
+from tidemark.plans import atp, folds, tables
 from tidemark.plans import topics as TP
 from tidemark.plans.atp import project_state
 from tidemark.session import new_run_dir
@@ -157,6 +157,12 @@ def run_atp(spark: SparkSession, rule: str, stock_path: str, order_path: str, wo
     raise ValueError("rule must be cumulative, merged or symmetric")
 
 
+def run_keyed_fold(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
+    """The envelope fold maintained per micro-batch; returns the latest state per key."""
+    s, o = read_log_stream(spark, stock_path, **options), read_log_stream(spark, order_path, **options)
+    return run_updates(folds.envelope_fold_updates(s, o), work_dir, "key", spark)
+
+
 def run_symmetric_join(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
     s, o = read_log_stream(spark, stock_path, **options), read_log_stream(spark, order_path, **options)
     return run_append(symmetric_join_rows(s, o), work_dir, spark)
@@ -261,6 +267,10 @@ def stream_symmetric_join(spark: SparkSession, folder: str) -> DataFrame:
     return run_symmetric_join(spark, *_log_paths(folder), new_run_dir(spark, "stream_symmetric_join"))
 
 
+def keyed_fold_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return run_keyed_fold(spark, *_log_paths(folder), new_run_dir(spark, "keyed_fold_stream"))
+
+
 def stream_quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     return run_quarantine(spark, *_record_paths(folder), new_run_dir(spark, "stream_quarantine_malformed"))
 
