@@ -84,35 +84,66 @@ def keyed_fold(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
-    """One row per key: the key columns plus the fields of the final state."""
+    """One row per key: the key columns plus the fields of the final state.
+
+    With ``merge``, one count of the input runs first; an input smaller than
+    ``chunk_rows`` has no key to cut and skips the range machinery.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
     fields = [f.name for f in state_schema.fields]
     key_fields = [df.schema[k] for k in keys]
 
-    if merge is None:
+    if merge is None or df.count() < chunk_rows:
+        # Without a merge, or when no key can reach chunk_rows rows, each key is folded whole.
         out_schema = T.StructType(key_fields + list(state_schema.fields))
         src = df.repartition(*keys).sortWithinPartitions(*keys, *order)
         return src.mapInPandas(_fold_partitions(keys, step, zero, fields), out_schema)
 
     pos = F.col(order[0]) if position is None else position
-    ranged = assign_ranges(df, keys, pos, chunk_rows=chunk_rows, max_split_keys=max_split_keys).drop("__cut")
-    group_cols = keys + ["__bucket"]
-    part_schema = T.StructType(key_fields + [T.StructField("__bucket", T.LongType())] + list(state_schema.fields))
-    src = ranged.repartition(*group_cols).sortWithinPartitions(*group_cols, *order)
+    ranged = assign_ranges(df, keys, pos, chunk_rows=chunk_rows, max_split_keys=max_split_keys)
+    group_cols = keys + ["__bucket", "__cut"]
+    part_schema = T.StructType(
+        key_fields
+        + [T.StructField("__bucket", T.LongType()), T.StructField("__cut", T.BooleanType())]
+        + list(state_schema.fields)
+    )
+    src = ranged.repartition(*keys, "__bucket").sortWithinPartitions(*keys, "__bucket", *order)
     partial = src.mapInPandas(_fold_partitions(group_cols, step, zero, fields), part_schema)
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__bucket")
-        states = [{f: r[f] for f in fields} for _, r in pdf.iterrows()]
-        acc = states[0]
-        for s in states[1:]:
-            acc = merge(acc, s)
-        row = {k: pdf.iloc[0][k] for k in keys}
-        row.update({f: acc.get(f) for f in fields})
-        return pd.DataFrame([row], columns=keys + fields)
-
-    return partial.groupBy(*keys).applyInPandas(combine, T.StructType(key_fields + list(state_schema.fields)))
+    # A key that was not cut has one range, whose state is final; the few cut
+    # keys merge their range states in arrival order.
+    whole = partial.where(~F.col("__cut")).select(*keys, *fields)
+    cut = (
+        partial.where(F.col("__cut"))
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "__bucket")
+        .mapInPandas(_merge_partitions(keys, merge, fields), T.StructType(key_fields + list(state_schema.fields)))
+    )
+    return whole.unionByName(cut)
+
+
+def _merge_partitions(keys: list[str], merge: Merge, fields: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        done: list[tuple] = []
+        for pdf in batches:
+            for gkey, rows in _runs(pdf, keys):
+                for _, r in rows.iterrows():
+                    state = {f: r[f] for f in fields}
+                    if gkey != current:
+                        if current is not None:
+                            done.append(current + tuple(acc.get(f) for f in fields))
+                        current, acc = gkey, state
+                    else:
+                        acc = merge(acc, state)
+            if done:
+                yield pd.DataFrame(done, columns=keys + fields)
+                done = []
+        if current is not None:
+            yield pd.DataFrame([current + tuple(acc.get(f) for f in fields)], columns=keys + fields)
+
+    return run
 
 
 def _stream_step(order: list[str], keys: list[str], step: Step, zero: State | None, schema: T.StructType):
