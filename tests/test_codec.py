@@ -27,6 +27,7 @@ def decode_all(spark, texts, fn):
     return [r["d"] for r in df.select(fn(F.col("b")).alias("d")).collect()]
 
 
+# Well-formed and deliberately corrupted values, made up for the test.
 STOCK_CASES = [
     ('{"product":"A","checkedAt":1700000000123,"quantity":10.0}', True),
     ('{ "quantity" : 3 , "checkedAt":1700000000123, "product" : "A" }', True),

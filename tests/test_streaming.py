@@ -126,7 +126,10 @@ def test_symmetric_join_stream_exactly_once(spark, sf_small, scratch):
 
 
 def _records_with_late_copies(sf):
-    """Topic records cut by arrival, with copies of early records landed again in the last part."""
+    """Topic records cut by arrival, with copies of early records landed again in the last part.
+
+    The re-landed copies are made up for the test: exact duplicates of the first rows of the first part.
+    """
     s = pq.read_table(f"{sf}/stock_records.parquet")
     o = pq.read_table(f"{sf}/order_records.parquet")
     out = []
@@ -201,3 +204,15 @@ def test_keyed_fold_stream_equals_batch(spark, sf_small, scratch):
     S, O = spark.read.parquet(f"{sf_small}/stock_log.parquet"), spark.read.parquet(f"{sf_small}/order_log.parquet")
     expected = tables.fold_envelopes(S, O)
     assert spark_rows(got, expected.columns) == spark_rows(expected)
+
+
+def test_changelog_sink_skips_a_committed_batch(spark, scratch):
+    from tidemark.streaming.sinks import ChangelogSink, read_changes
+
+    sink = ChangelogSink(f"{scratch}/sink")
+    batch = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "key string, quantity double")
+    sink(batch, 0)
+    sink(batch, 0)  # a replay of batch 0 after a failure
+    sink(spark.createDataFrame([("A", 5.0)], "key string, quantity double"), 1)
+    rows = sorted(tuple(r) for r in read_changes(spark, f"{scratch}/sink").collect())
+    assert rows == [("A", 1.0, 0), ("A", 5.0, 1), ("B", 2.0, 0)]

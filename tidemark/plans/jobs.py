@@ -212,7 +212,7 @@ def sink_projections(spark: SparkSession, folder: str) -> DataFrame:
     """Write the symmetric projections as projection-stream records and return them."""
     out = f"{new_run_dir(spark, 'sink_projections')}/projection-stream"
     rows = topics.projection_records(atp.atp_symmetric_changes(*_logs(spark, folder)), "seq")
-    write_records(rows, out, mode="overwrite")
+    write_records(rows, out, mode="errorifexists")
     return spark.read.parquet(out).select("seq", "topic", "key", "value")
 
 
@@ -230,21 +230,21 @@ def scan_orders(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table and return it."""
     out = f"{new_run_dir(spark, 'quarantine')}/quarantine"
-    write_records(topics.quarantine_malformed(*_records(spark, folder)), out, mode="overwrite")
+    write_records(topics.quarantine_malformed(*_records(spark, folder)), out, mode="errorifexists")
     return spark.read.parquet(out)
 
 
 def dedupe_landed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated records and return them."""
     out = f"{new_run_dir(spark, 'dedupe')}/records"
-    write_records(topics.dedupe_landed_records(*_records(spark, folder)), out, mode="overwrite")
+    write_records(topics.dedupe_landed_records(*_records(spark, folder)), out, mode="errorifexists")
     return spark.read.parquet(out)
 
 
 def compact_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Write the compacted records (Kafka's columns) and return them."""
     out = f"{new_run_dir(spark, 'compact')}/records"
-    write_records(topics.compact_topics(*_records(spark, folder)), out, mode="overwrite")
+    write_records(topics.compact_topics(*_records(spark, folder)), out, mode="errorifexists")
     return spark.read.parquet(out).select("topic", "key", "partition", "offset", "value")
 
 

@@ -201,9 +201,9 @@ def replay_topics(
     ``<out_dir>/projection-stream`` (Kafka columns, Parquet). Returns the
     projections read back from the written records.
     """
-    T.decode_topics(stock_records, order_records).write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    T.decode_topics(stock_records, order_records).write.mode("errorifexists").parquet(f"{out_dir}/decoded")
     decoded = spark.read.parquet(f"{out_dir}/decoded")
-    T.write_records(T.quarantine_decoded(decoded), f"{out_dir}/quarantine", mode="overwrite")
+    T.write_records(T.quarantine_decoded(decoded), f"{out_dir}/quarantine", mode="errorifexists")
     if rule == "cumulative":
         lead, rows = (), atp_cumulative_topics(stock_records, order_records, decoded)
     elif rule == "merged":
@@ -213,7 +213,7 @@ def replay_topics(
         rows = atp_symmetric_topics(stock_records, order_records, decoded).withColumnRenamed("topic", "source_topic")
     else:
         raise ValueError("rule must be cumulative, merged or symmetric")
-    T.write_records(projection_records(rows, *lead), f"{out_dir}/{S.PROJECTION_TOPIC}", mode="overwrite")
+    T.write_records(projection_records(rows, *lead), f"{out_dir}/{S.PROJECTION_TOPIC}", mode="errorifexists")
     back = decode_projection_records(spark.read.parquet(f"{out_dir}/{S.PROJECTION_TOPIC}"), *lead)
     if rule == "symmetric":
         back = back.withColumnRenamed("source_topic", "topic").select(

@@ -219,8 +219,13 @@ def encode_records(df: DataFrame, topic: str, value: Column, key: Column | None
     )
 
 
-def write_records(records: DataFrame, path: str | None = None, *, fmt: str = "parquet", mode: str = "append", **options) -> None:
-    """Write topic records to files with Kafka's columns, or to a topic with ``fmt='kafka'``."""
+def write_records(
+    records: DataFrame, path: str | None = None, *, fmt: str = "parquet", mode: str = "errorifexists", **options
+) -> None:
+    """Write topic records to files with Kafka's columns, or to a topic with ``fmt='kafka'``.
+
+    The default refuses to write into an existing folder; pass ``mode='append'`` to add to one.
+    """
     w = records.write.format(fmt).mode(mode).options(**options)
     if path is None:
         w.save()

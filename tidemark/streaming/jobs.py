@@ -38,7 +38,14 @@ from tidemark.session import new_run_dir
 from tidemark.sources import topics as T
 from tidemark.sources.catalog import ORDER_LOG, ORDER_RECORDS, STOCK_LOG, STOCK_RECORDS, table_glob
 from tidemark.sources.logs import merge_logs
-from tidemark.streaming.sinks import DELETED_COLUMN, ChangelogSink, latest_rows, read_table, run_available_now
+from tidemark.streaming.sinks import (
+    DELETED_COLUMN,
+    ChangelogSink,
+    latest_rows,
+    read_changes,
+    read_table,
+    run_available_now,
+)
 from tidemark.streaming.symmetric import symmetric_state
 
 # -- streaming transformations -------------------------------------------------
@@ -221,7 +228,7 @@ def run_atp_topics(spark: SparkSession, rule: str, stock_path: str, order_path:
     else:
         raise ValueError("rule must be cumulative, merged or symmetric")
     run_available_now(updates.writeStream.outputMode("update").foreachBatch(_ProjectionSink(out)), f"{ck}/projections")
-    return latest_rows(TP.decode_projection_records(spark.read.parquet(out), "batch"), "key")
+    return latest_rows(TP.decode_projection_records(read_changes(spark, out), "batch"), "key")
 
 
 # -- (spark, folder) bindings ---------------------------------------------------------

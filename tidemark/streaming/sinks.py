@@ -1,12 +1,13 @@
 """Streaming sinks and the runner.
 
 * ``ChangelogSink``: a ``foreachBatch`` writer for ``update``-mode queries.
-  Each micro-batch's changed rows go to their own folder ``batch=<id>``,
-  written with ``overwrite``, so a batch replayed after a failure replaces
-  its own output instead of doubling it. ``read_table`` turns the folder
-  into the current table: the latest row per key across batches, with rows
-  flagged as deleted removed. A tombstone removes a key and a later write
-  brings it back.
+  Each micro-batch's changed rows go to their own folder
+  ``batch=<id>/attempt=<uuid>``. A batch replayed after a failure is skipped
+  if an earlier attempt committed (has ``_SUCCESS``), and readers take one
+  committed attempt per batch, so nothing is doubled and nothing is ever
+  deleted or overwritten. ``read_table`` turns the folder into the current
+  table: the latest row per key across batches, with rows flagged as deleted
+  removed. A tombstone removes a key and a later write brings it back.
 * Append-only results use Spark's file sink, which commits each batch once
   through its metadata log, so a restart neither repeats nor loses rows.
 * ``run_available_now`` runs a query over everything available and waits.
@@ -14,6 +15,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,15 @@ BATCH_COLUMN = "batch"
 DELETED_COLUMN = "_deleted"
 
 
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that hold a ``_SUCCESS`` marker (one listing on the driver)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return sorted(str(st.getPath().getParent().toString()) for st in (found or []))
+
+
 class ChangelogSink:
     """Per-batch folders of changed rows under ``path``; idempotent on batch replay."""
 
@@ -31,7 +42,25 @@ class ChangelogSink:
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        folder = f"{self.path}/{BATCH_COLUMN}={batch_id}"
+        if _committed(batch.sparkSession, f"{folder}/attempt=*"):
+            return
+        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a changelog sink with their ``batch`` id, one committed attempt per batch."""
+    chosen: dict[int, str] = {}
+    for folder in _committed(spark, f"{path.rstrip('/')}/{BATCH_COLUMN}=*/attempt=*"):
+        batch_id = int(folder.rsplit(f"{BATCH_COLUMN}=", 1)[1].split("/", 1)[0])
+        chosen.setdefault(batch_id, folder)
+    if not chosen:
+        raise FileNotFoundError(f"no committed batch under {path}")
+    frames = [spark.read.parquet(f).withColumn(BATCH_COLUMN, F.lit(b).cast("long")) for b, f in sorted(chosen.items())]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def latest_rows(changes: DataFrame, keys: str | Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -52,12 +81,7 @@ def latest_rows(changes: DataFrame, keys: str | Sequence[str], order: Sequence[s
 
 def read_table(spark: SparkSession, path: str, keys: str | Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Current table of a changelog sink: the last row per key, deleted keys removed."""
-    return latest_rows(spark.read.parquet(path), keys, order)
-
-
-def read_updates(spark: SparkSession, path: str) -> DataFrame:
-    """Every emitted update with its batch id."""
-    return spark.read.parquet(path)
+    return latest_rows(read_changes(spark, path), keys, order)
 
 
 def run_available_now(writer: DataStreamWriter, checkpoint: str) -> None:
