@@ -97,6 +97,28 @@ def test_rules_match_model(spark, seed, opts):
     assert rows_by(atp.atp_symmetric(s, o), "key") == snap_sym
 
 
+@pytest.mark.parametrize("opts", [{}, {"chunk_rows": 3, "max_split_keys": 50}], ids=["whole", "split"])
+def test_distinct_changes_and_stockouts_match_model(spark, opts):
+    from tidemark.plans import reports
+
+    trace = random_trace(21)
+    s, o = frames(spark, trace)
+    _, _, sym, _, _, _, _ = model(trace)
+    keys = {seq: key for seq, key, *_ in trace}
+    prev, distinct, stockouts = {}, {}, {}
+    for seq in sorted(sym):
+        key, row = keys[seq], sym[seq]
+        if prev.get(key) != row:
+            distinct[seq] = row
+        if row[1] <= 0 and (key not in prev or prev[key][1] > 0):
+            stockouts.setdefault(key, []).append(seq)
+        prev[key] = row
+    assert rows_by(reports.atp_symmetric_distinct_changes(s, o, **opts), "seq") == distinct
+    got = {r["key"]: (r["n_stockouts"], r["first_stockout_seq"], r["last_stockout_seq"], r["out_now"])
+           for r in reports.stockout_episodes(s, o, **opts).collect()}
+    assert got == {k: (len(v), v[0], v[-1], prev[k][1] <= 0) for k, v in stockouts.items()}
+
+
 def test_results_ignore_physical_row_order(spark):
     trace = random_trace(11)
     s, o = frames(spark, trace)

@@ -43,6 +43,8 @@ BATCH = {
     "oversold_products": (jobs.oversold_products, reports.OVERSOLD_PRODUCTS_SQL),
     "atp_variant_comparison": (jobs.atp_variant_comparison, reports.ATP_VARIANT_COMPARISON_SQL),
     "atp_low_water_mark": (jobs.atp_low_water_mark, reports.ATP_LOW_WATER_MARK_SQL),
+    "atp_symmetric_distinct_changes": (jobs.atp_symmetric_distinct_changes, reports.ATP_SYMMETRIC_DISTINCT_CHANGES_SQL),
+    "stockout_episodes": (jobs.stockout_episodes, reports.STOCKOUT_EPISODES_SQL),
     "import_envelopes": (jobs.import_envelopes, tables.FOLD_ENVELOPES_SQL),
     "scan_stock": (jobs.scan_stock, topics.SCAN_STOCK_SQL),
     "scan_orders": (jobs.scan_orders, topics.SCAN_ORDERS_SQL),

@@ -189,6 +189,14 @@ def atp_low_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     return reports.atp_low_water_mark(*_logs(spark, folder))
 
 
+def atp_symmetric_distinct_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.atp_symmetric_distinct_changes(*_logs(spark, folder))
+
+
+def stockout_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stockout_episodes(*_logs(spark, folder))
+
+
 # -- codecs and sinks ------------------------------------------------------------------
 
 

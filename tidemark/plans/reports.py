@@ -12,6 +12,12 @@
 * ``atp_low_water_mark``: the lowest cumulative projection each product has
   reached after any record, and the first arrival at which it did: how close
   to (or how far past) a stock-out the product has been.
+* ``atp_symmetric_distinct_changes``: the symmetric changelog without
+  consecutive repeats of a product's projection, what a downstream table
+  needs to apply.
+* ``stockout_episodes``: how often each product's symmetric projection fell
+  from positive to zero or below, when first and last, and whether it is out
+  now.
 """
 
 from __future__ import annotations
@@ -22,13 +28,16 @@ from pyspark.sql import functions as F
 from tidemark import schemas as S
 from tidemark.operators.keyed import MAX, SUM, Measure, running, summarize
 from tidemark.plans import rules
+from tidemark.operators.joins import latest
 from tidemark.plans.atp import (
     ATP_CUMULATIVE_CHANGES_SQL,
     ATP_CUMULATIVE_SQL,
     ATP_MERGED_SQL,
+    ATP_SYMMETRIC_CHANGES_SQL,
     ATP_SYMMETRIC_SQL,
     atp_cumulative,
     atp_cumulative_changes,
+    atp_symmetric_changes,
 )
 from tidemark.sources.logs import merge_logs
 
@@ -102,6 +111,42 @@ def atp_low_water_mark(stock_log: DataFrame, order_log: DataFrame, **scan_option
     )
 
 
+def _with_previous(changes: DataFrame, **scan_options) -> DataFrame:
+    """Changelog rows with ``prev``: the key's previous row's (product, quantity), or null."""
+    return running(
+        changes,
+        "key",
+        "seq",
+        [latest("prev", F.struct("product", "quantity"), [F.col("seq")])],
+        inclusive=False,
+        **scan_options,
+    ).withColumn("prev", F.col("prev.v"))
+
+
+def atp_symmetric_distinct_changes(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
+    """seq, key, product, quantity of symmetric changes that differ from the key's previous change."""
+    ch = _with_previous(atp_symmetric_changes(stock_log, order_log, **scan_options), **scan_options)
+    changed = F.col("prev").isNull() | (F.col("prev") != F.struct("product", "quantity"))
+    return ch.where(changed).select("seq", "key", "product", "quantity")
+
+
+def stockout_episodes(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
+    """key, n_stockouts, first_stockout_seq, last_stockout_seq, out_now for products that ran out.
+
+    A stock-out starts at a symmetric change with quantity <= 0 whose previous
+    change (if any) was positive.
+    """
+    ch = _with_previous(atp_symmetric_changes(stock_log, order_log, **scan_options), **scan_options)
+    start = (F.col("quantity") <= 0) & (F.col("prev").isNull() | (F.col("prev.quantity") > 0))
+    t = ch.groupBy("key").agg(
+        F.sum(F.when(start, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("n_stockouts"),
+        F.min(F.when(start, F.col("seq"))).alias("first_stockout_seq"),
+        F.max(F.when(start, F.col("seq"))).alias("last_stockout_seq"),
+        (F.max_by("quantity", "seq") <= 0).alias("out_now"),
+    )
+    return t.where(F.col("n_stockouts") > 0)
+
+
 def _close(a, b):
     return (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))) | (a == b)
 
@@ -180,3 +225,24 @@ SELECT key, min(quantity) AS low_quantity, arg_min(seq, {{'q': quantity, 's': se
        arg_max(quantity, seq) AS current_quantity, count(*) AS n_changes
 FROM ({ATP_CUMULATIVE_CHANGES_SQL}) GROUP BY key
 """
+
+_SYMMETRIC_CHANGES_WITH_PREVIOUS_SQL = f"""
+SELECT *, lag(product) OVER w AS prev_product, lag(quantity) OVER w AS prev_quantity,
+       row_number() OVER w AS n
+FROM ({ATP_SYMMETRIC_CHANGES_SQL}) WINDOW w AS (PARTITION BY key ORDER BY seq)
+"""
+
+ATP_SYMMETRIC_DISTINCT_CHANGES_SQL = f"""
+SELECT seq, key, product, quantity FROM ({_SYMMETRIC_CHANGES_WITH_PREVIOUS_SQL})
+WHERE n = 1 OR prev_product <> product OR prev_quantity <> quantity
+"""
+
+STOCKOUT_EPISODES_SQL = f"""
+WITH t AS (SELECT *, quantity <= 0 AND (n = 1 OR prev_quantity > 0) AS start
+           FROM ({_SYMMETRIC_CHANGES_WITH_PREVIOUS_SQL}))
+SELECT key, sum(CASE WHEN start THEN 1 ELSE 0 END) AS n_stockouts,
+       min(CASE WHEN start THEN seq END) AS first_stockout_seq,
+       max(CASE WHEN start THEN seq END) AS last_stockout_seq,
+       arg_max(quantity, seq) <= 0 AS out_now
+FROM t GROUP BY key HAVING sum(CASE WHEN start THEN 1 ELSE 0 END) > 0
+"""
