@@ -216,3 +216,19 @@ def test_changelog_sink_skips_a_committed_batch(spark, scratch):
     sink(spark.createDataFrame([("A", 5.0)], "key string, quantity double"), 1)
     rows = sorted(tuple(r) for r in read_changes(spark, f"{scratch}/sink").collect())
     assert rows == [("A", 1.0, 0), ("A", 5.0, 1), ("B", 2.0, 0)]
+
+
+def test_changelog_compaction_keeps_the_table(spark, scratch):
+    from tidemark.streaming.sinks import DELETED_COLUMN, ChangelogSink, compact, read_changes, read_table
+
+    schema = f"key string, quantity double, {DELETED_COLUMN} boolean"
+    sink = ChangelogSink(f"{scratch}/sink", keys="key", compact_every=2)
+    sink(spark.createDataFrame([("A", 1.0, False), ("B", 2.0, False)], schema), 0)
+    sink(spark.createDataFrame([("B", None, True)], schema), 1)
+    sink(spark.createDataFrame([("C", 3.0, False)], schema), 2)  # also writes a snapshot at batch 2
+    sink(spark.createDataFrame([("A", 4.0, False)], schema), 3)
+    rows = sorted(tuple(r) for r in read_table(spark, f"{scratch}/sink", "key").collect())
+    assert rows == [("A", 4.0), ("C", 3.0)]
+    assert {r["batch"] for r in read_changes(spark, f"{scratch}/sink").collect()} == {2, 3}
+    assert compact(spark, f"{scratch}/sink", "key") == 3
+    assert sorted(tuple(r) for r in read_table(spark, f"{scratch}/sink", "key").collect()) == rows

@@ -119,10 +119,18 @@ def _paths(work_dir: str) -> tuple[str, str]:
     return f"{work_dir}/checkpoint", f"{work_dir}/sink"
 
 
+COMPACT_EVERY = 50
+
+
 def run_updates(updates: DataFrame, work_dir: str, keys, spark: SparkSession, checkpoint_name: str = "main") -> DataFrame:
-    """Run an update-mode query into a changelog sink and return the current table."""
+    """Run an update-mode query into a changelog sink and return the current table.
+
+    The sink writes a snapshot of the table every ``COMPACT_EVERY`` batches,
+    so reading it back costs the table plus the batches since.
+    """
     ck, sink = _paths(work_dir)
-    run_available_now(updates.writeStream.outputMode("update").foreachBatch(ChangelogSink(sink)), f"{ck}/{checkpoint_name}")
+    writer = updates.writeStream.outputMode("update").foreachBatch(ChangelogSink(sink, keys, COMPACT_EVERY))
+    run_available_now(writer, f"{ck}/{checkpoint_name}")
     return read_table(spark, sink, keys)
 
 

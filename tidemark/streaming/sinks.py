@@ -35,34 +35,79 @@ def _committed(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(st.getPath().getParent().toString()) for st in (found or []))
 
 
+SNAPSHOT = "snapshot"
+
+
 class ChangelogSink:
-    """Per-batch folders of changed rows under ``path``; idempotent on batch replay."""
+    """Per-batch folders of changed rows under ``path``; idempotent on batch replay.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    writes a snapshot of the current table (see ``compact``).
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keys: str | Sequence[str] | None = None, compact_every: int | None = None):
         self.path = path.rstrip("/")
+        self.keys = keys
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.path}/{BATCH_COLUMN}={batch_id}"
-        if _committed(batch.sparkSession, f"{folder}/attempt=*"):
-            return
-        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        if not _committed(batch.sparkSession, f"{folder}/attempt=*"):
+            batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        if self.compact_every and self.keys is not None and batch_id > 0 and batch_id % self.compact_every == 0:
+            compact(batch.sparkSession, self.path, self.keys, upto=batch_id)
 
 
-def read_changes(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a changelog sink with their ``batch`` id, one committed attempt per batch."""
+def _by_id(folders: list[str], kind: str) -> dict[int, str]:
     chosen: dict[int, str] = {}
-    for folder in _committed(spark, f"{path.rstrip('/')}/{BATCH_COLUMN}=*/attempt=*"):
-        batch_id = int(folder.rsplit(f"{BATCH_COLUMN}=", 1)[1].split("/", 1)[0])
-        chosen.setdefault(batch_id, folder)
-    if not chosen:
+    for folder in folders:
+        chosen.setdefault(int(folder.rsplit(f"{kind}=", 1)[1].split("/", 1)[0]), folder)
+    return chosen
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a changelog sink with their ``batch`` id, one committed attempt per batch.
+
+    If a committed snapshot exists, its rows stand for all batches up to its
+    id and only later batches are read.
+    """
+    base = path.rstrip("/")
+    batches = _by_id(_committed(spark, f"{base}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN)
+    snapshots = _by_id(_committed(spark, f"{base}/{SNAPSHOT}=*/attempt=*"), SNAPSHOT)
+    parts: list[tuple[int, str]] = []
+    since = -1
+    if snapshots:
+        since = max(snapshots)
+        parts.append((since, snapshots[since]))
+    parts += [(b, f) for b, f in sorted(batches.items()) if b > since]
+    if not parts:
         raise FileNotFoundError(f"no committed batch under {path}")
-    frames = [spark.read.parquet(f).withColumn(BATCH_COLUMN, F.lit(b).cast("long")) for b, f in sorted(chosen.items())]
+    frames = [spark.read.parquet(f).withColumn(BATCH_COLUMN, F.lit(b).cast("long")) for b, f in parts]
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
+def compact(spark: SparkSession, path: str, keys: str | Sequence[str], upto: int | None = None) -> int:
+    """Write the current table as of batch ``upto`` (default: the last committed) as a snapshot.
+
+    Readers then skip the batches it covers. Old batch folders stay in place;
+    nothing is deleted. Returns the snapshot's batch id.
+    """
+    base = path.rstrip("/")
+    changes = read_changes(spark, base)
+    if upto is None:
+        upto = max(_by_id(_committed(spark, f"{base}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN))
+    if _committed(spark, f"{base}/{SNAPSHOT}={upto}/attempt=*"):
+        return upto
+    current = latest_rows(changes.where(F.col(BATCH_COLUMN) <= upto), keys)
+    if DELETED_COLUMN in changes.columns:
+        current = current.withColumn(DELETED_COLUMN, F.lit(False))
+    current.write.mode("errorifexists").parquet(f"{base}/{SNAPSHOT}={upto}/attempt={uuid.uuid4().hex}")
+    return upto
+
+
 def latest_rows(changes: DataFrame, keys: str | Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Last row per key of changelog rows carrying a ``batch`` column, deleted keys removed.
 
