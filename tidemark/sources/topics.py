@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
-from tidemark.functions.codec import decode_key, decode_order, decode_stock, encode_key
+from tidemark.functions.codec import decode_key, decode_order, decode_stock
 
 STOCK = "stock"
 ORDER = "order"
@@ -182,19 +182,6 @@ def merged_decoded(decoded: DataFrame) -> DataFrame:
     )
 
 
-def as_log(scanned: DataFrame, kind: str) -> DataFrame:
-    """A scanned topic as a keyed log: key, arrival-order columns and a nullable ``value``."""
-    if kind == STOCK:
-        value = F.struct(
-            F.col("product"), F.col("checked_at").alias("checkedAt"), F.col("quantity")
-        ).cast(S.STOCK)
-    else:
-        value = F.struct(F.col("product"), F.col("quantity")).cast(S.ORDER)
-    return scanned.select(
-        "key", *S.ARRIVAL_ORDER, F.when(~F.col("tombstone"), value).alias("value")
-    )
-
-
 def arrival_position() -> Column:
     """Numeric position along the arrival order, used to cut large keys into ranges."""
     return F.unix_micros(F.col("timestamp"))
@@ -208,17 +195,6 @@ def valid_key(records: DataFrame) -> DataFrame:
     ).where(F.col("k.ok")).select("topic", "partition", "offset", "timestamp", F.col("k.product").alias("key"), "value")
 
 
-def encode_records(df: DataFrame, topic: str, value: Column, key: Column | None = None) -> DataFrame:
-    """Rows as topic records ``key, value, topic``: the key record holds ``key``'s product."""
-    key_col = encode_key(F.col("key") if key is None else key)
-    return df.select("*", key_col.alias("__k"), value.alias("__v")).select(
-        *[c for c in df.columns if c not in ("key", "value", "topic")],
-        F.lit(topic).alias("topic"),
-        F.col("__k").alias("key"),
-        F.col("__v").alias("value"),
-    )
-
-
 def write_records(
     records: DataFrame, path: str | None = None, *, fmt: str = "parquet", mode: str = "errorifexists", **options
 ) -> None:
