@@ -64,14 +64,16 @@ def spread(records: DataFrame) -> DataFrame:
 
     JSON decoding is CPU-bound. A large input already arrives in many splits
     and is left alone; a small one stored as a single file would otherwise
-    be decoded by one task. Streams are left alone.
+    be decoded by one task. The spread hashes the coordinate, so a later
+    deduplication by coordinate reuses it instead of shuffling again.
+    Streams are left alone.
     """
     if records.isStreaming:
         return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(cores)
+    return records.repartition(cores, *S.COORDINATES)
 
 
 def decode(records: DataFrame, kind: str) -> DataFrame:
@@ -155,7 +157,8 @@ def decode_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFra
             F.when(bad, F.col("raw_value")).alias("raw_value"),
         )
 
-    return dedupe_landed(one(stock_records, STOCK).unionByName(one(order_records, ORDER)))
+    # A coordinate includes its topic, so each topic is deduplicated on its own.
+    return dedupe_landed(one(stock_records, STOCK)).unionByName(dedupe_landed(one(order_records, ORDER)))
 
 
 def quarantine_decoded(decoded: DataFrame) -> DataFrame:
