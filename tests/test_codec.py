@@ -118,3 +118,34 @@ def test_round_trips(spark):
         if r["order"] is not None:
             assert (r["do"]["product"], r["do"]["quantity"]) == tuple(r["order"])
         assert r["de"]["ok"] and r["de"]["stock"] == r["stock"] and r["de"]["order"] == r["order"]
+
+
+def test_round_trip_properties(spark):
+    """Random products (any Unicode, quotes, control characters), quantities and times survive encode + decode."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    products = st.text(min_size=0, max_size=40)
+    quantities = st.floats(allow_nan=False, allow_infinity=False, width=64)
+    millis = st.integers(min_value=-(10**12), max_value=4 * 10**12)
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("stock", S.STOCK)])
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(products, quantities, millis), min_size=1, max_size=60))
+    def check(rows):
+        data = [
+            (p, (p, datetime.fromtimestamp(ms / 1000, tz=timezone.utc), q)) for p, q, ms in rows
+        ]
+        df = spark.createDataFrame(data, schema)
+        back = df.select(
+            "key",
+            "stock",
+            decode_key(encode_key(F.col("key"))).alias("k"),
+            decode_stock(encode_stock(F.col("stock"))).alias("s"),
+        ).collect()
+        for r in back:
+            assert r["k"]["ok"] and r["k"]["product"] == r["key"]
+            assert r["s"]["ok"]
+            assert (r["s"]["product"], r["s"]["checkedAt"], r["s"]["quantity"]) == tuple(r["stock"])
+
+    check()
