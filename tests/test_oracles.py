@@ -56,6 +56,8 @@ BATCH = {
     "atp_merged_topics": (jobs.atp_merged_topics, topics.ATP_MERGED_TOPICS_SQL),
     "atp_symmetric_topics": (jobs.atp_symmetric_topics, topics.ATP_SYMMETRIC_TOPICS_SQL),
     "atp_symmetric_topics_snapshot": (jobs.atp_symmetric_topics_snapshot, topics.ATP_SYMMETRIC_TOPICS_SNAPSHOT_SQL),
+    "atp_cumulative_topics_changes": (jobs.atp_cumulative_topics_changes, topics.ATP_CUMULATIVE_TOPICS_CHANGES_SQL),
+    "atp_merged_topics_changes": (jobs.atp_merged_topics_changes, topics.ATP_MERGED_TOPICS_CHANGES_SQL),
 }
 
 STREAMS = {

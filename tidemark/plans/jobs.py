@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import atp, folds, joins, reports, tables, topics
 from tidemark.session import new_run_dir
 from tidemark.sources.catalog import ORDER_LOG, ORDER_RECORDS, STOCK_LOG, STOCK_RECORDS, read_table
-from tidemark.sources.topics import write_records
+from tidemark.sources.topics import decode_topics, write_records
 
 
 def _logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -275,6 +275,22 @@ def atp_symmetric_topics(spark: SparkSession, folder: str) -> DataFrame:
     return topics.replay_topics(spark, *_records(spark, folder), "symmetric", out)
 
 
+def _staged(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both topics and their decoded, deduplicated rows written once to a fresh run folder."""
+    s, o = _records(spark, folder)
+    path = f"{new_run_dir(spark, name)}/decoded"
+    decode_topics(s, o).write.mode("errorifexists").parquet(path)
+    return s, o, spark.read.parquet(path)
+
+
+def atp_cumulative_topics_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.atp_cumulative_topics_changes(*_staged(spark, folder, "atp_cumulative_topics_changes"))
+
+
+def atp_merged_topics_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.atp_merged_topics_changes(*_staged(spark, folder, "atp_merged_topics_changes"))
+
+
 def atp_symmetric_topics_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return topics.atp_symmetric_topics_snapshot(*_records(spark, folder))
 

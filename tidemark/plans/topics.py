@@ -93,6 +93,34 @@ def atp_symmetric_topics(
     )
 
 
+def _topic_changes(stock_records, order_records, measures, projection, decoded, keep_tombstones, **scan_options):
+    log = topic_log(stock_records, order_records, keep_tombstones=keep_tombstones, decoded=decoded)
+    state = running(log, "key", ORDER_BY, measures, bucket_by=T.arrival_position(), **scan_options)
+    return project_state(state, projection, "topic", "partition", "offset").select(
+        "topic", "partition", "offset", "key", "product", "quantity"
+    )
+
+
+def atp_cumulative_topics_changes(
+    stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None, **scan_options
+) -> DataFrame:
+    """topic, partition, offset, key, product, quantity: the cumulative projection after each valid record."""
+    return _topic_changes(
+        stock_records, order_records, rules.cumulative(ORDER_BY), rules.cumulative_projection(), decoded, False,
+        **scan_options,
+    )
+
+
+def atp_merged_topics_changes(
+    stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None, **scan_options
+) -> DataFrame:
+    """topic, partition, offset, key, product, quantity: the merged projection after each valid record."""
+    return _topic_changes(
+        stock_records, order_records, rules.merged(ORDER_BY), rules.last_values_projection(), decoded, False,
+        **scan_options,
+    )
+
+
 def compact_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
     """topic, key, partition, offset, value: the last valid record per topic and key, unless a tombstone."""
 
@@ -351,3 +379,28 @@ WITH d AS (SELECT 'stock' AS side, * FROM ({DECODED_STOCK_SQL})
            FROM d WHERE k IS NOT NULL GROUP BY k)
 SELECT key, stock_partitions, order_partitions FROM g WHERE n > 1
 """
+
+ATP_CUMULATIVE_TOPICS_CHANGES_SQL = f"""
+WITH m AS (SELECT * FROM ({_TOPIC_LOG_SQL}) WHERE NOT tombstone),
+     t AS (SELECT *,
+                  max(CASE WHEN side = 'stock' THEN {{'c': checked_at, 't': "timestamp", 'tp': topic, 'p': "partition",
+                                                      'o': "offset", 'pr': product, 'q': quantity}} END) OVER w AS s,
+                  sum(CASE WHEN side = 'order' THEN quantity END) OVER w AS ordered
+           FROM m WINDOW w AS (PARTITION BY key ORDER BY "timestamp", topic, "partition", "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT topic, "partition", "offset", key, s.pr AS product, s.q - coalesce(ordered, 0) AS quantity
+FROM t WHERE s IS NOT NULL
+"""
+
+ATP_MERGED_TOPICS_CHANGES_SQL = f"""
+WITH m AS (SELECT * FROM ({_TOPIC_LOG_SQL}) WHERE NOT tombstone),
+     t AS (SELECT *,
+                  max(CASE WHEN side = 'stock' THEN {{'t': "timestamp", 'tp': topic, 'p': "partition", 'o': "offset",
+                                                      'pr': product, 'q': quantity}} END) OVER w AS s,
+                  max(CASE WHEN side = 'order' THEN {{'t': "timestamp", 'tp': topic, 'p': "partition", 'o': "offset",
+                                                      'q': quantity}} END) OVER w AS od
+           FROM m WINDOW w AS (PARTITION BY key ORDER BY "timestamp", topic, "partition", "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT topic, "partition", "offset", key, s.pr AS product, s.q - coalesce(od.q, 0) AS quantity
+FROM t WHERE s IS NOT NULL
+"""
