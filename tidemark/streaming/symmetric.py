@@ -7,7 +7,9 @@ current order. Each micro-batch hands a key's new records to one call, which
 sorts them by arrival, replays them over the stored state (a tombstone
 removes its side) and emits one row per record with both current values.
 A key whose two sides are both removed drops its state; nothing else
-expires.
+expires. Records must reach the stream in arrival order across
+micro-batches (each batch later than the one before, as a Kafka source or
+files cut by arrival give them); within a batch any order is fine.
 
 Within the call the replay is vectorised: the current value of a side after
 each row is the value of the latest row of that side so far, found with a
