@@ -46,6 +46,8 @@ STOCK_CASES = [
     ("null", False),
     ('product="A";quantity=2', False),
     ("[1,2]", False),
+    ('{"product":"A","checkedAt":1,"quantity":1} trailing', False),
+    (' \t{"product":"A","checkedAt":1,"quantity":1}\r\n', True),
     (None, False),
 ]
 
@@ -77,6 +79,7 @@ def test_order_integer_quantity(spark):
         ('{"x":1}', None),
         ('{"product":7}', None),
         ("{bad", None),
+        ('{"product":"A"}x', None),
     ],
 )
 def test_key_exact(spark, text, product):

@@ -9,8 +9,9 @@ product a JSON string (checked through a VARIANT, since Spark's string
 conversion would accept any token), ``checkedAt`` a JSON integer and
 ``quantity`` a JSON number (a number sent as a string is rejected, ``NaN``
 included). White space, field order and escapes do not matter. Broken JSON,
-empty bytes and the text ``null`` are malformed, which is kept apart from a
-tombstone by testing the raw bytes for null.
+empty bytes, the text ``null`` and trailing text after the object are
+malformed, which is kept apart from a tombstone by testing the raw bytes for
+null.
 """
 
 from __future__ import annotations
@@ -22,6 +23,15 @@ from tidemark import schemas as S
 
 _STRICT = {"allowNonNumericNumbers": "false"}
 
+# The four white-space characters JSON allows around a value.
+_JSON_SPACE = " \t\n\r"
+
+
+def _object_text(text: Column) -> Column:
+    """The text, trimmed of JSON white space, is framed as one object; Spark's reader ignores trailing text."""
+    t = F.btrim(text, F.lit(_JSON_SPACE))
+    return F.startswith(t, F.lit("{")) & F.endswith(t, F.lit("}"))
+
 
 def _json_string(v: Column) -> tuple[Column, Column]:
     """(is a JSON string, its text) for a VARIANT field."""
@@ -31,16 +41,19 @@ def _json_string(v: Column) -> tuple[Column, Column]:
 
 def decode_key(raw: Column) -> Column:
     """struct(ok, product) of a key record; ``ok`` is false for a malformed key."""
-    j = F.from_json(raw.cast("string"), "product variant", _STRICT)
+    text = raw.cast("string")
+    j = F.from_json(text, "product variant", _STRICT)
     ok, product = _json_string(j["product"])
-    return F.struct(ok.alias("ok"), product.alias("product"))
+    ok = F.coalesce(ok & _object_text(text), F.lit(False))
+    return F.struct(ok.alias("ok"), F.when(ok, product).alias("product"))
 
 
 def decode_stock(raw: Column) -> Column:
     """struct(ok, product, checkedAt, quantity) of a stock value; null bytes give ok = false."""
-    j = F.from_json(raw.cast("string"), "product variant, checkedAt bigint, quantity double", _STRICT)
+    text = raw.cast("string")
+    j = F.from_json(text, "product variant, checkedAt bigint, quantity double", _STRICT)
     pok, product = _json_string(j["product"])
-    ok = pok & j["checkedAt"].isNotNull() & j["quantity"].isNotNull()
+    ok = pok & j["checkedAt"].isNotNull() & j["quantity"].isNotNull() & _object_text(text)
     return F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"),
         product.alias("product"),
@@ -51,9 +64,10 @@ def decode_stock(raw: Column) -> Column:
 
 def decode_order(raw: Column) -> Column:
     """struct(ok, product, quantity) of an order or projection value."""
-    j = F.from_json(raw.cast("string"), "product variant, quantity double", _STRICT)
+    text = raw.cast("string")
+    j = F.from_json(text, "product variant, quantity double", _STRICT)
     pok, product = _json_string(j["product"])
-    ok = pok & j["quantity"].isNotNull()
+    ok = pok & j["quantity"].isNotNull() & _object_text(text)
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), product.alias("product"), j["quantity"].alias("quantity"))
 
 
@@ -109,5 +123,5 @@ def decode_envelope(text: Column) -> Column:
         F.struct(sp.alias("product"), F.timestamp_millis(s["checkedAt"]).alias("checkedAt"), s["quantity"].alias("quantity")),
     ).cast(S.STOCK)
     order = F.when(o.isNotNull(), F.struct(op.alias("product"), o["quantity"].alias("quantity"))).cast(S.ORDER)
-    ok = j.isNotNull() & stock_ok & order_ok
+    ok = j.isNotNull() & stock_ok & order_ok & _object_text(text)
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), stock.alias("stock"), order.alias("order"))
