@@ -104,7 +104,8 @@ def _step_fn(order: Sequence[str], passthrough: Sequence[str]):
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         parts = list(chunks)
         pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
+        if len(pdf) > 1 and not (len(order) == 1 and pdf[order[0]].is_monotonic_increasing):
+            pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
         init = dict(zip(names, state.get)) if state.exists else {}
         is_stock = (pdf["side"] == stock_side).to_numpy()
         pos = np.arange(len(pdf))
