@@ -12,6 +12,7 @@ BATCH = {
     "atp_cumulative_as_of": (jobs.atp_cumulative_as_of, atp.ATP_CUMULATIVE_AS_OF_MID_SQL),
     "atp_merged": (jobs.atp_merged, atp.ATP_MERGED_SQL),
     "atp_merged_changes": (jobs.atp_merged_changes, atp.ATP_MERGED_CHANGES_SQL),
+    "atp_merged_as_of": (jobs.atp_merged_as_of, atp.ATP_MERGED_AS_OF_MID_SQL),
     "atp_symmetric": (jobs.atp_symmetric, atp.ATP_SYMMETRIC_SQL),
     "atp_symmetric_changes": (jobs.atp_symmetric_changes, atp.ATP_SYMMETRIC_CHANGES_SQL),
     "atp_symmetric_as_of": (jobs.atp_symmetric_as_of, atp.ATP_SYMMETRIC_AS_OF_MID_SQL),
@@ -52,6 +53,7 @@ BATCH = {
     "dedupe_landed_records": (jobs.dedupe_landed_records, topics.DEDUPE_LANDED_RECORDS_SQL),
     "compact_topics": (jobs.compact_topics, topics.COMPACT_TOPICS_SQL),
     "copartition_violations": (jobs.copartition_violations, topics.COPARTITION_VIOLATIONS_SQL),
+    "producer_retries": (jobs.producer_retries, topics.PRODUCER_RETRIES_SQL),
     "atp_cumulative_topics": (jobs.atp_cumulative_topics, topics.ATP_CUMULATIVE_TOPICS_SQL),
     "atp_merged_topics": (jobs.atp_merged_topics, topics.ATP_MERGED_TOPICS_SQL),
     "atp_symmetric_topics": (jobs.atp_symmetric_topics, topics.ATP_SYMMETRIC_TOPICS_SQL),

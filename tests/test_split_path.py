@@ -46,3 +46,10 @@ def test_topic_changes_split_on_timestamps(spark, sf_small):
     o = spark.read.parquet(f"{sf_small}/order_records.parquet")
     df = topics.atp_symmetric_topics(s, o, **SPLIT)
     assert spark_rows(df) == sql_rows(duck(sf_small), topics.ATP_SYMMETRIC_TOPICS_SQL, df.columns)
+
+
+def test_producer_retries_split(spark, sf_small):
+    s = spark.read.parquet(f"{sf_small}/stock_records.parquet")
+    o = spark.read.parquet(f"{sf_small}/order_records.parquet")
+    df = topics.producer_retries(s, o, **SPLIT)
+    assert spark_rows(df) == sql_rows(duck(sf_small), topics.PRODUCER_RETRIES_SQL, df.columns)

@@ -56,8 +56,8 @@ def atp_cumulative_changes(stock_log: DataFrame, order_log: DataFrame, **scan_op
 # -- merged: last arrived stock minus last arrived order --------------------------
 
 
-def atp_merged(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
-    log = merge_logs(stock_log, order_log, keep_tombstones=False)
+def atp_merged(stock_log: DataFrame, order_log: DataFrame, as_of_seq: int | Column | None = None) -> DataFrame:
+    log = merge_logs(_upto(stock_log, as_of_seq), _upto(order_log, as_of_seq), keep_tombstones=False)
     return project_state(summarize(log, "key", rules.merged()), rules.last_values_projection())
 
 
@@ -172,4 +172,5 @@ def _as_of_sql(sql: str) -> str:
 
 
 ATP_CUMULATIVE_AS_OF_MID_SQL = _as_of_sql(ATP_CUMULATIVE_SQL)
+ATP_MERGED_AS_OF_MID_SQL = _as_of_sql(ATP_MERGED_SQL)
 ATP_SYMMETRIC_AS_OF_MID_SQL = _as_of_sql(ATP_SYMMETRIC_SQL)

@@ -55,6 +55,11 @@ def atp_merged(spark: SparkSession, folder: str) -> DataFrame:
     return atp.atp_merged(*_logs(spark, folder))
 
 
+def atp_merged_as_of(spark: SparkSession, folder: str, as_of_seq: int | None = None) -> DataFrame:
+    seq = mid_seq(spark, folder) if as_of_seq is None else as_of_seq
+    return atp.atp_merged(*_logs(spark, folder), as_of_seq=seq)
+
+
 def atp_merged_changes(spark: SparkSession, folder: str) -> DataFrame:
     return atp.atp_merged_changes(*_logs(spark, folder))
 
@@ -260,6 +265,10 @@ def copartition_violations(spark: SparkSession, folder: str) -> DataFrame:
     return topics.copartition_violations(*_records(spark, folder))
 
 
+def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.producer_retries(*_records(spark, folder))
+
+
 def atp_cumulative_topics(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "atp_cumulative_topics")
     return topics.replay_topics(spark, *_records(spark, folder), "cumulative", out)

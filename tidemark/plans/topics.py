@@ -121,6 +121,35 @@ def atp_merged_topics_changes(
     )
 
 
+def producer_retries(
+    stock_records: DataFrame, order_records: DataFrame, window_seconds: int = 60, **scan_options
+) -> DataFrame:
+    """topic, partition, offset, timestamp, key, previous_partition, previous_offset, ms_after.
+
+    A record (distinct coordinate, non-null key) is listed when an earlier
+    record of the same topic with identical key and value bytes arrived at
+    most ``window_seconds`` before it: a producer retry, which every rule
+    counts as a separate record. Groups of identical records are scanned with
+    the hot-key splitting of ``operators.keyed.running``.
+    """
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    both = T.dedupe_landed(
+        stock_records.select(*cols).unionByName(order_records.select(*cols)).where(F.col("key").isNotNull())
+    )
+    prev = latest("prev", F.struct("timestamp", "partition", "offset"), [F.col(c) for c in ORDER_BY])
+    t = running(
+        both, ["topic", "key", "value"], ORDER_BY, [prev], inclusive=False, bucket_by=T.arrival_position(),
+        **scan_options,
+    )
+    gap = F.unix_millis(F.col("timestamp")) - F.unix_millis(F.col("prev.v.timestamp"))
+    return t.where(F.col("prev").isNotNull() & (gap <= F.lit(window_seconds * 1000))).select(
+        "topic", "partition", "offset", "timestamp", "key",
+        F.col("prev.v.partition").alias("previous_partition"),
+        F.col("prev.v.offset").alias("previous_offset"),
+        gap.alias("ms_after"),
+    )
+
+
 def compact_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
     """topic, key, partition, offset, value: the last valid record per topic and key, unless a tombstone."""
 
@@ -404,3 +433,14 @@ WITH m AS (SELECT * FROM ({_TOPIC_LOG_SQL}) WHERE NOT tombstone),
 SELECT topic, "partition", "offset", key, s.pr AS product, s.q - coalesce(od.q, 0) AS quantity
 FROM t WHERE s IS NOT NULL
 """
+
+PRODUCER_RETRIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+           FROM (SELECT * FROM stock_records UNION ALL SELECT * FROM order_records) WHERE key IS NOT NULL),
+     t AS (SELECT *, lag("timestamp") OVER w AS prev_ts, lag("partition") OVER w AS previous_partition,
+                  lag("offset") OVER w AS previous_offset
+           FROM r WINDOW w AS (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset"))
+SELECT topic, "partition", "offset", "timestamp", key, previous_partition, previous_offset,
+       epoch_ms("timestamp") - epoch_ms(prev_ts) AS ms_after
+FROM t WHERE prev_ts IS NOT NULL AND epoch_ms("timestamp") - epoch_ms(prev_ts) <= 60000
+"""
