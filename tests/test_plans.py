@@ -58,3 +58,26 @@ def test_partition_sets_need_no_dedupe_shuffle(spark, sf_small):
     o = spark.read.parquet(f"{sf_small}/order_records.parquet")
     p = plan(topics.copartition_violations(s, o))
     assert "offset" not in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p)[0]
+
+
+def test_topic_decode_shuffles_once_per_topic(spark, sf_small):
+    from tidemark.sources.topics import decode_topics
+
+    cores = spark.sparkContext.defaultParallelism
+    # Inputs with more splits than cores, as on a cluster: no spread, decoding stays map-side.
+    s = spark.read.parquet(f"{sf_small}/stock_records.parquet").repartition(cores * 2)
+    o = spark.read.parquet(f"{sf_small}/order_records.parquet").repartition(cores * 2)
+    p = plan(decode_topics(s, o))
+    coordinate_shuffles = re.findall(r"Exchange hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L", p)
+    assert len(coordinate_shuffles) == 2
+    assert not any(n in p for n in PYTHON_NODES)
+
+
+def test_small_topic_input_is_spread_by_coordinate(spark, sf_small):
+    from tidemark.sources.topics import decode_topics
+
+    s = spark.read.parquet(f"{sf_small}/stock_records.parquet")
+    o = spark.read.parquet(f"{sf_small}/order_records.parquet")
+    p = plan(decode_topics(s, o))
+    # The spread is the only exchange per topic; deduplication reuses it.
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 2
