@@ -50,8 +50,8 @@ def slices(batches, column: int = 1, size: int = 16 << 20):
         groups = np.cumsum(lengths.astype(np.int64)) // size
         cuts = np.flatnonzero(np.diff(groups)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if b > a:
-                yield batch.slice(a, b - a)
+            if b > a:  # taken, not sliced: some string functions of pyarrow misread arrays with an offset
+                yield batch.take(pa.array(np.arange(a, b)))
 
 
 class IdTable:
