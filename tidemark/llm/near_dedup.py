@@ -3,8 +3,8 @@
 Two permutations make a whole signature: the first scatters a shingle, the
 second, shifted by one place for each coordinate, ranks it. Equal bands name
 candidates. A bucket first links its members to one of them; after the linked
-documents are merged, only members that are still apart from each other are
-compared, so a large group of copies costs a number of comparisons near its
+documents are merged, only members that are still apart are compared with
+others, so a large group of copies costs a number of comparisons near its
 size. Every link is confirmed on the full shingle sets.
 """
 
@@ -28,6 +28,8 @@ WORDS = 5
 BAND_ROWS = 6
 BANDS = 42
 UNIVERSE = 1 << 20
+MORE_HUBS = 3
+TILE = 2000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 SIGNED = "id long, words long, digest binary, bands array<long>, sketch binary"
 
@@ -118,10 +120,38 @@ def _sets(batches):
         )
 
 
-def _likely(threshold: float):
-    """Pairs whose sizes allow the similarity and whose sketches do not rule it out (six standard errors)."""
+def least_equal(threshold: float) -> float:
+    """Equal coordinates that a linked pair has at least, six standard errors allowed."""
     size = BANDS * BAND_ROWS
-    least = size * (threshold - 6 * (threshold * (1 - threshold) / size) ** 0.5)
+    return size * (threshold - 6 * (threshold * (1 - threshold) / size) ** 0.5)
+
+
+def _compare(threshold: float):
+    """Pairs of a square's asking and other members, of different components, that may be linked."""
+
+    def run(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        ids, component, main, words = (table.column(c).to_numpy() for c in ("id", "component", "main", "words"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        other = np.flatnonzero(~asks)
+        a, b = [], []
+        for i in np.flatnonzero(asks) if len(other) else ():
+            # Of two asking members, the one with the larger id reports the pair.
+            fits = (component[other] != component[i]) & ((component[other] == main[i]) | (ids[other] < ids[i]))
+            fits &= np.minimum(words[other], words[i]) >= threshold * np.maximum(words[other], words[i]) - 1e-6
+            some = other[fits]
+            some = some[(sketch[some] == sketch[i]).sum(1) >= least_equal(threshold)]
+            a.append(np.maximum(ids[some], ids[i]))
+            b.append(np.minimum(ids[some], ids[i]))
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+
+    return run
+
+
+def _likely(threshold: float):
+    """Pairs whose sizes allow the similarity and whose sketches do not rule it out."""
+    size, least = BANDS * BAND_ROWS, least_equal(threshold)
 
     def run(batches):
         for b in batches:
@@ -218,24 +248,33 @@ def near_duplicates(
     links = linked(star, "star_links")
     merged = components(links, f"{work_dir}/star_components")
 
-    # What is still apart within a bucket: members outside its largest component against all others.
-    apart = (
-        members.where("size > 2")
-        .join(merged, "id", "left")
-        .selectExpr("bucket", "id", "hub", "coalesce(component, id) AS component")
-    )
-    shares = apart.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    apart = apart.join(largest.where("parts > 1").drop("parts"), "bucket")
-    left = apart.where("component != main").selectExpr("bucket", "id AS a", "hub", "component AS ca")
-    right = apart.selectExpr("bucket", "id AS b", "component AS cb", "component = main AS in_main")
-    rest = (
-        left.join(right, "bucket")
-        .where("ca != cb AND (in_main OR a < b) AND a != hub AND b != hub")
-        .selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        .distinct()
-    )
-    links = links.unionByName(linked(rest, "other_links"))
+    def apart(merged: DataFrame) -> DataFrame:
+        """Members of buckets that hold several components, with the bucket's largest one as ``main``."""
+        named = members.where("size > 2").join(merged, "id", "left").selectExpr("bucket", "id", "coalesce(component, id) AS component")
+        shares = named.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        largest = shares.groupBy("bucket").agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("size")
+        )
+        return named.join(largest.where("parts > 1").drop("parts"), "bucket")
+
+    # A few more hubs, taken from each bucket's largest component, merge most of what belongs together.
+    rows_apart = apart(merged)
+    hubs = F.array_distinct(F.array(*(F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(MORE_HUBS))))
+    hubs = rows_apart.where("component = main").groupBy("bucket").agg(hubs.alias("hubs")).select("bucket", F.explode("hubs").alias("hub"))
+    more = rows_apart.where("component != main").join(hubs, "bucket").selectExpr("id AS a", "hub AS b").distinct()
+    links = links.unionByName(linked(more, "hub_links"))
+    merged = components(links, f"{work_dir}/hub_components")
+
+    # The rest is compared with all that share a bucket, in squares of bounded size.
+    tiles = F.expr("sequence(0L, size DIV %d)" % TILE)
+    own = F.expr("pmod(xxhash64(id), size DIV %d + 1)" % TILE)
+    rows_apart = apart(merged).join(sketches, "id")
+    right = rows_apart.withColumns({"across": own, "down": F.explode(tiles), "asks": F.lit(False)})
+    left = rows_apart.where("component != main").withColumns({"down": own, "across": F.explode(tiles), "asks": F.lit(True)})
+    columns = ["bucket", "across", "down", "asks", "id", "component", "main", "words", "sketch"]
+    likely = left.select(columns).unionByName(right.select(columns)).groupBy("bucket", "across", "down")
+    pairs = likely.applyInArrow(_compare(threshold), "a long, b long").distinct()
+    links = links.unionByName(linked(pairs, "other_links"))
     merged = components(links, f"{work_dir}/components")
 
     return (
