@@ -28,7 +28,7 @@ WORDS = 5
 BAND_ROWS = 6
 BANDS = 42
 UNIVERSE = 1 << 20
-MORE_HUBS = 3
+LIKELIEST = 2
 TILE = 2000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 SIGNED = "id long, words long, digest binary, bands array<long>, sketch binary"
@@ -121,13 +121,13 @@ def _sets(batches):
 
 
 def least_equal(threshold: float) -> float:
-    """Equal coordinates that a linked pair has at least, six standard errors allowed."""
+    """Equal coordinates that a linked pair has at least, five standard errors allowed."""
     size = BANDS * BAND_ROWS
-    return size * (threshold - 6 * (threshold * (1 - threshold) / size) ** 0.5)
+    return size * (threshold - 5 * (threshold * (1 - threshold) / size) ** 0.5)
 
 
-def _compare(threshold: float):
-    """Pairs of a square's asking and other members, of different components, that may be linked."""
+def _compare(threshold: float, best: int | None):
+    """Pairs of a square's asking and other members, of different components, that may be linked; only each one's ``best``, if given."""
 
     def run(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
@@ -140,7 +140,9 @@ def _compare(threshold: float):
             fits = (component[other] != component[i]) & ((component[other] == main[i]) | (ids[other] < ids[i]))
             fits &= np.minimum(words[other], words[i]) >= threshold * np.maximum(words[other], words[i]) - 1e-6
             some = other[fits]
-            some = some[(sketch[some] == sketch[i]).sum(1) >= least_equal(threshold)]
+            equal = (sketch[some] == sketch[i]).sum(1)
+            likely = np.flatnonzero(equal >= least_equal(threshold))
+            some = some[likely if best is None else likely[np.argsort(-equal[likely], kind="stable")[:best]]]
             a.append(np.maximum(ids[some], ids[i]))
             b.append(np.minimum(ids[some], ids[i]))
         none = [np.zeros(0, np.int64)]
@@ -257,24 +259,21 @@ def near_duplicates(
         )
         return named.join(largest.where("parts > 1").drop("parts"), "bucket")
 
-    # A few more hubs, taken from each bucket's largest component, merge most of what belongs together.
-    rows_apart = apart(merged)
-    hubs = F.array_distinct(F.array(*(F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(MORE_HUBS))))
-    hubs = rows_apart.where("component = main").groupBy("bucket").agg(hubs.alias("hubs")).select("bucket", F.explode("hubs").alias("hub"))
-    more = rows_apart.where("component != main").join(hubs, "bucket").selectExpr("id AS a", "hub AS b").distinct()
-    links = links.unionByName(linked(more, "hub_links"))
-    merged = components(links, f"{work_dir}/hub_components")
-
-    # The rest is compared with all that share a bucket, in squares of bounded size.
-    tiles = F.expr("sequence(0L, size DIV %d)" % TILE)
-    own = F.expr("pmod(xxhash64(id), size DIV %d + 1)" % TILE)
-    rows_apart = apart(merged).join(sketches, "id")
-    right = rows_apart.withColumns({"across": own, "down": F.explode(tiles), "asks": F.lit(False)})
-    left = rows_apart.where("component != main").withColumns({"down": own, "across": F.explode(tiles), "asks": F.lit(True)})
-    columns = ["bucket", "across", "down", "asks", "id", "component", "main", "words", "sketch"]
-    likely = left.select(columns).unionByName(right.select(columns)).groupBy("bucket", "across", "down")
-    pairs = likely.applyInArrow(_compare(threshold), "a long, b long").distinct()
-    links = links.unionByName(linked(pairs, "other_links"))
+    def compared(merged: DataFrame, best: int | None) -> DataFrame:
+        """Pairs that may be linked across components, found in squares of bounded size."""
+        tiles = F.expr(f"sequence(0L, size DIV {TILE})")
+        own = F.expr(f"pmod(xxhash64(id), size DIV {TILE} + 1)")
+        rows_apart = apart(merged).join(sketches, "id")
+        right = rows_apart.withColumns({"across": own, "down": F.explode(tiles), "asks": F.lit(False)})
+        left = rows_apart.where("component != main").withColumns({"down": own, "across": F.explode(tiles), "asks": F.lit(True)})
+        columns = ["bucket", "across", "down", "asks", "id", "component", "main", "words", "sketch"]
+        squares = left.select(columns).unionByName(right.select(columns)).groupBy("bucket", "across", "down")
+        return squares.applyInArrow(_compare(threshold, best), "a long, b long").distinct()
+
+    # First the likeliest partners, which merge most of what belongs together; then all that is still apart.
+    links = links.unionByName(linked(compared(merged, LIKELIEST), "likeliest_links"))
+    merged = components(links, f"{work_dir}/likeliest_components")
+    links = links.unionByName(linked(compared(merged, None), "other_links"))
     merged = components(links, f"{work_dir}/components")
 
     return (
