@@ -87,6 +87,8 @@ class KneserNey:
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(counts)
         self.orders = []
+        if not counts:
+            return
         grams = {lang: counts[lang] for lang in self.languages}
         alphabet = len({int(c) for g, _ in grams.values() for c in np.unique(g)}) + 1
         self.floor = 1.0 / alphabet
@@ -117,15 +119,20 @@ class KneserNey:
             table[np.searchsorted(keys, k), i] = v
         return keys, table
 
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """Probability of each window's last letter after the others, in each language."""
+        p = np.full((len(windows), len(self.languages)), self.floor)
+        for size, (keys, seen, contexts, rest) in enumerate(self.orders, 1):
+            p *= rest[self._rows(contexts, hashes(windows[:, ORDER - size : -1]))]
+            p += seen[self._rows(keys, hashes(windows[:, ORDER - size :]))]
+        return p
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word, its end included, in each language."""
         out = np.zeros((len(words), len(self.languages)))
         for at in range(0, len(words), 20_000):
             windows, word = windows_of(words[at : at + 20_000])
-            p = np.full((len(windows), len(self.languages)), self.floor)
-            for size, (keys, seen, contexts, rest) in enumerate(self.orders, 1):
-                p *= rest[self._rows(contexts, hashes(windows[:, ORDER - size : -1]))]
-                p += seen[self._rows(keys, hashes(windows[:, ORDER - size :]))]
+            p = self.probabilities(windows)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             out[at : at + 20_000] = np.add.reduceat(np.log(p), starts)
         return out
