@@ -17,6 +17,8 @@ from tidemark.functions.codec import (
     encode_order,
     encode_stock,
 )
+from tidemark.plans import jobs, topics
+from tidemark.sources.topics import read_records, write_records
 
 BIN = T.StructType([T.StructField("b", T.BinaryType())])
 
@@ -48,6 +50,13 @@ STOCK_CASES = [
     ("[1,2]", False),
     ('{"product":"A","checkedAt":1,"quantity":1} trailing', False),
     (' \t{"product":"A","checkedAt":1,"quantity":1}\r\n', True),
+    ("{'product':'A','checkedAt':1,'quantity':1}", False),
+    ('{"product":"A","checkedAt":1,"quantity":1}}', False),
+    ('{"product":"A","checkedAt":1,"quantity":1} {"product":"A","checkedAt":1,"quantity":1}', False),
+    ('{"product":"A","checkedAt":1,"quantity":1},{"product":"A","checkedAt":1,"quantity":1}', False),
+    ('[{"product":"A","checkedAt":1,"quantity":1}]', False),
+    ('{"product":"A","checkedAt":1700000000000000000,"quantity":1}', False),
+    ('{"product":"A","checkedAt":1,"quantity":1e400}', False),
     (None, False),
 ]
 
@@ -152,3 +161,52 @@ def test_round_trip_properties(spark):
             assert (r["s"]["product"], r["s"]["checkedAt"], r["s"]["quantity"]) == tuple(r["stock"])
 
     check()
+
+
+def test_bytes_that_are_not_utf8_are_malformed(spark):
+    raw = [(b'{"product":"A\xff"}',), (b'{"product":"A\xfe"}',), ('{"product":"Añ"}'.encode(),)]
+    rows = spark.createDataFrame(raw, BIN).select(decode_key(F.col("b")).alias("d")).collect()
+    assert [r["d"]["ok"] for r in rows] == [False, False, True]
+
+
+def test_damaged_records_reach_the_quarantine_and_stop_nothing(spark, scratch):
+    # Records made up for the test: one good, the others damaged in ways a lenient reader accepts.
+    good_key, order = b'{"product":"A"}', b'{"product":"A","quantity":2}'
+    values = [order, b"{'product':'A','quantity':2}", order + b"}", order + b" " + order, b'{"product":"A","quantity":1e400}', b"\xff"]
+    rows = [(good_key, v, "order-stream", 0, i, datetime(2024, 1, 1), 0) for i, v in enumerate(values)]
+    rows.append((b'{"product":"\xff"}', order, "order-stream", 0, 9, datetime(2024, 1, 1), 0))
+    stock = b'{"product":"A","checkedAt":1700000000000000000,"quantity":1}'
+    folder = f"{scratch}/tables"
+    spark.createDataFrame(rows, S.TOPIC_RECORD).write.parquet(f"{folder}/order_records.parquet")
+    spark.createDataFrame([(good_key, stock, "stock-stream", 0, 0, datetime(2024, 1, 1), 0)], S.TOPIC_RECORD).write.parquet(
+        f"{folder}/stock_records.parquet"
+    )
+    assert [(r["offset"], r["quantity"]) for r in jobs.scan_orders(spark, folder).collect()] == [(0, 2.0)]
+    assert jobs.scan_stock(spark, folder).count() == 0
+    bad = {(r["topic"], r["offset"], r["reason"]) for r in jobs.quarantine_malformed(spark, folder).collect()}
+    assert bad == {("stock-stream", 0, "value"), ("order-stream", 9, "key"), *(("order-stream", i, "value") for i in range(1, 6))}
+
+
+def test_published_logs_decode_to_their_input(spark):
+    at = datetime(2024, 5, 6, 7, 8, 9, 123000)
+    stock = spark.createDataFrame([(1, "A", ("B", at, 2.5)), (2, None, ("C", at, -1.0)), (3, "D", None)], S.STOCK_LOG)
+    out = topics.encode_stock_log(stock).select("seq", decode_key(F.col("key")).alias("k"), decode_stock(F.col("value")).alias("v"))
+    rows = {r["seq"]: r for r in out.collect()}
+    assert (rows[1]["k"]["product"], rows[1]["v"]["product"], rows[1]["v"]["quantity"]) == ("A", "B", 2.5)
+    assert rows[1]["v"]["checkedAt"] == at and not rows[2]["k"]["ok"] and not rows[3]["v"]["ok"]
+    orders = spark.createDataFrame([(1, "A", ("B", 2.5)), (3, "D", None)], S.ORDER_LOG)
+    out = topics.encode_order_log(orders).select("seq", "value", decode_order(F.col("value")).alias("v")).orderBy("seq").collect()
+    assert (out[0]["v"]["product"], out[0]["v"]["quantity"], out[1]["value"]) == ("B", 2.5, None)
+
+
+def test_compacted_topics_read_back_as_records(spark, scratch):
+    def record(key, value, offset, second):
+        return (key, value, "order-stream", 0, offset, datetime(2024, 1, 1, 0, 0, second), 0)
+
+    a, spaced = b'{"product":"A"}', b'{ "product": "A" }'
+    rows = [record(a, b'{"product":"A","quantity":1}', 0, 1), record(spaced, b'{"product":"A","quantity":2}', 1, 2)]
+    rows += [record(b'{"product":"B"}', b'{"product":"B","quantity":1}', 2, 1), record(b'{"product":"B"}', None, 3, 2)]
+    orders = spark.createDataFrame(rows, S.TOPIC_RECORD)
+    write_records(topics.compact_topics(orders.limit(0), orders), f"{scratch}/compacted")
+    (kept,) = read_records(spark, f"{scratch}/compacted").collect()
+    assert tuple(map(lambda v: bytes(v) if isinstance(v, bytearray) else v, kept)) == rows[1]

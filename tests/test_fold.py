@@ -25,7 +25,7 @@ def count_merge(a, b):
 
 @pytest.mark.parametrize(
     "opts",
-    [{}, {"merge": count_merge}, {"merge": count_merge, "chunk_rows": 5, "max_split_keys": 20}],
+    [{}, {"merge": count_merge}, {"merge": count_merge, "chunk_rows": 5}],
     ids=["whole", "merge", "merge-split"],
 )
 def test_fold_counts_in_arrival_order(spark, opts):
@@ -46,6 +46,6 @@ def test_reduce_style_fold_without_zero(spark):
 
 def test_envelope_fold_split_equals_aggregate(spark):
     s, o = logs(spark)
-    a = sorted(map(tuple, folds.envelope_fold(s, o, chunk_rows=2, max_split_keys=100).collect()))
+    a = sorted(map(tuple, folds.envelope_fold(s, o, chunk_rows=2).collect()))
     b = sorted(map(tuple, tables.fold_envelopes(s, o).collect()))
     assert a == b

@@ -13,7 +13,7 @@ from tests.golden import (
 from tidemark.plans import atp, joins
 
 # Tiny ranges force every key to be cut, so the carried seeds are exercised too.
-SPLIT = {"chunk_rows": 2, "max_split_keys": 1000}
+SPLIT = {"chunk_rows": 2}
 
 
 @pytest.fixture(scope="module")

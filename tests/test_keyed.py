@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.keyed import MAX, SUM, Measure, running, summarize
+from tidemark.operators.keyed import MAX, SUM, Measure, assign_ranges, running, summarize
 
 
 def make_rows(n=400, seed=7):
@@ -41,7 +41,7 @@ def brute(rows, inclusive):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize("opts", [{}, {"chunk_rows": 10, "max_split_keys": 100}, {"chunk_rows": 1, "max_split_keys": 3}])
+@pytest.mark.parametrize("opts", [{}, {"chunk_rows": 10}, {"chunk_rows": 1}])
 def test_running_matches_replay(spark, inclusive, opts):
     rows = make_rows()
     df = spark.createDataFrame(rows, SCHEMA)
@@ -62,7 +62,7 @@ def test_summarize_equals_last_running_row(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     m = [Measure("total", SUM, F.col("v"))]
     snap = {r["key"]: r["total"] for r in summarize(df, "key", m).collect()}
-    run = running(df, "key", "seq", m, chunk_rows=5, max_split_keys=50)
+    run = running(df, "key", "seq", m, chunk_rows=5)
     last = {
         r["key"]: r["total"]
         for r in run.groupBy("key").agg(F.max_by("total", "seq").alias("total")).collect()
@@ -70,12 +70,19 @@ def test_summarize_equals_last_running_row(spark):
     assert snap == last
 
 
-def test_split_is_bounded_by_max_split_keys(spark):
-    from tidemark.operators.keyed import assign_ranges
+def test_ranges_hold_a_bounded_number_of_rows(spark):
+    """A burst of one key, as in a flash sale, spreads over ranges like any other records."""
+    burst = spark.range(100_000, 109_900).selectExpr("'hot' AS key", "id AS seq", "id * 1000 AS micros")
+    rest = spark.range(0, 100).selectExpr("CAST(NULL AS string) AS key", "id * 1000 AS seq", "id * 1000000000 AS micros")
+    df = burst.unionByName(rest)
+    by_number = assign_ranges(df, F.col("seq"), chunk_rows=1000).groupBy("__bucket").count()
+    assert by_number.agg(F.max("count")).first()[0] <= 1000
+    minutes = df.withColumn("micros", F.when(F.col("key").isNull(), F.col("micros")).otherwise(F.col("seq") * 600_000))
+    by_time = assign_ranges(minutes, F.col("micros"), chunk_rows=1000, times=True).groupBy("__bucket").count()
+    assert by_time.agg(F.max("count")).first()[0] <= 2000 and by_time.count() >= 5
 
-    rows = make_rows(300, seed=11)
-    df = spark.createDataFrame(rows, SCHEMA)
-    tagged = assign_ranges(df, ["key"], F.col("seq"), chunk_rows=1, max_split_keys=3)
-    cut_keys = {r["key"] for r in tagged.where("__cut").select("key").distinct().collect()}
-    assert cut_keys == {"hot"}
-    assert tagged.where("__cut").select("__bucket").distinct().count() > 10
+
+def test_null_keys_are_one_group_across_ranges(spark):
+    df = spark.range(50).selectExpr("CAST(NULL AS string) AS key", "id AS seq", "1.0D AS v")
+    got = running(df, "key", "seq", [Measure("total", SUM, F.col("v"))], chunk_rows=7)
+    assert [r["total"] for r in got.orderBy("seq").collect()] == [float(i + 1) for i in range(50)]

@@ -82,7 +82,7 @@ def rows_by(df, key):
 
 
 @pytest.mark.parametrize("seed", range(4))
-@pytest.mark.parametrize("opts", [{}, {"chunk_rows": 3, "max_split_keys": 50}], ids=["whole", "split"])
+@pytest.mark.parametrize("opts", [{}, {"chunk_rows": 3}], ids=["whole", "split"])
 def test_rules_match_model(spark, seed, opts):
     trace = random_trace(seed)
     s, o = frames(spark, trace)
@@ -97,7 +97,7 @@ def test_rules_match_model(spark, seed, opts):
     assert rows_by(atp.atp_symmetric(s, o), "key") == snap_sym
 
 
-@pytest.mark.parametrize("opts", [{}, {"chunk_rows": 3, "max_split_keys": 50}], ids=["whole", "split"])
+@pytest.mark.parametrize("opts", [{}, {"chunk_rows": 3}], ids=["whole", "split"])
 def test_distinct_changes_and_stockouts_match_model(spark, opts):
     from tidemark.plans import reports
 

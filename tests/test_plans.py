@@ -25,20 +25,13 @@ def test_snapshots_shuffle_once(logs, fn):
     assert not any(n in p for n in PYTHON_NODES)
 
 
-def test_small_changes_are_one_window(logs):
-    p = plan(joins.symmetric_join(*logs))
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
-    assert "BroadcastExchange" not in p and not any(n in p for n in PYTHON_NODES)
-
-
-def test_changes_shuffle_rows_once(logs):
-    p = plan(joins.symmetric_join(*logs, chunk_rows=50))
-    # On (key, arrival range): one exchange of the rows into the window, one of the
-    # map-side combined states of split keys; the statistics are per-key partials.
-    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, __bucket#\d+L", p)) == 2
-    assert "partial_max" in p
-    assert "BroadcastExchange" in p
-    assert not any(n in p for n in PYTHON_NODES)
+def test_changes_shuffle_rows_once_and_read_logs_twice(logs):
+    for options in ({}, {"chunk_rows": 50}):  # the same plan for every size
+        p = plan(joins.symmetric_join(*logs, **options))
+        # One exchange of the rows into the window, one of the map-side combined states of ranges.
+        assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, __bucket#\d+L", p)) == 2
+        assert "partial_max" in p
+        assert len(re.findall(r"FileScan parquet", p)) == 4
 
 
 def test_column_pruning_reaches_scan(logs):
@@ -60,24 +53,13 @@ def test_partition_sets_need_no_dedupe_shuffle(spark, sf_small):
     assert "offset" not in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p)[0]
 
 
-def test_topic_decode_shuffles_once_per_topic(spark, sf_small):
-    from tidemark.sources.topics import decode_topics
-
-    cores = spark.sparkContext.defaultParallelism
-    # Inputs with more splits than cores, as on a cluster: no spread, decoding stays map-side.
-    s = spark.read.parquet(f"{sf_small}/stock_records.parquet").repartition(cores * 2)
-    o = spark.read.parquet(f"{sf_small}/order_records.parquet").repartition(cores * 2)
-    p = plan(decode_topics(s, o))
-    coordinate_shuffles = re.findall(r"Exchange hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L", p)
-    assert len(coordinate_shuffles) == 2
-    assert not any(n in p for n in PYTHON_NODES)
-
-
-def test_small_topic_input_is_spread_by_coordinate(spark, sf_small):
-    from tidemark.sources.topics import decode_topics
+def test_topic_decode_shuffles_and_parses_once_per_topic(spark, sf_small):
+    from tidemark.sources.topics import decode_topics, scan
 
     s = spark.read.parquet(f"{sf_small}/stock_records.parquet")
     o = spark.read.parquet(f"{sf_small}/order_records.parquet")
     p = plan(decode_topics(s, o))
-    # The spread is the only exchange per topic; deduplication reuses it.
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L", p)) == 2
+    assert not any(n in p for n in PYTHON_NODES)
+    # Key and value each appear in one from_json, which no filter repeats.
+    assert len(re.findall(r"from_json", plan(scan(o, "order")))) == 2

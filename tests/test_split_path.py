@@ -5,7 +5,7 @@ import pytest
 from tests.helpers import duck, spark_rows, sql_rows
 from tidemark.plans import atp, joins, reports, tables, topics
 
-SPLIT = {"chunk_rows": 40, "max_split_keys": 2000}
+SPLIT = {"chunk_rows": 40}
 
 LOG_CHANGES = {
     "atp_cumulative_changes": (atp.atp_cumulative_changes, atp.ATP_CUMULATIVE_CHANGES_SQL),

@@ -176,7 +176,7 @@ def test_compact_topics_stream(spark, sf_small, scratch):
     )
     S = spark.read.parquet(f"{sf_small}/stock_records.parquet")
     O = spark.read.parquet(f"{sf_small}/order_records.parquet")
-    expected = topics.compact_topics(S, O)
+    expected = topics.by_product(topics.compact_topics(S, O))
     assert spark_rows(got, expected.columns) == spark_rows(expected)
 
 

@@ -9,8 +9,8 @@ product a JSON string (checked through a VARIANT, since Spark's string
 conversion would accept any token), ``checkedAt`` a JSON integer and
 ``quantity`` a JSON number (a number sent as a string is rejected, ``NaN``
 included). White space, field order and escapes do not matter. Broken JSON,
-empty bytes, the text ``null`` and trailing text after the object are
-malformed, which is kept apart from a tombstone by testing the raw bytes for
+single quotes, empty bytes, the text ``null``, anything after the object,
+bytes that are not UTF-8 and numbers out of range are malformed, which is kept apart from a tombstone by testing the raw bytes for
 null.
 """
 
@@ -21,16 +21,30 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas as S
 
-_STRICT = {"allowNonNumericNumbers": "false"}
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-# The four white-space characters JSON allows around a value.
-_JSON_SPACE = " \t\n\r"
+KEY_WIRE = "product: variant"
+STOCK_WIRE = "product: variant, checkedAt: bigint, quantity: double"
+ORDER_WIRE = "product: variant, quantity: double"
 
+# Epoch milliseconds of the years 1 to 9999, the range of a timestamp.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
-def _object_text(text: Column) -> Column:
-    """The text, trimmed of JSON white space, is framed as one object; Spark's reader ignores trailing text."""
-    t = F.btrim(text, F.lit(_JSON_SPACE))
-    return F.startswith(t, F.lit("{")) & F.endswith(t, F.lit("}"))
+
+def parse_json(raw: Column, fields: str) -> Column:
+    """The JSON values in ``raw`` as an array of structs; a record that is one object gives exactly one.
+
+    Reading the text as the inside of an array makes a second value, a stray
+    brace or other trailing text an error instead of something to skip. Parse
+    once and pass the result to a ``read_*`` function.
+    """
+    text = raw.cast("string")
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", _STRICT)
+
+
+def _single(parsed: Column, raw: Column) -> Column:
+    """The only value of a parsed record, null if there is none or more, or if the bytes are not UTF-8."""
+    return F.when((F.size(parsed) == 1) & F.is_valid_utf8(raw.cast("string")), F.get(parsed, F.lit(0)))
 
 
 def _json_string(v: Column) -> tuple[Column, Column]:
@@ -39,38 +53,59 @@ def _json_string(v: Column) -> tuple[Column, Column]:
     return ok, F.when(ok, F.variant_get(v, "$", "string"))
 
 
-def decode_key(raw: Column) -> Column:
-    """struct(ok, product) of a key record; ``ok`` is false for a malformed key."""
-    text = raw.cast("string")
-    j = F.from_json(text, "product variant", _STRICT)
-    ok, product = _json_string(j["product"])
-    ok = F.coalesce(ok & _object_text(text), F.lit(False))
-    return F.struct(ok.alias("ok"), F.when(ok, product).alias("product"))
+def _finite(quantity: Column) -> Column:
+    """A number too large for a double arrives as infinity and would spoil every sum."""
+    return quantity.isNotNull() & (F.abs(quantity) < F.lit(float("inf")))
 
 
-def decode_stock(raw: Column) -> Column:
-    """struct(ok, product, checkedAt, quantity) of a stock value; null bytes give ok = false."""
-    text = raw.cast("string")
-    j = F.from_json(text, "product variant, checkedAt bigint, quantity double", _STRICT)
+def _checked_at(ms: Column) -> Column:
+    """The timestamp of epoch milliseconds, null outside the range of timestamps."""
+    return F.timestamp_millis(F.when(ms.between(_FIRST_MS, _LAST_MS), ms))
+
+
+def read_key(parsed: Column, raw: Column) -> Column:
+    """struct(ok, product) of a parsed key record; ``ok`` is false for a malformed key."""
+    ok, product = _json_string(_single(parsed, raw)["product"])
+    return F.struct(ok.alias("ok"), product.alias("product"))
+
+
+def read_stock(parsed: Column, raw: Column) -> Column:
+    """struct(ok, product, checkedAt, quantity) of a parsed stock value; null bytes give ok = false."""
+    j = _single(parsed, raw)
     pok, product = _json_string(j["product"])
-    ok = pok & j["checkedAt"].isNotNull() & j["quantity"].isNotNull() & _object_text(text)
+    checked_at = _checked_at(j["checkedAt"])
+    ok = pok & checked_at.isNotNull() & _finite(j["quantity"])
     return F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"),
         product.alias("product"),
-        F.timestamp_millis(j["checkedAt"]).alias("checkedAt"),
+        checked_at.alias("checkedAt"),
         j["quantity"].alias("quantity"),
     )
 
 
-def decode_order(raw: Column) -> Column:
-    """struct(ok, product, quantity) of an order or projection value."""
-    text = raw.cast("string")
-    j = F.from_json(text, "product variant, quantity double", _STRICT)
+def read_order(parsed: Column, raw: Column) -> Column:
+    """struct(ok, product, quantity) of a parsed order or projection value."""
+    j = _single(parsed, raw)
     pok, product = _json_string(j["product"])
-    ok = pok & j["quantity"].isNotNull() & _object_text(text)
+    ok = pok & _finite(j["quantity"])
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), product.alias("product"), j["quantity"].alias("quantity"))
 
 
+def decode_key(raw: Column) -> Column:
+    """struct(ok, product) of a key record."""
+    return read_key(parse_json(raw, KEY_WIRE), raw)
+
+
+def decode_stock(raw: Column) -> Column:
+    """struct(ok, product, checkedAt, quantity) of a stock value."""
+    return read_stock(parse_json(raw, STOCK_WIRE), raw)
+
+
+def decode_order(raw: Column) -> Column:
+    """struct(ok, product, quantity) of an order or projection value."""
+    return read_order(parse_json(raw, ORDER_WIRE), raw)
+
+
 def encode_key(product: Column) -> Column:
     """UTF-8 JSON bytes of the key record; null stays null."""
     return F.when(product.isNotNull(), F.to_json(F.struct(product.alias("product"))).cast("binary"))
@@ -104,24 +139,21 @@ def encode_envelope(stock: Column, order: Column) -> Column:
     return F.to_json(F.struct(s.alias("stock"), o.alias("order")), {"ignoreNullFields": "false"})
 
 
-ENVELOPE_WIRE = (
-    "stock struct<product: variant, checkedAt: bigint, quantity: double>, "
-    "order struct<product: variant, quantity: double>"
-)
+ENVELOPE_WIRE = f"stock: struct<{STOCK_WIRE}>, order: struct<{ORDER_WIRE}>"
 
 
 def decode_envelope(text: Column) -> Column:
     """struct(ok, stock, order) of an envelope; a present half must have all its fields."""
-    j = F.from_json(text, ENVELOPE_WIRE, _STRICT)
+    j = _single(parse_json(text, ENVELOPE_WIRE), text)
     s, o = j["stock"], j["order"]
     sok, sp = _json_string(s["product"])
     ook, op = _json_string(o["product"])
-    stock_ok = s.isNull() | (sok & s["checkedAt"].isNotNull() & s["quantity"].isNotNull())
-    order_ok = o.isNull() | (ook & o["quantity"].isNotNull())
+    stock_ok = s.isNull() | (sok & _checked_at(s["checkedAt"]).isNotNull() & _finite(s["quantity"]))
+    order_ok = o.isNull() | (ook & _finite(o["quantity"]))
     stock = F.when(
         s.isNotNull(),
-        F.struct(sp.alias("product"), F.timestamp_millis(s["checkedAt"]).alias("checkedAt"), s["quantity"].alias("quantity")),
+        F.struct(sp.alias("product"), _checked_at(s["checkedAt"]).alias("checkedAt"), s["quantity"].alias("quantity")),
     ).cast(S.STOCK)
     order = F.when(o.isNotNull(), F.struct(op.alias("product"), o["quantity"].alias("quantity"))).cast(S.ORDER)
-    ok = j.isNotNull() & stock_ok & order_ok & _object_text(text)
+    ok = j.isNotNull() & stock_ok & order_ok
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), stock.alias("stock"), order.alias("order"))

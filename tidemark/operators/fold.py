@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_SPLIT_KEYS, assign_ranges
+from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, assign_ranges
 from tidemark.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -82,45 +82,36 @@ def keyed_fold(
     merge: Merge | None = None,
     position: Column | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """One row per key: the key columns plus the fields of the final state.
 
-    With ``merge``, one count of the input runs first; an input smaller than
-    ``chunk_rows`` has no key to cut and skips the range machinery.
+    With ``merge``, records are folded per key and arrival range (about
+    ``chunk_rows`` records at most, see ``assign_ranges``) and the states of a
+    key's ranges are merged in arrival order. Without it each key is folded by
+    one task, which streams through its records. ``position`` is a unique
+    number along the arrival order, by default the first order column.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
     fields = [f.name for f in state_schema.fields]
     key_fields = [df.schema[k] for k in keys]
 
-    if merge is None or df.count() < chunk_rows:
-        # Without a merge, or when no key can reach chunk_rows rows, each key is folded whole.
+    if merge is None:
         out_schema = T.StructType(key_fields + list(state_schema.fields))
         src = df.repartition(*keys).sortWithinPartitions(*keys, *order)
         return src.mapInPandas(_fold_partitions(keys, step, zero, fields), out_schema)
 
     pos = F.col(order[0]) if position is None else position
-    ranged = assign_ranges(df, keys, pos, chunk_rows=chunk_rows, max_split_keys=max_split_keys)
-    group_cols = keys + ["__bucket", "__cut"]
-    part_schema = T.StructType(
-        key_fields
-        + [T.StructField("__bucket", T.LongType()), T.StructField("__cut", T.BooleanType())]
-        + list(state_schema.fields)
-    )
-    src = ranged.repartition(*keys, "__bucket").sortWithinPartitions(*keys, "__bucket", *order)
+    ranged = assign_ranges(df, pos, chunk_rows=chunk_rows)
+    group_cols = keys + ["__bucket"]
+    part_schema = T.StructType(key_fields + [T.StructField("__bucket", T.LongType())] + list(state_schema.fields))
+    src = ranged.repartition(*group_cols).sortWithinPartitions(*group_cols, *order)
     partial = src.mapInPandas(_fold_partitions(group_cols, step, zero, fields), part_schema)
-
-    # A key that was not cut has one range, whose state is final; the few cut
-    # keys merge their range states in arrival order.
-    whole = partial.where(~F.col("__cut")).select(*keys, *fields)
-    cut = (
-        partial.where(F.col("__cut"))
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "__bucket")
+    return (
+        partial.repartition(*keys)
+        .sortWithinPartitions(*group_cols)
         .mapInPandas(_merge_partitions(keys, merge, fields), T.StructType(key_fields + list(state_schema.fields)))
     )
-    return whole.unionByName(cut)
 
 
 def _merge_partitions(keys: list[str], merge: Merge, fields: list[str]):

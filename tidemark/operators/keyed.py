@@ -10,15 +10,13 @@ rule for free:
   ``groupBy().agg()``, so Spark combines partial states on the map side and a
   hot key costs no more than any other.
 * ``running``: the state after each input record, one row per record, the
-  changelog a stream of the table would emit. It is a running window per key
-  in arrival order. A key holding a large share of all records would sort in
-  one task, so keys above a size threshold are cut into arrival ranges. Each
-  range gets a seed row that carries the combined state of all earlier
-  ranges, and the window then runs per (key, range) in parallel.
-
-The size threshold is relative to the input, so the list of split keys has a
-proven bound (``max_split_keys``) and is broadcast; everything else is a
-hash shuffle on the key.
+  changelog a stream of the table would emit. It is a running window in
+  arrival order, per key and arrival range, so that a key holding a large
+  share of all records is never sorted in one task. The first row of a range
+  is a seed that carries the combined state of the key's earlier ranges.
+
+The plan is the same for every input size: one pass combines the states per
+key and range, a second one runs the windows.
 """
 
 from __future__ import annotations
@@ -33,7 +31,9 @@ SUM = "sum"
 MAX = "max"
 
 DEFAULT_CHUNK_ROWS = 1_000_000
-DEFAULT_MAX_SPLIT_KEYS = 20_000
+
+# Records are counted per minute where arrival is a time in microseconds.
+SLOT = 60_000_000
 
 
 @dataclass(frozen=True)
@@ -68,43 +68,25 @@ def summarize(df: DataFrame, keys: str | Sequence[str], measures: Sequence[Measu
     return df.groupBy(*keys).agg(*[_agg(m.kind, m.expr).alias(m.name) for m in measures])
 
 
-def assign_ranges(
-    df: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    *,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
-) -> DataFrame:
-    """Add ``__bucket`` (arrival range within the key) and ``__cut`` (the key was split).
+def assign_ranges(df: DataFrame, position: Column, *, chunk_rows: int = DEFAULT_CHUNK_ROWS, times: bool = False) -> DataFrame:
+    """Add ``__bucket``, the arrival range of each row, which holds about ``chunk_rows`` rows at most.
 
-    A key is split only if it has at least ``chunk_rows`` rows and at least
-    1/``max_split_keys`` of all rows, hence at most ``max_split_keys`` keys
-    are split and their statistics can be broadcast. A split key gets about
-    one range per ``chunk_rows`` rows, cut at equal widths of ``position``;
-    every other key keeps the single range 0.
+    ``position`` never decreases along the arrival order. If it is a number
+    that no two rows share, a fixed width bounds a range's rows, and nothing
+    is counted. With ``times`` it is a time in microseconds, which many rows
+    may share: rows are counted per minute, and a range ends with the minute
+    that fills it.
     """
-    if chunk_rows < 1 or max_split_keys < 1:
-        raise ValueError("chunk_rows and max_split_keys must be positive")
-    cols = list(df.columns)
-    base = df.withColumn("__pos", position.cast("double"))
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__lo"), F.max("__pos").alias("__hi")
-    )
-    total = stats.agg(F.sum("__n")).scalar()
-    threshold = F.greatest(F.lit(float(chunk_rows)), total / F.lit(float(max_split_keys)))
-    nb = F.ceil(F.col("__n") / F.lit(chunk_rows))
-    split = stats.where(F.col("__n") >= threshold).select(
-        *keys, F.col("__lo"), nb.alias("__nb"), ((F.col("__hi") - F.col("__lo") + F.lit(1.0)) / nb).alias("__w")
-    )
-    return base.join(F.broadcast(split), on=list(keys), how="left").select(
-        *[F.col(c) for c in cols],
-        F.coalesce(
-            F.least(F.col("__nb") - 1, F.floor((F.col("__pos") - F.col("__lo")) / F.col("__w"))).cast("long"),
-            F.lit(0).cast("long"),
-        ).alias("__bucket"),
-        F.col("__nb").isNotNull().alias("__cut"),
-    )
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be positive")
+    if not times:
+        return df.withColumn("__bucket", F.floor(position / F.lit(chunk_rows)).cast("long"))
+    slotted = df.withColumn("__slot", F.floor(position / F.lit(SLOT)).cast("long"))
+    # One row per minute with records, whatever their number.
+    slots = slotted.groupBy("__slot").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__slot")) - F.col("__n")
+    ranges = slots.select("__slot", F.floor(before / F.lit(chunk_rows)).cast("long").alias("__bucket"))
+    return slotted.join(ranges, "__slot").drop("__slot")
 
 
 def running(
@@ -116,61 +98,36 @@ def running(
     inclusive: bool = True,
     bucket_by: Column | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
-    check_size: bool = True,
 ) -> DataFrame:
     """State per key after (or, with ``inclusive=False``, just before) each row.
 
     Returns every column of ``df`` plus one column per measure. ``order`` is
-    the arrival order within a key and must be unique per key. ``bucket_by``
-    is a numeric column that never decreases along ``order`` (default: the
-    first order column) and is used to cut large keys into arrival ranges of
-    about ``chunk_rows`` rows. A key is cut only if it has at least
-    ``chunk_rows`` rows and at least 1/``max_split_keys`` of all rows, so at
-    most ``max_split_keys`` keys are ever cut and their list is broadcast.
-
-    With ``check_size`` (the default) one count of the input runs first: an
-    input smaller than ``chunk_rows`` cannot have a key to cut, and then the
-    plan is a single window per key without the statistics and seed passes.
+    the arrival order within a key and must be unique per key. Rows are cut
+    into arrival ranges of about ``chunk_rows`` rows: by the first order
+    column, a number unique to its row, or by ``bucket_by``, a time in
+    microseconds that never decreases along ``order`` (see ``assign_ranges``).
     """
     keys = _as_list(keys)
     order = _as_list(order)
-    if chunk_rows < 1 or max_split_keys < 1:
-        raise ValueError("chunk_rows and max_split_keys must be positive")
     cols = list(df.columns)
     mcols = [f"__m{i}" for i in range(len(measures))]
     pos = F.col(order[0]) if bucket_by is None else bucket_by
     frame_end = Window.currentRow if inclusive else -1
 
-    if check_size and df.count() < chunk_rows:
-        # No key can reach chunk_rows rows, so none is cut: one window per key.
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order]).rowsBetween(
-            Window.unboundedPreceding, frame_end
-        )
-        return df.select(*[F.col(c) for c in cols], *[_agg(m.kind, m.expr).over(w).alias(m.name) for m in measures])
+    base = df.select(*[F.col(c) for c in cols], *[m.expr.alias(mc) for m, mc in zip(measures, mcols)])
+    tagged = assign_ranges(base, pos, chunk_rows=chunk_rows, times=bucket_by is not None)
 
-    base = df.select(
-        *[F.col(c) for c in cols],
-        *[m.expr.alias(mc) for m, mc in zip(measures, mcols)],
-    )
-    tagged = assign_ranges(base, keys, pos, chunk_rows=chunk_rows, max_split_keys=max_split_keys)
-    cols_m = cols + mcols
-
-    # Combined state of each arrival range of a cut key, then of all earlier ranges.
-    partial = (
-        tagged.where(F.col("__cut"))
-        .groupBy(*keys, "__bucket")
-        .agg(*[_agg(m.kind, F.col(mc)).alias(mc) for m, mc in zip(measures, mcols)])
-    )
+    # Combined state of each key's ranges, then of all earlier ranges.
+    partial = tagged.groupBy(*keys, "__bucket").agg(*[_agg(m.kind, F.col(mc)).alias(mc) for m, mc in zip(measures, mcols)])
     earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     seeds = partial.select(
         *keys,
         "__bucket",
         *[_agg(m.kind, F.col(mc)).over(earlier).alias(mc) for m, mc in zip(measures, mcols)],
-        F.lit(True).alias("__seed"),
-    ).where(F.col("__bucket") > 0)
+        (F.count(F.lit(1)).over(earlier) > 0).alias("__seed"),
+    ).where("__seed")
 
-    rows = tagged.select(*[F.col(c) for c in cols_m], "__bucket", F.lit(False).alias("__seed"))
+    rows = tagged.select(*[F.col(c) for c in cols + mcols], "__bucket", F.lit(False).alias("__seed"))
     both = rows.unionByName(seeds, allowMissingColumns=True)
     w = (
         Window.partitionBy(*keys, "__bucket")

@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from tidemark.plans import atp, folds, joins, reports, tables, topics
 from tidemark.session import new_run_dir
 from tidemark.sources.catalog import ORDER_LOG, ORDER_RECORDS, STOCK_LOG, STOCK_RECORDS, read_table
-from tidemark.sources.topics import decode_topics, write_records
+from tidemark.sources.topics import (
+    ORDER,
+    STOCK,
+    decode_topic,
+    decode_topics,
+    quarantine_decoded,
+    read_records,
+    scan_decoded,
+    write_records,
+)
 
 
 def _logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -233,11 +242,22 @@ def sink_projections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return topics.scan_stock(read_table(spark, folder, STOCK_RECORDS))
+    """Typed stock records; malformed ones are written to the run's ``quarantine``."""
+    return _scanned(spark, read_table(spark, folder, STOCK_RECORDS), STOCK, "scan_stock")
 
 
 def scan_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return topics.scan_orders(read_table(spark, folder, ORDER_RECORDS))
+    """Typed order records; malformed ones are written to the run's ``quarantine``."""
+    return _scanned(spark, read_table(spark, folder, ORDER_RECORDS), ORDER, "scan_orders").drop("checked_at")
+
+
+def _scanned(spark: SparkSession, records: DataFrame, kind: str, name: str) -> DataFrame:
+    """One decode of a topic, written once; the typed rows and the quarantine both come from it."""
+    run = new_run_dir(spark, name)
+    decode_topic(records, kind).write.parquet(f"{run}/decoded")
+    decoded = spark.read.parquet(f"{run}/decoded")
+    write_records(quarantine_decoded(decoded), f"{run}/quarantine")
+    return scan_decoded(decoded)
 
 
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,10 +275,10 @@ def dedupe_landed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the compacted records (Kafka's columns) and return them."""
+    """Write the compacted records with Kafka's columns, read them back as a topic and return them by product."""
     out = f"{new_run_dir(spark, 'compact')}/records"
     write_records(topics.compact_topics(*_records(spark, folder)), out, mode="errorifexists")
-    return spark.read.parquet(out).select("topic", "key", "partition", "offset", "value")
+    return topics.by_product(read_records(spark, out))
 
 
 def copartition_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,11 +151,12 @@ def producer_retries(
 
 
 def compact_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    """topic, key, partition, offset, value: the last valid record per topic and key, unless a tombstone."""
+    """The last valid record per topic and product with Kafka's columns, unless it is a tombstone."""
 
     def one(records: DataFrame, kind: str) -> DataFrame:
         valid = T.decode(records, kind).where(F.col("valid")).select(
-            "topic", F.col("k.product").alias("key"), "timestamp", "partition", "offset", "tombstone", "raw_value"
+            "topic", F.col("k.product").alias("key"), "timestamp", "partition", "offset",
+            "tombstone", "raw_key", "raw_value", "timestampType",
         )
         return T.dedupe_landed(valid)
 
@@ -163,14 +164,26 @@ def compact_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFr
     last = summarize(
         both,
         ["topic", "key"],
-        [latest("last", F.struct("tombstone", "raw_value"), [F.col("timestamp"), F.col("partition"), F.col("offset")])],
+        [
+            latest(
+                "last",
+                F.struct("tombstone", "raw_key", "raw_value", "timestampType"),
+                [F.col("timestamp"), F.col("partition"), F.col("offset")],
+            )
+        ],
     )
     return last.where(~F.col("last.v.tombstone")).select(
-        "topic", "key", F.col("last.o1").alias("partition"), F.col("last.o2").alias("offset"),
-        F.col("last.v.raw_value").alias("value"),
+        F.col("last.v.raw_key").alias("key"), F.col("last.v.raw_value").alias("value"), "topic",
+        F.col("last.o1").alias("partition"), F.col("last.o2").alias("offset"), F.col("last.o0").alias("timestamp"),
+        F.col("last.v.timestampType").alias("timestampType"),
     )
 
 
+def by_product(records: DataFrame) -> DataFrame:
+    """topic, key, partition, offset, value of records, with the key's product as ``key``."""
+    return records.select("topic", decode_key(F.col("key"))["product"].alias("key"), "partition", "offset", "value")
+
+
 def copartition_violations(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
     """key, stock_partitions, order_partitions for keys spread over several partition numbers.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
-from tidemark.functions.codec import decode_key, decode_order, decode_stock
+from tidemark.functions.codec import KEY_WIRE, ORDER_WIRE, STOCK_WIRE, decode_key, parse_json, read_key, read_order, read_stock
 
 STOCK = "stock"
 ORDER = "order"
@@ -51,40 +51,32 @@ def dedupe_landed(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(S.COORDINATES)
 
 
-def _decoder(kind: str):
+def _codec(kind: str):
     if kind == STOCK:
-        return decode_stock
+        return STOCK_WIRE, read_stock
     if kind == ORDER:
-        return decode_order
+        return ORDER_WIRE, read_order
     raise ValueError(f"kind must be {STOCK!r} or {ORDER!r}")
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer partitions than the session's cores over all of them.
-
-    JSON decoding is CPU-bound. A large input already arrives in many splits
-    and is left alone; a small one stored as a single file would otherwise
-    be decoded by one task. The spread hashes the coordinate, so a later
-    deduplication by coordinate reuses it instead of shuffling again.
-    Streams are left alone.
-    """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, *S.COORDINATES)
-
-
 def decode(records: DataFrame, kind: str) -> DataFrame:
     """Records with a non-null key, decoded: coordinates, timestamp, raw bytes and
     ``k`` (key struct), ``v`` (value struct), ``tombstone``, ``valid``.
+
+    The parsed JSON passes through ``explode``, which filters on it do not
+    cross, so each value is parsed once however the result is filtered.
     """
-    k = decode_key(F.col("key"))
-    v = _decoder(kind)(F.col("value"))
-    out = spread(records.where(F.col("key").isNotNull())).select(
-        "topic", "partition", "offset", "timestamp", F.col("key").alias("raw_key"),
-        F.col("value").alias("raw_value"), k.alias("k"), v.alias("v"),
+    wire, read_value = _codec(kind)
+    parsed = F.struct(parse_json(F.col("key"), KEY_WIRE).alias("k"), parse_json(F.col("value"), wire).alias("v"))
+    out = (
+        records.where(F.col("key").isNotNull())
+        .withColumn("parsed", parsed)
+        .select("*", F.explode(F.array("parsed")).alias("json"))
+        .select(
+            "topic", "partition", "offset", "timestamp", "timestampType",
+            F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
+            read_key(F.col("json.k"), F.col("key")).alias("k"), read_value(F.col("json.v"), F.col("value")).alias("v"),
+        )
     )
     tomb = F.col("raw_value").isNull()
     return out.select(
@@ -130,8 +122,8 @@ def quarantine(records: DataFrame, kind: str, *, deduplicate: bool = True) -> Da
     return dedupe_landed(out) if deduplicate else out
 
 
-def decode_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    """Both topics decoded in one pass and deduplicated by coordinate.
+def decode_topic(records: DataFrame, kind: str) -> DataFrame:
+    """One topic decoded in one pass and deduplicated by coordinate.
 
     One row per distinct coordinate with a non-null key: coordinates,
     timestamp, ``side``, ``key`` (null if malformed), ``valid``,
@@ -139,11 +131,10 @@ def decode_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFra
     records only. Writing this once lets the quarantine and every rule read
     typed columns instead of parsing JSON again.
     """
-
-    def one(records: DataFrame, kind: str) -> DataFrame:
-        d = decode(records, kind)
-        bad = ~F.col("valid")
-        return d.select(
+    d = decode(records, kind)
+    bad = ~F.col("valid")
+    return dedupe_landed(
+        d.select(
             "topic", "partition", "offset", "timestamp",
             F.lit(kind).alias("side"),
             F.col("k.product").alias("key"),
@@ -156,9 +147,20 @@ def decode_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFra
             F.when(bad, F.col("raw_key")).alias("raw_key"),
             F.when(bad, F.col("raw_value")).alias("raw_value"),
         )
+    )
 
-    # A coordinate includes its topic, so each topic is deduplicated on its own.
-    return dedupe_landed(one(stock_records, STOCK)).unionByName(dedupe_landed(one(order_records, ORDER)))
+
+def decode_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Both topics by :func:`decode_topic`; a coordinate includes its topic, so each is deduplicated on its own."""
+    return decode_topic(stock_records, STOCK).unionByName(decode_topic(order_records, ORDER))
+
+
+def scan_decoded(decoded: DataFrame) -> DataFrame:
+    """The valid rows of a ``decode_topic`` table as :func:`scan` returns them."""
+    return decoded.where("valid").select(
+        "topic", "partition", "offset", "timestamp", "key", "tombstone",
+        *[F.when(~F.col("tombstone"), F.col(c)).alias(c) for c in ("product", "checked_at", "quantity")],
+    )
 
 
 def quarantine_decoded(decoded: DataFrame) -> DataFrame:
