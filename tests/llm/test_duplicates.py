@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.helpers import ODD_TEXTS, docs, words, work
 from tidemark.llm.exact_dedup import mark_duplicates, split_directory
-from tidemark.llm.near_dedup import near_duplicates
+from tidemark.llm.near_dedup import LEAST, LeastShingles, near_duplicates
 
 
 def test_directory_splits_only_overfull_buckets():
@@ -71,6 +72,17 @@ def test_near_duplicates(spark, scratch):
     assert {r["id"]: (r["words"], r["component"]) for r in found} == brute_force(texts, 85)
 
 
+@pytest.mark.parametrize("size", [100, 20 * LEAST])
+def test_least_shingles_keep_linked_pairs_only(size):
+    shingles = np.random.default_rng(5).integers(0, 2**64, 2 * size, np.uint64)
+    # Similarity with the first set: 1, 0.9, 0.85, 0.6 and 0.
+    shifts = [0, size // 19, size * 3 // 37, size // 4, size]
+    sets = [np.unique(shingles[a : a + size]) for a in shifts]
+    least = LeastShingles([s[:LEAST].tobytes() for s in sets], np.array(list(map(len, sets))))
+    assert least.alike(0, np.arange(1, 5), 0.85).tolist() == [True, True, False, False]
+    assert least.alike(0, np.arange(0), 0.85).tolist() == []
+
+
 def test_near_duplicates_of_odd_rows(spark, scratch):
     found = near_duplicates(docs(spark, [(None, "a b"), (3, "a b"), (3, "a b"), (4, None)]), work(scratch)).collect()
     assert sorted((r["id"], r["words"], r["component"]) for r in found) == [(3, 1, 3), (4, 0, 4)]

@@ -30,8 +30,11 @@ BANDS = 42
 UNIVERSE = 1 << 20
 LIKELIEST = 2
 TILE = 2000
+LEAST = 512
+TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 SIGNED = "id long, words long, digest binary, bands array<long>, sketch binary"
+SETS = "id long, shingles binary, least binary"
 
 
 def _mixed(h: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -105,7 +108,7 @@ def _sign(batches):
             [
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                pa.array(list(map(_digest, sets)), pa.binary()),
                 pa.array([make.bands(x) if len(s) else [] for s, x in zip(sets, signs)], pa.list_(pa.int64())),
                 pa.array([x.astype(np.uint8).tobytes() for x in signs], pa.binary()),
             ],
@@ -113,10 +116,21 @@ def _sign(batches):
         )
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _sets(batches):
+    """Each text's shingles and the ``LEAST`` smallest of them, for rows whose set has the wanted digest."""
     for batch in slices(batches):
+        rows = [(i, s) for i, d, s in zip(*map(pa.Array.to_pylist, batch.columns[::2]), shingle_sets(batch.column(1))) if _digest(s) == d]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())], ["id", "shingles"]
+            [
+                pa.array([i for i, _ in rows], pa.int64()),
+                pa.array([s.tobytes() for _, s in rows], pa.binary()),
+                pa.array([s[:LEAST].tobytes() for _, s in rows], pa.binary()),
+            ],
+            ["id", "shingles", "least"],
         )
 
 
@@ -126,6 +140,36 @@ def least_equal(threshold: float) -> float:
     return size * (threshold - 5 * (threshold * (1 - threshold) / size) ** 0.5)
 
 
+class LeastShingles:
+    """The smallest shingles of several sets, which tell the similarity of two of them.
+
+    It is exact for sets of up to ``LEAST`` shingles. Of larger ones, the part
+    of the union below the point to which both are known is a random sample.
+    """
+
+    def __init__(self, least: list[bytes], words: np.ndarray):
+        self.values = np.frombuffer(b"".join(least), np.uint64)
+        self.count = np.fromiter(map(len, least), np.int64, len(least)) // 8
+        self.end = np.cumsum(self.count)
+        self.top = np.where(words > LEAST, self.values[self.end - 1], TOP)
+
+    def alike(self, i: int, others: np.ndarray, threshold: float) -> np.ndarray:
+        """Which of ``others`` may reach the similarity with set ``i``, five standard errors allowed."""
+        if not len(others):
+            return np.zeros(0, bool)
+        n = self.count[others]
+        starts = np.cumsum(n) - n
+        theirs = self.values[np.repeat(self.end[others] - n - starts, n) + np.arange(n.sum())]
+        own = self.values[self.end[i] - self.count[i] : self.end[i]]
+        top = np.minimum(self.top[others], self.top[i])
+        known = theirs <= np.repeat(top, n)
+        common = known & (own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs)
+        both = np.add.reduceat(common, starts, dtype=np.int64)
+        union = np.add.reduceat(known, starts, dtype=np.int64) + np.searchsorted(own, top, side="right") - both
+        allowed = np.where(top == TOP, 1e-9, 5 * np.sqrt(threshold * (1 - threshold) / union))
+        return both >= (threshold - allowed) * union
+
+
 def _compare(threshold: float, best: int | None):
     """Pairs of a square's asking and other members, of different components, that may be linked; only each one's ``best``, if given."""
 
@@ -133,6 +177,7 @@ def _compare(threshold: float, best: int | None):
         asks = table.column("asks").to_numpy()
         ids, component, main, words = (table.column(c).to_numpy() for c in ("id", "component", "main", "words"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        least = LeastShingles(table.column("least").to_pylist(), words)
         other = np.flatnonzero(~asks)
         a, b = [], []
         for i in np.flatnonzero(asks) if len(other) else ():
@@ -142,6 +187,7 @@ def _compare(threshold: float, best: int | None):
             some = other[fits]
             equal = (sketch[some] == sketch[i]).sum(1)
             likely = np.flatnonzero(equal >= least_equal(threshold))
+            likely = likely[least.alike(i, some[likely], threshold)]
             some = some[likely if best is None else likely[np.argsort(-equal[likely], kind="stable")[:best]]]
             a.append(np.maximum(ids[some], ids[i]))
             b.append(np.minimum(ids[some], ids[i]))
@@ -222,7 +268,7 @@ def near_duplicates(
     # Equal sets act as one document, named by its smallest id.
     same = signed.where("words > 0").groupBy("digest").agg(F.min("id").alias("first"))
     signed.where("words > 0").join(same, "digest").where("id = first").dropDuplicates(["id"]).select(
-        "id", "words", "bands", "sketch"
+        "id", "words", "digest", "bands", "sketch"
     ).write.parquet(f"{work_dir}/distinct")
     distinct = spark.read.parquet(f"{work_dir}/distinct")
 
@@ -233,20 +279,22 @@ def near_duplicates(
 
     # A linked document meets its partner in several bands; one met in a single band has none.
     often = members.groupBy("id").count().where("count > 1").select("id")
-    rows.join(often, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]).write.parquet(f"{work_dir}/sets")
-    sets = spark.read.schema("id long, shingles binary").parquet(f"{work_dir}/sets")
-    sketches = distinct.join(often, "id", "left_semi").select("id", "words", "sketch")
+    wanted = distinct.join(often, "id", "left_semi")
+    texts = rows.join(wanted.select("id", "digest"), "id").select("id", "text", "digest")
+    texts.mapInArrow(_sets, SETS).dropDuplicates(["id"]).write.parquet(f"{work_dir}/sets")
+    sets = spark.read.schema(SETS).parquet(f"{work_dir}/sets")
+    sketches = wanted.select("id", "words", "sketch")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        near = pairs.join(sketches.selectExpr("id AS a", "words AS na", "sketch AS sa"), "a").join(
-            sketches.selectExpr("id AS b", "words AS nb", "sketch AS sb"), "b"
-        )
-        near = near.select("a", "b", "na", "nb", "sa", "sb").mapInArrow(_likely(threshold), "a long, b long")
-        full = near.join(sets.selectExpr("id AS a", "shingles AS sa"), "a").join(sets.selectExpr("id AS b", "shingles AS sb"), "b")
+        full = pairs.join(sets.selectExpr("id AS a", "shingles AS sa"), "a").join(sets.selectExpr("id AS b", "shingles AS sb"), "b")
         full.select("a", "b", "sa", "sb").mapInArrow(_confirm(percent), "a long, b long").write.parquet(f"{work_dir}/{name}")
         return spark.read.schema("a long, b long").parquet(f"{work_dir}/{name}")
 
     star = members.where("id != hub").selectExpr("id AS a", "hub AS b").distinct()
+    star = star.join(sketches.selectExpr("id AS a", "words AS na", "sketch AS sa"), "a").join(
+        sketches.selectExpr("id AS b", "words AS nb", "sketch AS sb"), "b"
+    )
+    star = star.select("a", "b", "na", "nb", "sa", "sb").mapInArrow(_likely(threshold), "a long, b long")
     links = linked(star, "star_links")
     merged = components(links, f"{work_dir}/star_components")
 
@@ -263,10 +311,10 @@ def near_duplicates(
         """Pairs that may be linked across components, found in squares of bounded size."""
         tiles = F.expr(f"sequence(0L, size DIV {TILE})")
         own = F.expr(f"pmod(xxhash64(id), size DIV {TILE} + 1)")
-        rows_apart = apart(merged).join(sketches, "id")
+        rows_apart = apart(merged).join(sketches, "id").join(sets.select("id", "least"), "id")
         right = rows_apart.withColumns({"across": own, "down": F.explode(tiles), "asks": F.lit(False)})
         left = rows_apart.where("component != main").withColumns({"down": own, "across": F.explode(tiles), "asks": F.lit(True)})
-        columns = ["bucket", "across", "down", "asks", "id", "component", "main", "words", "sketch"]
+        columns = ["bucket", "across", "down", "asks", "id", "component", "main", "words", "sketch", "least"]
         squares = left.select(columns).unionByName(right.select(columns)).groupBy("bucket", "across", "down")
         return squares.applyInArrow(_compare(threshold, best), "a long, b long").distinct()
 
