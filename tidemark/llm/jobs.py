@@ -37,10 +37,11 @@ def huffman_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 1024-token context."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    # Sizes are taken first, so that no text has to move to its count.
+    docs = _table(spark, folder, "documents").select("doc_id", "text", size.alias("n_bytes"))
     counted = count_tokens(docs, _tokenizer("byte_bpe_50k.json"), new_run_dir(spark, "token_counts"))
-    size = F.octet_length(F.coalesce("text", F.lit("")))
-    return counted.select("doc_id", size.cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
