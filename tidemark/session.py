@@ -8,7 +8,6 @@ set that option themselves.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,20 +37,11 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    A local-mode session without one (a laptop, a test) gets a fresh
-    temporary folder; any other session must name one, since a folder on the
-    driver's disk is not visible to executors.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor can reach."""
     path = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
     if not path:
-        opt = sc._jsc.sc().getCheckpointDir()
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = opt.get() if opt.isDefined() else None
-    if not path and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-        path = sc._jsc.sc().getCheckpointDir().get()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
