@@ -91,6 +91,31 @@ def read_order(parsed: Column, raw: Column) -> Column:
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), product.alias("product"), j["quantity"].alias("quantity"))
 
 
+WIRE_TYPES = {"string": "variant", "long": "bigint", "double": "double", "strings": "array<variant>"}
+
+
+def decode_object(raw: Column, fields: dict[str, str]) -> Column:
+    """Struct of the named fields of a record that is one JSON object, null if it is malformed.
+
+    A field's type is ``string``, ``long``, ``double`` (finite) or ``strings``
+    (a list without nulls). Every field must be present and of its type.
+    """
+    j = _single(parse_json(raw, ", ".join(f"{name}: {WIRE_TYPES[kind]}" for name, kind in fields.items())), raw)
+    ok, values = j.isNotNull(), []
+    for name, kind in fields.items():
+        value = j[name]
+        if kind == "string":
+            fits, value = _json_string(value)
+        elif kind == "strings":
+            fits = value.isNotNull() & F.forall(value, lambda v: _json_string(v)[0])
+            value = F.transform(value, lambda v: _json_string(v)[1])
+        else:
+            fits = _finite(value) if kind == "double" else value.isNotNull()
+        ok &= F.coalesce(fits, F.lit(False))
+        values.append(value.alias(name))
+    return F.when(ok, F.struct(*values))
+
+
 def decode_key(raw: Column) -> Column:
     """struct(ok, product) of a key record."""
     return read_key(parse_json(raw, KEY_WIRE), raw)

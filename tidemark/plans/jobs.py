@@ -324,6 +324,24 @@ def atp_symmetric_topics_snapshot(spark: SparkSession, folder: str) -> DataFrame
     return topics.atp_symmetric_topics_snapshot(*_records(spark, folder))
 
 
+def atp_symmetric_topics_as_of(spark: SparkSession, folder: str, as_of: str = "2026-05-18 00:00:00 UTC") -> DataFrame:
+    return topics.atp_symmetric_topics_as_of(*_records(spark, folder), F.lit(as_of).cast("timestamp"))
+
+
+def atp_daily_history(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.atp_daily_history(*_records(spark, folder))
+
+
+def retract_stale_projections(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a projection-stream tombstone for each projection that no longer holds and return what it retracts."""
+    run = new_run_dir(spark, "retract_stale_projections")
+    s, o, decoded = _staged(spark, folder, "retract_stale_projections")
+    topics.stale_projections(s, o, decoded).write.parquet(f"{run}/stale")
+    stale = spark.read.parquet(f"{run}/stale")
+    write_records(topics.retraction_records(stale), f"{run}/projection-stream")
+    return stale
+
+
 def keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope fold through the caller-supplied fold machinery."""
     return folds.envelope_fold(*_logs(spark, folder))

@@ -9,7 +9,7 @@ and one ``projection-stream`` record per result row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
@@ -23,7 +23,7 @@ from tidemark.functions.codec import (
     encode_stock,
 )
 from tidemark.operators.joins import latest
-from tidemark.operators.keyed import running, summarize
+from tidemark.operators.keyed import SUM, running, summarize
 from tidemark.plans import rules
 from tidemark.plans.atp import project_state
 from tidemark.plans.tables import fold_envelopes
@@ -121,6 +121,86 @@ def atp_merged_topics_changes(
     )
 
 
+def atp_symmetric_topics_as_of(stock_records: DataFrame, order_records: DataFrame, as_of: Column) -> DataFrame:
+    """key, product, quantity as they stood when only records created at or before ``as_of`` had arrived."""
+    upto = F.col("timestamp") <= as_of
+    return atp_symmetric_topics_snapshot(stock_records.where(upto), order_records.where(upto))
+
+
+def atp_daily_history(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """key, day, next_day, product, quantity: the cumulative projection at the close of each UTC day with records.
+
+    A row holds from ``day`` up to, not including, ``next_day`` (null in a
+    product's last row). The records are combined per product and day before
+    the running scan, which therefore sees at most one row per day.
+    """
+    log = topic_log(stock_records, order_records, keep_tombstones=False)
+    # Days are counted from the epoch, so the session's time zone has no part in them.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    measures = rules.cumulative(ORDER_BY)
+    daily = summarize(log.withColumn("day", day), ["key", "day"], measures)
+    by_day = Window.partitionBy("key").orderBy("day")
+    closing = daily.select(
+        "key", "day", F.lead("day").over(by_day).alias("next_day"),
+        *[(F.sum if m.kind == SUM else F.max)(m.name).over(by_day).alias(m.name) for m in measures],
+    )
+    return project_state(closing, rules.cumulative_projection(), "day", "next_day").select(
+        "key", "day", "next_day", "product", "quantity"
+    )
+
+
+def stale_projections(
+    stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None, **scan_options
+) -> DataFrame:
+    """key, product, quantity, deleted_at of products whose stock count was deleted after a projection was sent.
+
+    Readers of the projections still hold ``product`` and ``quantity``, since
+    a stock tombstone sends nothing.
+    """
+    log = topic_log(stock_records, order_records, keep_tombstones=True, decoded=decoded)
+    before = running(
+        log, "key", ORDER_BY, rules.symmetric(ORDER_BY), inclusive=False, bucket_by=T.arrival_position(), **scan_options
+    )
+    arrival = [F.col(c) for c in ORDER_BY]
+    of_stock = F.col("side") == F.lit(S.SIDE_STOCK)
+    sent = rules.last_values_projection()
+    deletes = of_stock & F.col("stock").isNull() & sent.isNotNull()
+    last = summarize(
+        before,
+        "key",
+        [
+            latest("deleted", sent, arrival, deletes),
+            latest("counted", F.lit(True), arrival, of_stock & F.col("stock").isNotNull()),
+        ],
+    )
+    at = [F.struct(*[F.col(f"{m}.o{i}") for i in range(len(ORDER_BY))]) for m in ("deleted", "counted")]
+    return last.where(at[0] > at[1]).select(
+        "key", "deleted.v.product", "deleted.v.quantity", F.col("deleted.o0").alias("deleted_at")
+    )
+
+
+def retraction_records(stale: DataFrame) -> DataFrame:
+    """topic, key, value: a projection-stream tombstone for each stale projection."""
+    return stale.select(
+        F.lit(S.PROJECTION_TOPIC).alias("topic"), encode_key(F.col("key")).alias("key"),
+        F.lit(None).cast("binary").alias("value"),
+    )
+
+
+def table_left_join_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Each product's most recently checked stock count beside its order total and last ordered product."""
+    log = topic_log(stock_records, order_records, keep_tombstones=False)
+    last_order = latest("last_order", F.col("order.product"), [F.col(c) for c in ORDER_BY], F.col("order").isNotNull())
+    state = summarize(log, "key", [*rules.cumulative(ORDER_BY), last_order])
+    # The winning count's place: o0 is checkedAt, the arrival order follows.
+    return state.where(F.col("best").isNotNull()).select(
+        "key", F.col("best.o3").alias("stock_partition"), F.col("best.o4").alias("stock_offset"),
+        F.col("best.v.product").alias("stock_product"), F.col("best.v.checkedAt").alias("checked_at"),
+        F.col("best.v.quantity").alias("stock_quantity"), F.col("last_order.v").alias("order_product"),
+        F.col("ordered").alias("order_quantity"),
+    )
+
+
 def producer_retries(
     stock_records: DataFrame, order_records: DataFrame, window_seconds: int = 60, **scan_options
 ) -> DataFrame:

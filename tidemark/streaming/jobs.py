@@ -5,8 +5,8 @@ batch functions run unchanged on streaming DataFrames: ``groupBy().agg()``
 becomes a stateful streaming aggregation whose ``update`` output holds each
 micro-batch's changed keys. Those go to a ``ChangelogSink``; reading the sink
 back (``sinks.read_table``) gives the latest row per key, with deletes
-applied. The per-record symmetric join runs on per-key state
-(``streaming.symmetric``) and appends to Spark's exactly-once file sink.
+applied. The per-record symmetric join keeps each key's state beside its
+results (``streaming.running``), which are committed once per micro-batch.
 
 Landed topic records are deduplicated by coordinate in the stream
 (``dropDuplicates`` without expiry), so a copy in a later micro-batch or
@@ -38,6 +38,7 @@ from tidemark.session import new_run_dir
 from tidemark.sources import topics as T
 from tidemark.sources.catalog import ORDER_LOG, ORDER_RECORDS, STOCK_LOG, STOCK_RECORDS, table_glob
 from tidemark.sources.logs import merge_logs
+from tidemark.streaming.running import run_latest_join
 from tidemark.streaming.sinks import (
     DELETED_COLUMN,
     ChangelogSink,
@@ -46,7 +47,6 @@ from tidemark.streaming.sinks import (
     read_table,
     run_available_now,
 )
-from tidemark.streaming.symmetric import symmetric_state
 
 # -- streaming transformations -------------------------------------------------
 
@@ -70,16 +70,9 @@ def latest_by_key_updates(log: DataFrame) -> DataFrame:
     )
 
 
-def symmetric_join_rows(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
-    """seq, key, side, stock, order for each record, from per-key state."""
-    merged = merge_logs(stock_log, order_log, keep_tombstones=True)
-    return symmetric_state(merged, ["seq"]).select("seq", "key", "side", "stock", "order")
-
-
-def atp_symmetric_rows(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
-    """seq, key, product, quantity per record while a stock is current."""
-    j = symmetric_join_rows(stock_log, order_log)
-    return project_state(j, available(F.col("stock"), F.col("order.quantity")), "seq")
+def current_projections(pairs: DataFrame, *lead: str) -> DataFrame:
+    """Lead columns, key, product, quantity of the symmetric join's pairs that have a current stock."""
+    return project_state(pairs, available(F.col("stock"), F.col("order.quantity")), *lead)
 
 
 def compact_topic_updates(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
@@ -103,15 +96,6 @@ def compact_topic_updates(stock_records: DataFrame, order_records: DataFrame) ->
     )
 
 
-def atp_symmetric_topic_rows(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    """topic, partition, offset, key, product, quantity per triggering topic record."""
-    log = TP.topic_log(stock_records, order_records, keep_tombstones=True)
-    passthrough = ["key", *S.ARRIVAL_ORDER, "side"]
-    j = symmetric_state(log, list(S.ARRIVAL_ORDER), passthrough)
-    out = project_state(j, available(F.col("stock"), F.col("order.quantity")), "topic", "partition", "offset")
-    return out.select("topic", "partition", "offset", "key", "product", "quantity")
-
-
 # -- runners: Parquet folders in, sink content out ----------------------------------
 
 
@@ -160,6 +144,11 @@ def run_table_left_join(spark: SparkSession, stock_path: str, order_path: str, w
     return run_updates(tables.table_left_join(s, o), work_dir, "key", spark)
 
 
+def _joined_logs(spark: SparkSession, stock_log: DataFrame, order_log: DataFrame, work_dir: str, joiner) -> DataFrame:
+    merged = merge_logs(stock_log, order_log, keep_tombstones=True)
+    return run_latest_join(spark, merged, ["key"], ["seq"], S.SIDE_STOCK, S.SIDE_ORDER, work_dir, joiner)
+
+
 def run_atp(spark: SparkSession, rule: str, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
     """``rule`` cumulative or merged: latest projection per key; symmetric: every emitted row."""
     s, o = read_log_stream(spark, stock_path, **options), read_log_stream(spark, order_path, **options)
@@ -168,7 +157,7 @@ def run_atp(spark: SparkSession, rule: str, stock_path: str, order_path: str, wo
     if rule == "merged":
         return run_updates(atp.atp_merged(s, o), work_dir, "key", spark)
     if rule == "symmetric":
-        return run_append(atp_symmetric_rows(s, o), work_dir, spark)
+        return _joined_logs(spark, s, o, work_dir, lambda pairs: current_projections(pairs, "seq"))
     raise ValueError("rule must be cumulative, merged or symmetric")
 
 
@@ -180,7 +169,7 @@ def run_keyed_fold(spark: SparkSession, stock_path: str, order_path: str, work_d
 
 def run_symmetric_join(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
     s, o = read_log_stream(spark, stock_path, **options), read_log_stream(spark, order_path, **options)
-    return run_append(symmetric_join_rows(s, o), work_dir, spark)
+    return _joined_logs(spark, s, o, work_dir, lambda pairs: pairs.select("seq", "key", "side", "stock", "order"))
 
 
 def run_quarantine(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
@@ -222,11 +211,17 @@ def run_atp_topics(spark: SparkSession, rule: str, stock_path: str, order_path:
     )
     out = f"{sink}/{S.PROJECTION_TOPIC}"
     if rule == "symmetric":
-        rows = atp_symmetric_topic_rows(s, o).withColumnRenamed("topic", "source_topic")
-        records = TP.projection_records(rows, "source_topic", "partition", "offset")
-        run_available_now(records.writeStream.outputMode("append").format("parquet").option("path", out), f"{ck}/projections")
-        back = TP.decode_projection_records(spark.read.parquet(out), "source_topic", "partition", "offset")
-        return back.withColumnRenamed("source_topic", "topic").select(
+        lead = ("source_topic", "partition", "offset")
+
+        def records(pairs: DataFrame) -> DataFrame:
+            rows = current_projections(pairs, "topic", "partition", "offset")
+            return TP.projection_records(rows.withColumnRenamed("topic", "source_topic"), *lead)
+
+        written = run_latest_join(
+            spark, TP.topic_log(s, o), ["key"], S.ARRIVAL_ORDER, S.SIDE_STOCK, S.SIDE_ORDER, work_dir, records,
+            bucket_by=T.arrival_position(),
+        )
+        return TP.decode_projection_records(written, *lead).withColumnRenamed("source_topic", "topic").select(
             "topic", "partition", "offset", "key", "product", "quantity"
         )
     if rule == "cumulative":
@@ -239,6 +234,14 @@ def run_atp_topics(spark: SparkSession, rule: str, stock_path: str, order_path:
     return latest_rows(TP.decode_projection_records(read_changes(spark, out), "batch"), "key")
 
 
+def run_table_left_join_topics(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
+    """Each product's latest stock count beside its order total, kept current as both topics land."""
+    s = T.read_records_stream(spark, stock_path, **options)
+    o = T.read_records_stream(spark, order_path, **options)
+    run_append(TP.quarantine_malformed(s, o), work_dir, spark, "quarantine")
+    return run_updates(TP.table_left_join_topics(s, o), f"{work_dir}/table", "key", spark)
+
+
 # -- (spark, folder) bindings ---------------------------------------------------------
 
 
@@ -304,3 +307,7 @@ def atp_merged_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def atp_symmetric_topics_stream(spark: SparkSession, folder: str) -> DataFrame:
     return run_atp_topics(spark, "symmetric", *_record_paths(folder), new_run_dir(spark, "atp_symmetric_topics_stream"))
+
+
+def stream_table_left_join_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return run_table_left_join_topics(spark, *_record_paths(folder), new_run_dir(spark, "stream_table_left_join_topics"))

@@ -65,7 +65,12 @@ def _by_id(folders: list[str], kind: str) -> dict[int, str]:
     return chosen
 
 
-def read_changes(spark: SparkSession, path: str) -> DataFrame:
+def has_changes(spark: SparkSession, path: str, before: int) -> bool:
+    """Whether a batch earlier than ``before`` has been committed under ``path``."""
+    return any(n < before for n in _by_id(_committed(spark, f"{path.rstrip('/')}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN))
+
+
+def read_changes(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     """Rows of a changelog sink with their ``batch`` id, one committed attempt per batch.
 
     If a committed snapshot exists, its rows stand for all batches up to its
@@ -74,19 +79,20 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
     base = path.rstrip("/")
     batches = _by_id(_committed(spark, f"{base}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN)
     snapshots = _by_id(_committed(spark, f"{base}/{SNAPSHOT}=*/attempt=*"), SNAPSHOT)
-    parts: list[tuple[int, str]] = []
-    since = -1
+    if before is not None:
+        batches, snapshots = ({n: f for n, f in found.items() if n < before} for found in (batches, snapshots))
+    since = max(snapshots, default=-1)
+    later = [folder for n, folder in sorted(batches.items()) if n > since]
+    frames = []
     if snapshots:
-        since = max(snapshots)
-        parts.append((since, snapshots[since]))
-    parts += [(b, f) for b, f in sorted(batches.items()) if b > since]
-    if not parts:
+        frames.append(spark.read.parquet(snapshots[since]).withColumn(BATCH_COLUMN, F.lit(since).cast("long")))
+    if later:
+        # One read for all batches; their ids come from the folder names.
+        read = spark.read.option("basePath", base).parquet(*later)
+        frames.append(read.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")).drop("attempt"))
+    if not frames:
         raise FileNotFoundError(f"no committed batch under {path}")
-    frames = [spark.read.parquet(f).withColumn(BATCH_COLUMN, F.lit(b).cast("long")) for b, f in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1], allowMissingColumns=True)
 
 
 def compact(spark: SparkSession, path: str, keys: str | Sequence[str], upto: int | None = None) -> int:
@@ -124,9 +130,11 @@ def latest_rows(changes: DataFrame, keys: str | Sequence[str], order: Sequence[s
     return out
 
 
-def read_table(spark: SparkSession, path: str, keys: str | Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Current table of a changelog sink: the last row per key, deleted keys removed."""
-    return latest_rows(read_changes(spark, path), keys, order)
+def read_table(
+    spark: SparkSession, path: str, keys: str | Sequence[str], order: Sequence[str] = (), before: int | None = None
+) -> DataFrame:
+    """Current table of a changelog sink, or that before a batch: the last row per key, deleted keys removed."""
+    return latest_rows(read_changes(spark, path, before), keys, order)
 
 
 def run_available_now(writer: DataStreamWriter, checkpoint: str) -> None:
