@@ -78,10 +78,17 @@ def test_ranges_hold_a_bounded_number_of_rows(spark):
     by_number = assign_ranges(df, F.col("seq"), chunk_rows=1000).groupBy("__bucket").count()
     assert by_number.agg(F.max("count")).first()[0] <= 1000
     minutes = df.withColumn("micros", F.when(F.col("key").isNull(), F.col("micros")).otherwise(F.col("seq") * 600_000))
-    by_time = assign_ranges(minutes, F.col("micros"), chunk_rows=1000, times=True).groupBy("__bucket").count()
+    by_time = assign_ranges(minutes, F.col("micros"), chunk_rows=1000).groupBy("__bucket").count()
     assert by_time.agg(F.max("count")).first()[0] <= 2000 and by_time.count() >= 5
 
 
+def test_sequence_numbers_with_gaps_share_ranges(spark):
+    """Ranges follow the number of rows, so a sparse sequence does not leave each row alone in one."""
+    df = spark.range(5000).selectExpr("id * 1000000007 AS seq")
+    sizes = assign_ranges(df, F.col("seq"), chunk_rows=1000).groupBy("__bucket").count()
+    assert sorted(r["count"] for r in sizes.collect()) == [1000] * 5
+
+
 def test_null_keys_are_one_group_across_ranges(spark):
     df = spark.range(50).selectExpr("CAST(NULL AS string) AS key", "id AS seq", "1.0D AS v")
     got = running(df, "key", "seq", [Measure("total", SUM, F.col("v"))], chunk_rows=7)

@@ -31,7 +31,10 @@ def test_changes_shuffle_rows_once_and_read_logs_twice(logs):
         # One exchange of the rows into the window, one of the map-side combined states of ranges.
         assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, __bucket#\d+L", p)) == 2
         assert "partial_max" in p
-        assert len(re.findall(r"FileScan parquet", p)) == 4
+        # Values are read twice; counting records per range reads no values.
+        schemas = re.findall(r"ReadSchema: (\S+)", p)
+        assert sum("value" in s for s in schemas) == 4
+        assert {s for s in schemas if "value" not in s} <= {"struct<seq:bigint,key:string>"}
 
 
 def test_column_pruning_reaches_scan(logs):

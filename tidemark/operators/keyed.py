@@ -15,8 +15,8 @@ rule for free:
   share of all records is never sorted in one task. The first row of a range
   is a seed that carries the combined state of the key's earlier ranges.
 
-The plan is the same for every input size: one pass combines the states per
-key and range, a second one runs the windows.
+The plan is the same for every input size: one pass counts positions to cut
+the ranges, one combines the states per key and range, one runs the windows.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MAX = "max"
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 
-# Records are counted per minute where arrival is a time in microseconds.
+# Positions over which records are counted at once: a minute, where arrival is a time in microseconds.
 SLOT = 60_000_000
 
 
@@ -68,25 +68,25 @@ def summarize(df: DataFrame, keys: str | Sequence[str], measures: Sequence[Measu
     return df.groupBy(*keys).agg(*[_agg(m.kind, m.expr).alias(m.name) for m in measures])
 
 
-def assign_ranges(df: DataFrame, position: Column, *, chunk_rows: int = DEFAULT_CHUNK_ROWS, times: bool = False) -> DataFrame:
-    """Add ``__bucket``, the arrival range of each row, which holds about ``chunk_rows`` rows at most.
+def assign_ranges(df: DataFrame, position: Column, *, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``__bucket``, the arrival range of each row, which holds ``2 * chunk_rows`` rows at most.
 
-    ``position`` never decreases along the arrival order. If it is a number
-    that no two rows share, a fixed width bounds a range's rows, and nothing
-    is counted. With ``times`` it is a time in microseconds, which many rows
-    may share: rows are counted per minute, and a range ends with the minute
-    that fills it.
+    ``position`` is a whole number that never decreases along the arrival
+    order: a sequence number, dense or with gaps, or a time in microseconds.
+    Rows are counted per slot of ``SLOT`` positions, and a range ends with the
+    slot that fills it. A slot with more than ``chunk_rows`` rows is cut every
+    ``chunk_rows`` positions, so the bound holds unless rows share positions.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be positive")
-    if not times:
-        return df.withColumn("__bucket", F.floor(position / F.lit(chunk_rows)).cast("long"))
-    slotted = df.withColumn("__slot", F.floor(position / F.lit(SLOT)).cast("long"))
-    # One row per minute with records, whatever their number.
+    slotted = df.withColumns({"__at": position, "__slot": F.floor(position / F.lit(SLOT)).cast("long")})
+    # One row per slot with records, whatever their number; this pass reads the position only.
     slots = slotted.groupBy("__slot").agg(F.count(F.lit(1)).alias("__n"))
     before = F.sum("__n").over(Window.orderBy("__slot")) - F.col("__n")
-    ranges = slots.select("__slot", F.floor(before / F.lit(chunk_rows)).cast("long").alias("__bucket"))
-    return slotted.join(ranges, "__slot").drop("__slot")
+    ranges = slots.select("__slot", F.floor(before / F.lit(chunk_rows)).cast("long").alias("__range"), (F.col("__n") > chunk_rows).alias("__full"))
+    within = F.when(F.col("__full"), F.floor(F.pmod("__at", F.lit(SLOT)) / F.lit(chunk_rows))).otherwise(0)
+    bucket = (F.col("__range") * SLOT + within).cast("long")
+    return slotted.join(ranges, "__slot").withColumn("__bucket", bucket).drop("__at", "__slot", "__range", "__full")
 
 
 def running(
@@ -104,8 +104,8 @@ def running(
     Returns every column of ``df`` plus one column per measure. ``order`` is
     the arrival order within a key and must be unique per key. Rows are cut
     into arrival ranges of about ``chunk_rows`` rows: by the first order
-    column, a number unique to its row, or by ``bucket_by``, a time in
-    microseconds that never decreases along ``order`` (see ``assign_ranges``).
+    column, a number unique to its row, or by ``bucket_by``, a whole number
+    that never decreases along ``order`` (see ``assign_ranges``).
     """
     keys = _as_list(keys)
     order = _as_list(order)
@@ -115,7 +115,7 @@ def running(
     frame_end = Window.currentRow if inclusive else -1
 
     base = df.select(*[F.col(c) for c in cols], *[m.expr.alias(mc) for m, mc in zip(measures, mcols)])
-    tagged = assign_ranges(base, pos, chunk_rows=chunk_rows, times=bucket_by is not None)
+    tagged = assign_ranges(base, pos, chunk_rows=chunk_rows)
 
     # Combined state of each key's ranges, then of all earlier ranges.
     partial = tagged.groupBy(*keys, "__bucket").agg(*[_agg(m.kind, F.col(mc)).alias(mc) for m, mc in zip(measures, mcols)])
