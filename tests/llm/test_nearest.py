@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tidemark.llm import nearest
 from tidemark.llm.nearest import search
 
 KIND = "vec_id long, embedding array<float>, label int"
@@ -26,6 +27,17 @@ def test_recall_and_scores(spark):
         assert r.score == pytest.approx(float((vectors[r.query_id].astype(float) * vectors[r.vec_id]).sum()), rel=1e-12)
 
 
+def test_recall_with_many_lists(spark, monkeypatch):
+    """Neighbours of unrelated vectors are spread over most of the lists."""
+    monkeypatch.setattr(nearest, "LIST_ROWS", 50)
+    x = np.random.default_rng(5).normal(size=(8000, 48)).astype(np.float32)
+    vectors = dict(enumerate(x / np.linalg.norm(x, axis=1, keepdims=True)))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in vectors.items()], KIND)
+    found = search(table, table.where("vec_id % 80 = 0"), k=10).toPandas()
+    hits = sum(len(set(own.vec_id) & set(full_scan(vectors, q, 10))) for q, own in found.groupby("query_id"))
+    assert len(found) == 1000 and hits >= 900
+
+
 def test_odd_vectors(spark):
     good = {0: [1.0, 0.0], 1: [1.0, 0.0], 2: [1.0, 0.0], 3: [0.5, 0.5], 4: [-1.0, 0.0], 5: [2.0, 1.0]}
     bad = [(6, None), (7, [0.0, 0.0]), (8, [float("nan"), 1.0]), (9, [float("inf"), 1.0]), (10, [None, 1.0]), (11, [1.0]), (None, [1.0, 1.0])]

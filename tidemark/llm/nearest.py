@@ -1,6 +1,8 @@
 """Approximate nearest neighbours by inner product with an adaptive dimension scan.
 
-Vectors are dealt to lists around centres fitted on a bounded sample. Within a
+Vectors are dealt to lists around centres fitted on a bounded sample. How many
+lists a query needs depends on the vectors, so it is measured: a full scan for
+some of the queries tells in which lists their true neighbours lie. Within a
 probed list, rotated vectors are read a block of columns at a time; a
 candidate whose distance so far makes it too unlikely to enter the result is
 abandoned, so most candidates cost a few columns. What remains is scored on
@@ -22,6 +24,7 @@ ship_by_value(__name__)
 LIST_ROWS = 2000
 BLOCK_ROWS = 8192
 COLUMNS = 16
+LEAST_PROBES = 32
 
 
 class Index:
@@ -44,10 +47,13 @@ class Index:
         more = np.zeros(len(x)) if query else np.sqrt(np.maximum(self.norm**2 - (x * x).sum(1), 0))
         return np.column_stack([x, more]) @ self.rotation
 
+    def distances(self, rotated: np.ndarray) -> np.ndarray:
+        """Squared distance to every centre, less the vector's own square."""
+        return (self.centres**2).sum(1) - 2 * rotated @ self.centres.T
+
     def lists(self, rotated: np.ndarray, probes: int) -> np.ndarray:
-        distance = (self.centres**2).sum(1) - 2 * rotated @ self.centres.T
         probes = min(probes, len(self.centres))
-        return np.argpartition(distance, probes - 1, axis=1)[:, :probes]
+        return np.argpartition(self.distances(rotated), probes - 1, axis=1)[:, :probes]
 
 
 def scan(query: np.ndarray, x: np.ndarray, k: int, certainty: float) -> np.ndarray:
@@ -73,9 +79,48 @@ def _matrix(column) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column])
 
 
+def probes_needed(rows: DataFrame, asked: DataFrame, index, k: int, recall: float, tried: int) -> int:
+    """How many lists hold a share ``recall`` of the ``k`` true neighbours of ``asked``.
+
+    Measured by a full scan of ``rows`` for at most ``tried`` queries. Both
+    tables have the columns ``id, v``; ``index`` is a broadcast :class:`Index`.
+    """
+    some = asked.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(tried).toPandas()
+    if some.empty:
+        return 1
+    own, q = some["id"].to_numpy(), _matrix(some["v"])
+
+    def run(batches):
+        ids, x = np.zeros(0, np.int64), np.zeros((0, q.shape[1]))
+        for b in batches:
+            ids = np.concatenate([ids, b.column("id").to_numpy()])
+            x = np.concatenate([x, b.column("v").flatten().to_numpy().reshape(-1, q.shape[1])])
+            if len(ids):
+                score = np.where(own[:, None] == ids, -np.inf, q @ x.T)
+                top = np.argpartition(-score, min(k, len(ids)) - 1, axis=1)[:, :k]
+                best = np.take_along_axis(score, top, 1)
+                used, top = np.unique(top, return_inverse=True)  # only these can still be among the nearest
+                ids, x, top = ids[used], x[used], top.reshape(best.shape)
+        if len(ids):
+            query, place = np.nonzero(best > -np.inf)
+            near = top[query, place]
+            lists = index.value.lists(index.value.rotated(x), 1)[:, 0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query), pa.array(ids[near]), pa.array(lists[near]), pa.array(best[query, place])], ["query", "id", "list", "score"]
+            )
+
+    found = rows.select("id", "v").mapInArrow(run, "query long, id long, list long, score double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    true = found.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "list").toPandas()
+    if true.empty:
+        return 1
+    turn = index.value.distances(index.value.rotated(q, True)).argsort(1).argsort(1)
+    return 1 + int(np.quantile(turn[true["query"], true["list"]], recall, method="higher"))
+
+
 def search(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 32, certainty: float = 3.0, fit_rows: int = 20_000,
-    vec_id: str = "vec_id", embedding: str = "embedding",
+    vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int | None = None, certainty: float = 3.0, fit_rows: int = 20_000,
+    vec_id: str = "vec_id", embedding: str = "embedding", recall: float = 0.95, tried: int = 256,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest of ``vectors`` without itself, ties to the smaller id.
 
@@ -84,8 +129,10 @@ def search(
     vectors only the ``k + 1`` smallest ids can be an answer, so a vector that
     makes up a third of the table is searched once. Rows sharing an id count
     once. Without valid vectors the result is empty. The centres are fitted on
-    at most ``fit_rows`` vectors; all vectors are indexed.
-    """
+    at most ``fit_rows`` vectors; all vectors are indexed. Each query searches
+    ``probes`` lists, by default as many as :func:`probes_needed` finds for
+    ``recall`` with ``tried`` queries, and never fewer than ``LEAST_PROBES``.
+    """
     spark = vectors.sparkSession
     result = "query_id long, rank int, vec_id long, score double"
 
@@ -106,6 +153,10 @@ def search(
     copies = Window.partitionBy("v").orderBy("id")
     kept = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     one = asked.groupBy("v").agg(F.min("id").alias("id"))
+    if probes is None:
+        probes = LEAST_PROBES
+        if len(index.value.centres) > probes:
+            probes = max(probes, probes_needed(rows, one, index, k, recall, tried))
 
     def dealt(query: bool):
         def run(batches):
