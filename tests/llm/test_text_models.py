@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from tests.llm.helpers import ODD_TEXTS, docs, words, work
-from tidemark.llm.language_id import calibrate, identify, train
+from tidemark.llm.language_id import calibrate, hashes, identify, train
 from tidemark.llm.personal_data import emails, find_personal_data, redact
 from tidemark.llm.toxicity import Lexicon, fold, learn, score_toxicity
 
@@ -95,6 +95,21 @@ def test_models_are_distributions(spark):
         assert abs(model.probabilities(windows).sum() - 1) < 1e-4
 
 
+def test_every_ngram_enters_the_model(spark):
+    """Also the rarest of a large alphabet: most of the made-up words occur once, a hundred twice."""
+    letters = [chr(c) for c in [*range(0x4E00, 0x9FA6), *range(0x20000, 0x2A6D7), *range(0xAC00, 0xD7A4)]]
+    pairs = [a + b for a, b in zip(letters, letters[1:])]
+    rows = [(i, " ".join(pairs[i::50]), "xa") for i in range(50)] + [(50, " ".join(pairs[:100]), "xa")]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    # Each pair of letters gives the windows "   a", "  ab" and " ab ".
+    assert len(model.orders[-1][0]) == 3 * len(pairs)
+    once, twice = 3 * (len(pairs) - 100), 3 * 100
+    discount, total = once / (once + 2 * twice), len(pairs) + 100
+    last = np.array([[ord(c) for c in f"   {pairs[-1][0]}"]], np.uint32)
+    _, seen, _, _ = model.orders[-1]
+    assert abs(seen[model._rows(model.orders[-1][0], hashes(last).view(np.int64)), 0][0] * total - (1 - discount)) < 1e-4
+
+
 def test_no_labels_means_no_language(spark):
     model = train(docs(spark, {}))
     assert {r["lang_pred"] for r in identify(docs(spark, ODD_TEXTS), model).collect()} == {"und"}

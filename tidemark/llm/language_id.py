@@ -1,21 +1,27 @@
 """Language identification by character models with interpolated Kneser-Ney smoothing.
 
-Spark counts the letter n-grams of every labelled text. From them each
-language gets a model whose probabilities lie in sorted hash arrays shared by
-all languages. A text goes to the language with the lowest cross-entropy per
+Spark counts the letter n-grams of every labelled text and turns all of them
+into probabilities, whatever their number. These lie in sorted hash arrays
+shared by all languages, in files of the shared folder that tasks map into
+memory instead of loading them. A text goes to the language with the lowest cross-entropy per
 letter. A text's words are scored once per worker and weighted by how often
 they occur, so scoring costs little more than splitting.
 """
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+from urllib.parse import unquote, urlsplit
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import slices, worker_state
+from tidemark.session import new_run_dir
 from tidemark.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -81,50 +87,34 @@ class KneserNey:
 
     For each order, ``seen`` holds the discounted share of an n-gram after its
     context and ``rest`` the weight a context leaves to the shorter model; rows
-    are n-grams in order of their hashes, columns languages.
+    are n-grams in order of their hashes, columns languages, and one last row
+    stands for all others. The files ``<table>.keys`` and ``<table>.rows`` in
+    ``folder`` hold them: tables 0 and 1 are ``seen`` and ``rest`` of order 1.
     """
 
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.languages = sorted(counts)
-        self.orders = []
-        if not counts:
-            return
-        grams = {lang: counts[lang] for lang in self.languages}
-        alphabet = len({int(c) for g, _ in grams.values() for c in np.unique(g)}) + 1
-        self.floor = 1.0 / alphabet
-        for _ in range(ORDER):
-            seen_at, rest_at = [], []
-            lower = {}
-            for lang in self.languages:
-                letters, n = grams[lang]
-                once, twice = (n == 1).sum(), (n == 2).sum()
-                discount = once / (once + 2 * twice) if once and twice else 0.5
-                contexts, context = np.unique(hashes(letters[:, :-1]), return_inverse=True)
-                total = np.bincount(context, n)
-                kinds = np.bincount(context)
-                seen_at.append((hashes(letters), np.maximum(n - discount, 0) / total[context]))
-                rest_at.append((contexts, np.minimum(discount * kinds / total, 1.0)))
-                # Shorter models count in how many contexts an n-gram occurs, not how often.
-                _, first, group = np.unique(hashes(letters[:, 1:]), return_index=True, return_inverse=True)
-                lower[lang] = (letters[first, 1:], np.bincount(group))
-            self.orders.append((*self._joined(seen_at, 0.0), *self._joined(rest_at, 1.0)))
-            grams = lower
-        self.orders.reverse()
+    def __init__(self, languages: list[str], alphabet: int, folder: str):
+        self.languages, self.floor, self.folder = languages, 1.0 / (alphabet + 1), folder
+        self._orders = None
 
-    @staticmethod
-    def _joined(columns: list[tuple[np.ndarray, np.ndarray]], missing: float) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.unique(np.concatenate([k for k, _ in columns]))
-        table = np.full((len(keys) + 1, len(columns)), missing, np.float32)
-        for i, (k, v) in enumerate(columns):
-            table[np.searchsorted(keys, k), i] = v
-        return keys, table
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_orders": None}
+
+    @property
+    def orders(self) -> list[tuple[np.ndarray, ...]]:
+        if self._orders is None:
+            self._orders = [(*self._mapped(2 * i), *self._mapped(2 * i + 1)) for i in range(ORDER)]
+        return self._orders
+
+    def _mapped(self, table: int) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.memmap(f"{self.folder}/{table}.keys", np.int64, "r")
+        return keys, np.memmap(f"{self.folder}/{table}.rows", np.float32, "r", shape=(len(keys) + 1, len(self.languages)))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Probability of each window's last letter after the others, in each language."""
         p = np.full((len(windows), len(self.languages)), self.floor)
         for size, (keys, seen, contexts, rest) in enumerate(self.orders, 1):
-            p *= rest[self._rows(contexts, hashes(windows[:, ORDER - size : -1]))]
-            p += seen[self._rows(keys, hashes(windows[:, ORDER - size :]))]
+            p *= rest[self._rows(contexts, hashes(windows[:, ORDER - size : -1]).view(np.int64))]
+            p += seen[self._rows(keys, hashes(windows[:, ORDER - size :]).view(np.int64))]
         return p
 
     def word_scores(self, words: list[str]) -> np.ndarray:
@@ -143,29 +133,90 @@ class KneserNey:
         return np.where(keys[at] == wanted, at, len(keys))
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_grams: int = 200_000) -> KneserNey:
-    """Models of every non-null ``lang``, from the whole texts of all its rows.
+def _hash_grams(batches):
+    for b in batches:
+        tables = b.column("table").to_numpy()
+        for table in np.unique(tables):
+            own = b.take(pa.array(np.flatnonzero(tables == table)))
+            letters = np.frombuffer("".join(own.column("gram").to_pylist()).encode("utf-32-le"), np.uint32)
+            # Odd tables hold contexts, which are one letter shorter.
+            keys = hashes(letters.reshape(own.num_rows, table // 2 + 1 - table % 2)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [own.column("table"), pa.array(keys), own.column("language"), own.column("value")], ["table", "key", "language", "value"]
+            )
 
-    The counts cover all rows; of each language's n-grams the ``max_grams``
-    most frequent enter its model, which bounds the model's size whatever the
-    corpus. Texts without letters add nothing; without any labelled letters
-    the model has no languages.
-    """
-    from pyspark.sql import Window
 
+def _pack_rows(batches):
+    for b in batches:
+        tables = b.column("table").to_numpy()
+        for table in np.unique(tables):
+            own = b.take(pa.array(np.flatnonzero(tables == table)))
+            keys, rows = own.column("key").to_numpy(), own.column("values").flatten().to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([table], pa.int32()), pa.array([keys.tobytes()]), pa.array([rows.tobytes()])], ["table", "keys", "rows"]
+            )
+
+
+def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> KneserNey:
+    """Models of every non-null ``lang``, from all n-grams of the whole texts of all its rows.
+
+    Texts without letters add nothing; without any labelled letters the model
+    has no languages. The model's files lie in a new folder under the shared
+    folder, which has to be one that all tasks can open as a local path; the
+    driver passes them on piece by piece and never holds a whole table.
+    """
+    spark = docs.sparkSession
+    run_dir = new_run_dir(spark, "language_models")
+    place = urlsplit(run_dir)
+    if place.scheme not in ("", "file"):
+        raise ValueError(f"language models are mapped into memory and need a mounted shared folder, not {run_dir}")
     rows = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     grams = rows.mapInArrow(_count_grams, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    kept = grams.withColumn("rank", rank).where(F.col("rank") <= max_grams).drop("rank").toPandas()
-    return KneserNey(
-        {
-            name: (
-                np.frombuffer("".join(part["gram"]).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, ORDER),
-                part["n"].to_numpy(),
-            )
-            for name, part in kept.groupby("lang")
-        }
+    grams.write.parquet(f"{run_dir}/grams")
+    level = spark.read.schema("lang string, gram string, n long").parquet(f"{run_dir}/grams")
+    levels = [level.withColumn("size", F.lit(ORDER))]
+    for size in range(ORDER - 1, 0, -1):
+        # Shorter models count in how many contexts an n-gram occurs, not how often.
+        level = level.groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        levels.append(level.withColumn("size", F.lit(size)))
+    counts = reduce(DataFrame.unionByName, levels)
+
+    rare = counts.groupBy("size", "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+    languages = sorted({r["lang"] for r in rare})
+    folder = f"{unquote(place.path)}/arrays"
+    model = KneserNey(languages, level.select("gram").distinct().count(), folder)
+    if not languages:
+        return model
+    discounts = spark.createDataFrame(
+        [
+            (r["size"], r["lang"], languages.index(r["lang"]), r["once"] / (r["once"] + 2 * r["twice"]) if r["once"] and r["twice"] else 0.5)
+            for r in rare
+        ],
+        "size int, lang string, language int, discount double",
+    )
+    counts = counts.join(F.broadcast(discounts), ["size", "lang"]).withColumn("context", F.expr("substring(gram, 1, size - 1)"))
+    after = ["size", "language", "context"]
+    total = F.sum("n").over(Window.partitionBy(*after))
+    seen = counts.select(
+        (2 * F.col("size") - 2).alias("table"), "language", "gram", (F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / total).alias("value")
     )
+    left = F.least(F.first("discount") * F.count("*") / F.sum("n"), F.lit(1.0))
+    rest = counts.groupBy(*after).agg(left.alias("value")).select((2 * F.col("size") - 1).alias("table"), "language", F.col("context").alias("gram"), "value")
+    hashed = seen.union(rest).mapInArrow(_hash_grams, "table int, key long, language int, value double")
+    columns = [F.max(F.when(F.col("language") == i, F.col("value"))) for i in range(len(languages))]
+    missing = (F.col("table") % 2).cast("double")
+    values = F.array(*[F.coalesce(c, missing).cast("float") for c in columns]).alias("values")
+    packed = hashed.groupBy("table", "key").agg(values).orderBy("table", "key").mapInArrow(_pack_rows, "table int, keys binary, rows binary")
+
+    os.makedirs(folder)
+    for part in packed.toLocalIterator():
+        for name in ("keys", "rows"):
+            with open(f"{folder}/{part['table']}.{name}", "ab") as f:
+                f.write(part[name])
+    for table in range(2 * ORDER):
+        with open(f"{folder}/{table}.rows", "ab") as f:
+            f.write(np.full(len(languages), table % 2, np.float32).tobytes())
+    return model
 
 
 def cross_entropies(model: KneserNey, texts: pa.Array, cache: dict) -> tuple[np.ndarray, np.ndarray]:
