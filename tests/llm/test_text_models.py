@@ -95,6 +95,15 @@ def test_models_are_distributions(spark):
         assert abs(model.probabilities(windows).sum() - 1) < 1e-4
 
 
+def test_calibration_covers_all_texts(spark):
+    """A table that starts with many copies of one text says as much about the others."""
+    rows = [(i, "kalo kalo", "xa") for i in range(2500)] + [(3000 + i, speech("xb", i), "xb") for i in range(500)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    model = train(known)
+    entropies = [r["cross_entropy"] for r in identify(known, model).collect()]
+    assert np.quantile(entropies, 0.998) <= calibrate(known, model) <= max(entropies)
+
+
 def test_every_ngram_enters_the_model(spark):
     """Also the rarest of a large alphabet: most of the made-up words occur once, a hundred twice."""
     letters = [chr(c) for c in [*range(0x4E00, 0x9FA6), *range(0x20000, 0x2A6D7), *range(0xAC00, 0xD7A4)]]

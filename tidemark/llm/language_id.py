@@ -274,7 +274,6 @@ def identify(
     return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, cross_entropy double")
 
 
-def calibrate(docs: DataFrame, model: KneserNey, accepted: float = 0.999, rows: int = 2000, **columns) -> float | None:
-    """The cross-entropy that a share ``accepted`` of known texts stays below, from at most ``rows`` of them."""
-    found = identify(docs.limit(rows), model, **columns).agg(F.percentile("cross_entropy", accepted)).first()
-    return found[0]
+def calibrate(docs: DataFrame, model: KneserNey, accepted: float = 0.999, **columns) -> float | None:
+    """The cross-entropy that a share ``accepted`` of all known texts stays below, to one in 100,000 of them."""
+    return identify(docs, model, **columns).agg(F.percentile_approx("cross_entropy", accepted, 100_000)).first()[0]
