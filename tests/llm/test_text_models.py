@@ -7,7 +7,7 @@ import numpy as np
 
 from tests.llm.helpers import ODD_TEXTS, docs, words, work
 from tidemark.llm.language_id import calibrate, hashes, identify, train
-from tidemark.llm.personal_data import emails, find_personal_data, redact
+from tidemark.llm.personal_data import IDENTIFIER, emails, find_personal_data, redact
 from tidemark.llm.toxicity import Lexicon, fold, learn, score_toxicity
 
 #: Stand-ins for insults and for a harmless phrase that holds one.
@@ -153,3 +153,13 @@ def test_personal_data(spark, scratch):
     assert all(clean[200 + i] == (t and t.replace("6.7.8.9", "<ip>")) for i, t in ODD_TEXTS.items())
     assert redact(table, found).count() == len(texts) + 2
     assert find_personal_data(docs(spark, {}), work(scratch)).count() == 0
+
+
+def test_long_identifiers_are_found_whole(spark, scratch):
+    # Addresses and access tokens made up for the test.
+    tokens = {100: "k" * 100 + "7", 101: "a1" * 500, 102: "Z9_" * 43}
+    texts = {i: f"Please reach me at user{i}@mail.example or later" for i in range(30)}
+    table = docs(spark, texts | {i: f"Then reach me at {t} instead" for i, t in tokens.items()})
+    clean = {r["doc_id"]: r["text"] for r in redact(table, find_personal_data(table, work(scratch))).collect()}
+    assert all(clean[i] == "Then reach me at <id> instead" for i in tokens)
+    assert not IDENTIFIER.search("a" * 2_000_000)

@@ -10,6 +10,7 @@ patterns are reported too.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -28,8 +29,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[^0-9]+")
-#: An identifier: six or more letters, digits and joining signs, with a digit among them.
-IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,64}[0-9])[A-Za-z0-9_/+-]{6,128}(?![A-Za-z0-9_/+-])")
+#: An identifier: a whole run of six or more letters, digits and joining signs, with a digit among them.
+IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{6,}+")
 #: Up to two words and the signs between them and the identifier.
 CONTEXT = re.compile(r"(?:([^\W\d_]{1,24})[ ])?([^\W\d_]{1,24})([\x20:=#\"']{1,4})$")
 
@@ -81,6 +82,12 @@ def context_of(text: str, start: int) -> list[str]:
     return [last, f"{m[1].lower()} {last}"] if m[1] else [last]
 
 
+def instance_of(found: str) -> str:
+    """What tells distinct instances apart: the string without case, or its digest if that is shorter."""
+    value = found.lower()
+    return value if len(value) <= 128 else hashlib.sha256(value.encode("utf-8", "surrogatepass")).hexdigest()
+
+
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 HIT = pa.struct([*SPAN, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
 FOUND = "row long, base array<struct<kind string, start int, end int>>, hits array<struct<kind string, start int, end int, value string, patterns array<string>>>"
@@ -102,7 +109,7 @@ def _find(batches):
             base.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
             hits.append(
                 [
-                    {"kind": k, "start": a, "end": b, "value": text[a:b][:128].lower(), "patterns": p}
+                    {"kind": k, "start": a, "end": b, "value": instance_of(text[a:b]), "patterns": p}
                     for k, a, b in spans + others
                     if (p := context_of(text, a))
                 ]
