@@ -8,12 +8,14 @@ from tidemark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+            "spark.checkpoint.dir": work,
+            "spark.sql.warehouse.dir": f"{work}/warehouse",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -55,6 +55,11 @@ STOCK_CASES = [
     ('{"product":"A","checkedAt":1,"quantity":1} {"product":"A","checkedAt":1,"quantity":1}', False),
     ('{"product":"A","checkedAt":1,"quantity":1},{"product":"A","checkedAt":1,"quantity":1}', False),
     ('[{"product":"A","checkedAt":1,"quantity":1}]', False),
+    ('{"product":"A","checkedAt":1,"quantity":1}],[{"product":"A","checkedAt":1,"quantity":1}', False),
+    ('{"product":"A","checkedAt":1,"quantity":1}]', False),
+    ('{"product":"A","checkedAt":1,"quantity":1},{"$end":1}],[1', False),
+    ('{"product":"A","checkedAt":1,"quantity":1},', False),
+    ('{"product":"A","checkedAt":1,"quantity":1,"$end":1}', True),
     ('{"product":"A","checkedAt":1700000000000000000,"quantity":1}', False),
     ('{"product":"A","checkedAt":1,"quantity":1e400}', False),
     (None, False),

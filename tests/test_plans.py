@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.helpers import spark_rows
 from tidemark.plans import atp, joins, tables, topics
+from tidemark.sources.logs import merge_logs, save_merged_log
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -25,16 +27,28 @@ def test_snapshots_shuffle_once(logs, fn):
     assert not any(n in p for n in PYTHON_NODES)
 
 
-def test_changes_shuffle_rows_once_and_read_logs_twice(logs):
-    for options in ({}, {"chunk_rows": 50}):  # the same plan for every size
-        p = plan(joins.symmetric_join(*logs, **options))
-        # One exchange of the rows into the window, one of the map-side combined states of ranges.
-        assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, __bucket#\d+L", p)) == 2
-        assert "partial_max" in p
-        # Values are read twice; counting records per range reads no values.
-        schemas = re.findall(r"ReadSchema: (\S+)", p)
-        assert sum("value" in s for s in schemas) == 4
-        assert {s for s in schemas if "value" not in s} <= {"struct<seq:bigint,key:string>"}
+def test_changes_shuffle_rows_once_and_read_each_log_once(logs):
+    p = plan(joins.symmetric_join(*logs))
+    assert len(re.findall(r"Exchange ", p)) == 1 and "Exchange hashpartitioning(key#" in p
+    assert len(re.findall(r"ReadSchema: ", p)) == 2
+
+
+def test_hot_keys_are_cut_and_their_states_combined_before_the_shuffle(logs):
+    p = plan(joins.symmetric_join(*logs, chunk_rows=50))
+    # One exchange of the rows into the window, one of the map-side combined states of ranges.
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, __bucket#\d+", p)) == 2
+    assert "partial_max" in p and "Exchange SinglePartition" not in p
+
+
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 50])
+def test_a_log_saved_by_key_is_joined_in_place(spark, logs, chunk_rows):
+    table = f"merged_log_{chunk_rows}"
+    save_merged_log(merge_logs(*logs), table, 4)
+    joined = joins.symmetric_join_log(spark.table(table), chunk_rows=chunk_rows)
+    expected = joins.symmetric_join(*logs)
+    if chunk_rows > 50:
+        assert "Exchange" not in plan(joined)
+    assert spark_rows(joined) == spark_rows(expected)
 
 
 def test_column_pruning_reaches_scan(logs):

@@ -10,8 +10,8 @@ conversion would accept any token), ``checkedAt`` a JSON integer and
 ``quantity`` a JSON number (a number sent as a string is rejected, ``NaN``
 included). White space, field order and escapes do not matter. Broken JSON,
 single quotes, empty bytes, the text ``null``, anything after the object,
-bytes that are not UTF-8 and numbers out of range are malformed, which is kept apart from a tombstone by testing the raw bytes for
-null.
+bytes that are not UTF-8 and numbers out of range are malformed, which is kept
+apart from a tombstone by testing the raw bytes for null.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from tidemark import schemas as S
 
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
+# Field of the mark that follows a record's text while it is parsed.
+END = "$end"
+
 KEY_WIRE = "product: variant"
 STOCK_WIRE = "product: variant, checkedAt: bigint, quantity: double"
 ORDER_WIRE = "product: variant, quantity: double"
@@ -32,19 +35,24 @@ _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def parse_json(raw: Column, fields: str) -> Column:
-    """The JSON values in ``raw`` as an array of structs; a record that is one object gives exactly one.
+    """The JSON values in ``raw`` as an array of structs; a record that is one object gives it and an end mark.
 
-    Reading the text as the inside of an array makes a second value, a stray
-    brace or other trailing text an error instead of something to skip. Parse
-    once and pass the result to a ``read_*`` function.
+    The text is read as the inside of an array that a mark closes. A second
+    value, a stray brace or other trailing text then breaks the array or comes
+    before the mark, and text that closes the array itself leaves the mark
+    outside. The mark holds the text's checksum, which no text can foresee.
+    Parse once and pass the result to a ``read_*`` function.
     """
     text = raw.cast("string")
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", _STRICT)
+    end = F.concat(F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(F.concat(F.lit("["), text, end), f"array<struct<{fields}, `{END}`: bigint>>", _STRICT)
 
 
 def _single(parsed: Column, raw: Column) -> Column:
     """The only value of a parsed record, null if there is none or more, or if the bytes are not UTF-8."""
-    return F.when((F.size(parsed) == 1) & F.is_valid_utf8(raw.cast("string")), F.get(parsed, F.lit(0)))
+    text = raw.cast("string")
+    closed = F.get(parsed, F.lit(1))[END] == F.xxhash64(text)
+    return F.when((F.size(parsed) == 2) & closed & F.is_valid_utf8(text), F.get(parsed, F.lit(0)))
 
 
 def _json_string(v: Column) -> tuple[Column, Column]:

@@ -16,7 +16,7 @@ Execution never materialises a key's group: rows are hash-partitioned on
 the key, sorted within partitions by key and arrival order, and folded as a
 stream of Arrow batches by ``mapInPandas``, so a task holds one batch and
 one state at a time. Without ``merge`` a key is folded by one task. With
-``merge`` hot keys are cut into arrival ranges (``assign_ranges``) that are
+``merge`` hot keys are cut into arrival ranges (``plan_ranges``) that are
 folded in parallel, and the few range states per key are merged in order.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, assign_ranges
+from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, plan_ranges
 from tidemark.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -85,9 +85,9 @@ def keyed_fold(
 ) -> DataFrame:
     """One row per key: the key columns plus the fields of the final state.
 
-    With ``merge``, records are folded per key and arrival range (about
-    ``chunk_rows`` records at most, see ``assign_ranges``) and the states of a
-    key's ranges are merged in arrival order. Without it each key is folded by
+    With ``merge``, a key with more than ``chunk_rows`` records is folded per
+    arrival range (see ``plan_ranges``) and the states of its ranges are merged
+    in arrival order. Without it each key is folded by
     one task, which streams through its records. ``position`` is a unique
     number along the arrival order, by default the first order column.
     """
@@ -102,9 +102,9 @@ def keyed_fold(
         return src.mapInPandas(_fold_partitions(keys, step, zero, fields), out_schema)
 
     pos = F.col(order[0]) if position is None else position
-    ranged = assign_ranges(df, pos, chunk_rows=chunk_rows)
+    ranged = plan_ranges(df, keys, pos, chunk_rows=chunk_rows).assign(df)
     group_cols = keys + ["__bucket"]
-    part_schema = T.StructType(key_fields + [T.StructField("__bucket", T.LongType())] + list(state_schema.fields))
+    part_schema = T.StructType(key_fields + [T.StructField("__bucket", T.IntegerType())] + list(state_schema.fields))
     src = ranged.repartition(*group_cols).sortWithinPartitions(*group_cols, *order)
     partial = src.mapInPandas(_fold_partitions(group_cols, step, zero, fields), part_schema)
     return (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas as S
 from tidemark.functions.projection import available
 from tidemark.operators.joins import join_with, lookup_latest, symmetric_join_merged
+from tidemark.operators.keyed import plan_ranges
 from tidemark.plans.atp import SYMMETRIC_JOIN_SQL
 from tidemark.sources.logs import merge_logs
 
@@ -26,7 +27,11 @@ COLUMNS = ["seq", "key", "side", "stock", "order"]
 
 def symmetric_join(stock_log: DataFrame, order_log: DataFrame, how: str = "all", **scan_options) -> DataFrame:
     """seq, key, side, stock, order for every record; ``how`` in all/inner/left/right/outer."""
-    log = merge_logs(stock_log, order_log, keep_tombstones=True)
+    return symmetric_join_log(merge_logs(stock_log, order_log, keep_tombstones=True), how, **scan_options)
+
+
+def symmetric_join_log(log: DataFrame, how: str = "all", **scan_options) -> DataFrame:
+    """``symmetric_join`` of a merged log; one saved by ``sources.logs.save_merged_log`` is joined in place."""
     out = symmetric_join_merged(log, ["key"], ["seq"], S.SIDE_STOCK, S.SIDE_ORDER, how, **scan_options)
     return out.select(*COLUMNS)
 
@@ -49,8 +54,9 @@ def lookup_latest_stock(stock_log: DataFrame, order_log: DataFrame, **scan_optio
 
 def merge_half_joins(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
     """Stock-triggered and order-triggered half joins united; equals ``symmetric_join``."""
-    by_stock = lookup_latest_order(stock_log, order_log, **scan_options).withColumn("side", F.lit(S.SIDE_STOCK))
-    by_order = lookup_latest_stock(stock_log, order_log, **scan_options).withColumn("side", F.lit(S.SIDE_ORDER))
+    ranges = plan_ranges(merge_logs(stock_log, order_log), "key", F.col("seq"), **scan_options)
+    by_stock = lookup_latest_order(stock_log, order_log, ranges=ranges).withColumn("side", F.lit(S.SIDE_STOCK))
+    by_order = lookup_latest_stock(stock_log, order_log, ranges=ranges).withColumn("side", F.lit(S.SIDE_ORDER))
     return by_stock.unionByName(by_order).select(*COLUMNS)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
-from tidemark.operators.keyed import MAX, SUM, Measure, running, summarize
+from tidemark.operators.keyed import MAX, SUM, Measure, plan_ranges, running, summarize, total_of
 from tidemark.plans import rules
 from tidemark.operators.joins import latest
 from tidemark.plans.atp import (
@@ -111,21 +111,21 @@ def atp_low_water_mark(stock_log: DataFrame, order_log: DataFrame, **scan_option
     )
 
 
-def _with_previous(changes: DataFrame, **scan_options) -> DataFrame:
-    """Changelog rows with ``prev``: the key's previous row's (product, quantity), or null."""
-    return running(
-        changes,
-        "key",
-        "seq",
-        [latest("prev", F.struct("product", "quantity"), [F.col("seq")])],
-        inclusive=False,
-        **scan_options,
-    ).withColumn("prev", F.col("prev.v"))
+def _changes_with_previous(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
+    """Symmetric changes with ``prev``: the key's previous row's (product, quantity), or null.
+
+    The hot keys and ranges of the logs serve both scans, so the changes are
+    computed once, and those of keys that stay whole are not moved again.
+    """
+    ranges = plan_ranges(merge_logs(stock_log, order_log), "key", F.col("seq"), **scan_options)
+    changes = atp_symmetric_changes(stock_log, order_log, ranges=ranges)
+    previous = latest("prev", F.struct("product", "quantity"), [F.col("seq")])
+    return running(changes, "key", "seq", [previous], inclusive=False, ranges=ranges).withColumn("prev", F.col("prev.v"))
 
 
 def atp_symmetric_distinct_changes(stock_log: DataFrame, order_log: DataFrame, **scan_options) -> DataFrame:
     """seq, key, product, quantity of symmetric changes that differ from the key's previous change."""
-    ch = _with_previous(atp_symmetric_changes(stock_log, order_log, **scan_options), **scan_options)
+    ch = _changes_with_previous(stock_log, order_log, **scan_options)
     changed = F.col("prev").isNull() | (F.col("prev") != F.struct("product", "quantity"))
     return ch.where(changed).select("seq", "key", "product", "quantity")
 
@@ -136,7 +136,7 @@ def stockout_episodes(stock_log: DataFrame, order_log: DataFrame, **scan_options
     A stock-out starts at a symmetric change with quantity <= 0 whose previous
     change (if any) was positive.
     """
-    ch = _with_previous(atp_symmetric_changes(stock_log, order_log, **scan_options), **scan_options)
+    ch = _changes_with_previous(stock_log, order_log, **scan_options)
     start = (F.col("quantity") <= 0) & (F.col("prev").isNull() | (F.col("prev.quantity") > 0))
     t = ch.groupBy("key").agg(
         F.sum(F.when(start, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("n_stockouts"),
@@ -165,7 +165,7 @@ def atp_variant_comparison(stock_log: DataFrame, order_log: DataFrame) -> DataFr
     t = summarize(log, "key", cum + mer + sym)
     out = t.select(
         "key",
-        F.when(F.col("best").isNotNull(), F.col("best.v.quantity") - F.coalesce("ordered", F.lit(0.0))).alias(
+        F.when(F.col("best").isNotNull(), F.col("best.v.quantity") - F.coalesce(total_of("ordered"), F.lit(0.0))).alias(
             "cumulative"
         ),
         F.when(F.col("m_s").isNotNull(), F.col("m_s.v.quantity") - F.coalesce("m_o.v.quantity", F.lit(0.0))).alias(

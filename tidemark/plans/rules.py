@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas as S
 from tidemark.functions.projection import available
 from tidemark.operators.joins import latest
-from tidemark.operators.keyed import SUM, Measure
+from tidemark.operators.keyed import SUM, Measure, total, total_of
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:
@@ -40,7 +40,7 @@ def cumulative(order: Sequence[str] = ("seq",)) -> list[Measure]:
             [F.col("stock.checkedAt"), *_order_cols(order)],
             F.col("stock").isNotNull(),
         ),
-        Measure("ordered", SUM, F.col("order.quantity")),
+        *total("ordered", F.col("order.quantity")),
         Measure("n_orders", SUM, F.when(F.col("order").isNotNull(), F.lit(1).cast("long"))),
     ]
 
@@ -64,7 +64,7 @@ def symmetric(order: Sequence[str] = ("seq",)) -> list[Measure]:
 
 
 def cumulative_projection() -> Column:
-    return available(F.col("best.v"), F.col("ordered"))
+    return available(F.col("best.v"), total_of("ordered"))
 
 
 def last_values_projection() -> Column:

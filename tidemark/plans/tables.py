@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.projection import merge_streams, tag_order, tag_stock
 from tidemark.operators.joins import latest
-from tidemark.operators.keyed import SUM, Measure, running, summarize
+from tidemark.operators.keyed import SUM, Measure, running, summarize, total, total_of
 from tidemark.plans import rules
 from tidemark.sources.logs import merge_logs
 
@@ -37,7 +37,7 @@ def _valid(log: DataFrame) -> DataFrame:
 
 def _order_total_measures() -> list[Measure]:
     return [
-        Measure("quantity", SUM, F.col("value.quantity")),
+        *total("ordered", F.col("value.quantity")),
         Measure("n_orders", SUM, F.lit(1).cast("long")),
         latest("last", F.col("value.product"), [F.col("seq")]),
     ]
@@ -46,13 +46,13 @@ def _order_total_measures() -> list[Measure]:
 def order_totals(order_log: DataFrame) -> DataFrame:
     """key, product, quantity, n_orders per product over all orders."""
     t = summarize(_valid(order_log), "key", _order_total_measures())
-    return t.select("key", F.col("last.v").alias("product"), "quantity", "n_orders")
+    return t.select("key", F.col("last.v").alias("product"), total_of("ordered").alias("quantity"), "n_orders")
 
 
 def order_totals_changes(order_log: DataFrame, **scan_options) -> DataFrame:
     """seq, key, product, quantity, n_orders: the running total after each order."""
-    t = running(_valid(order_log), "key", "seq", _order_total_measures()[:2], **scan_options)
-    return t.select("seq", "key", F.col("value.product").alias("product"), "quantity", "n_orders")
+    t = running(_valid(order_log), "key", "seq", _order_total_measures()[:-1], **scan_options)
+    return t.select("seq", "key", F.col("value.product").alias("product"), total_of("ordered").alias("quantity"), "n_orders")
 
 
 # -- latest stock ----------------------------------------------------------------
@@ -139,7 +139,7 @@ def table_left_join(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
         F.col("best.v.checkedAt").alias("checked_at"),
         F.col("best.v.quantity").alias("stock_quantity"),
         F.col("last_order.v").alias("order_product"),
-        F.col("ordered").alias("order_quantity"),
+        total_of("ordered").alias("order_quantity"),
     )
 
 

@@ -23,7 +23,7 @@ from tidemark.functions.codec import (
     encode_stock,
 )
 from tidemark.operators.joins import latest
-from tidemark.operators.keyed import SUM, running, summarize
+from tidemark.operators.keyed import SUM, running, summarize, total_of
 from tidemark.plans import rules
 from tidemark.plans.atp import project_state
 from tidemark.plans.tables import fold_envelopes
@@ -197,7 +197,7 @@ def table_left_join_topics(stock_records: DataFrame, order_records: DataFrame) -
         "key", F.col("best.o3").alias("stock_partition"), F.col("best.o4").alias("stock_offset"),
         F.col("best.v.product").alias("stock_product"), F.col("best.v.checkedAt").alias("checked_at"),
         F.col("best.v.quantity").alias("stock_quantity"), F.col("last_order.v").alias("order_product"),
-        F.col("ordered").alias("order_quantity"),
+        total_of("ordered").alias("order_quantity"),
     )
 
 

@@ -59,3 +59,14 @@ def read_merged_log(spark: SparkSession, stock_path: str, order_path: str, *, ke
     return merge_logs(
         read_stock_log(spark, stock_path), read_order_log(spark, order_path), keep_tombstones=keep_tombstones
     )
+
+
+def save_merged_log(log: DataFrame, table: str, buckets: int, mode: str = "errorifexists") -> None:
+    """Save a merged log as a table whose files each hold all records of their keys.
+
+    Joins, totals and changelogs of such a table move no records: each task
+    reads one bucket. Choose ``buckets`` so that a bucket suits one task, and
+    pass ``mode="append"`` to add records that arrived later.
+    """
+    placed = log.repartition(buckets, "key")
+    placed.write.mode(mode).bucketBy(buckets, "key").sortBy("key", "seq").saveAsTable(table)
