@@ -195,17 +195,84 @@ def test_table_streams_any_cut(spark, sf_small, scratch, job):
     assert spark_rows(got, expected.columns) == spark_rows(expected)
 
 
-def test_keyed_fold_stream_equals_batch(spark, sf_small, scratch):
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 100])
+def test_keyed_fold_stream_equals_batch(spark, sf_small, scratch, chunk_rows):
     s, o = logs_arrow(sf_small)
     got = run_in_two_legs(
         spark, scratch, *cut_pair(s, o, "seq", PARTS),
-        lambda a, b, w: SJ.run_keyed_fold(spark, a, b, w, maxFilesPerTrigger=1),
+        lambda a, b, w: SJ.run_keyed_fold(spark, a, b, w, chunk_rows, maxFilesPerTrigger=1),
     )
     S, O = spark.read.parquet(f"{sf_small}/stock_log.parquet"), spark.read.parquet(f"{sf_small}/order_log.parquet")
     expected = tables.fold_envelopes(S, O)
     assert spark_rows(got, expected.columns) == spark_rows(expected)
 
 
+def test_a_hot_key_is_folded_in_ranges(spark, scratch):
+    """No call of the step gets more rows than a range holds, though one key has the whole batch."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from tidemark.operators.fold import keyed_fold_stream
+
+    write_parts(None, f"{scratch}/in", [pa.table({"key": ["hot"] * 5000, "seq": list(range(5000))[::-1]})])
+    rows = spark.readStream.schema("key string, seq long").parquet(f"{scratch}/in")
+
+    def step(state, run):
+        in_order = run["seq"].is_monotonic_increasing and (state["last"] < run["seq"].iloc[0])
+        return {"n": len(run), "largest": len(run), "last": int(run["seq"].iloc[-1]), "ok": bool(in_order)}
+
+    def merge(a, b):
+        ok = a["ok"] and b["ok"] and a["last"] < b["last"]
+        return {"n": a["n"] + b["n"], "largest": max(a["largest"], b["largest"]), "last": b["last"], "ok": ok}
+
+    state = T.StructType.fromDDL("n long, largest long, last long, ok boolean")
+    zero = {"n": 0, "largest": 0, "last": -1, "ok": True}
+    folded = keyed_fold_stream(rows, "key", "seq", step, state, zero=zero, merge=merge, range_width=500)
+    got = SJ.run_updates(folded, f"{scratch}/work", "key", spark, mode="append")
+    assert [tuple(r) for r in got.select("key", "n", "largest", "last", "ok").collect()] == [("hot", 5000, 500, 4999, True)]
+    assert got.where(F.col("n").isNull()).count() == 0
+
+
+def test_a_batch_reads_only_its_own_keys_and_deleted_keys_leave_no_state(spark, scratch):
+    """Made-up logs: many counted products, then a batch that deletes some of them on both sides."""
+    from tidemark import schemas as S
+    from tidemark.sources.logs import merge_logs
+    from tidemark.streaming import running
+    from tidemark.streaming.jobs import read_log_stream
+
+    def land(name, part, rows, kind):
+        path = f"{scratch}/{name}/part-{part}"
+        spark.createDataFrame(rows, kind).coalesce(1).write.parquet(path)
+
+    import datetime as dt
+
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    keys = [f"k{i}" for i in range(400)]
+    land("stock", 0, [(i, k, (k, at, 5.0)) for i, k in enumerate(keys)], S.STOCK_LOG)
+    land("order", 0, [(1000 + i, k, (k, 1.0)) for i, k in enumerate(keys[:200])], S.ORDER_LOG)
+    seen = []
+
+    def step():
+        logs = [read_log_stream(spark, f"{scratch}/{n}/*") for n in ("stock", "order")]
+        merged, arrival = merge_logs(*logs), ["seq"]
+        from tidemark.plans import rules
+
+        writer = running.write_running(
+            merged, ["key"], arrival, rules.symmetric(), lambda rows, n: seen.append(rows.count()), ["key", "seq", "side"]
+        )
+        query = writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert query.exception() is None
+        return query.lastProgress["stateOperators"][0]
+
+    assert step()["numRowsTotal"] == 400
+    land("stock", 1, [(5000 + i, k, None) for i, k in enumerate(keys[:10])], S.STOCK_LOG)
+    land("order", 1, [(6000 + i, k, None) for i, k in enumerate(keys[:7])], S.ORDER_LOG)
+    after = step()
+    assert after["numRowsTotal"] == 393 and after["numRowsRemoved"] == 7 and after["numRowsUpdated"] == 3
+    assert seen == [600, 17]
+
+
 def test_changelog_sink_skips_a_committed_batch(spark, scratch):
     from tidemark.streaming.sinks import ChangelogSink, read_changes
 

@@ -5,12 +5,14 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
 from tests.test_streaming import cut_pair, write_parts
 from tidemark.plans import jobs, topics
 from tidemark.session import new_run_dir
+from tidemark.sources.catalog import table_glob
 from tidemark.streaming import jobs as streams
 from tidemark.streaming import projection_topic as P
 from tidemark.streaming.shelf import run_shelf_value
@@ -74,6 +76,34 @@ def test_projection_topic_resumes_in_arrival_order(spark, sf_small, projections)
     assert sorted(map(tuple, P.read_projection_topic(spark, f"{run}/out").collect())) == sorted(want)
 
 
+def test_a_half_sent_batch_is_completed_without_repeats(spark, sf_small, projections):
+    """The stand-in for a live topic takes part of a batch and then fails."""
+    run = new_run_dir(spark, "test")
+    topic, failures = f"{run}/topic", [True]
+    sources = [{"path": table_glob(sf_small, name)} for name in ("stock_records", "order_records")]
+
+    def append(rows):
+        if failures:
+            failures.pop()
+            rows.where("crc32(value) % 3 = 0").write.mode("append").parquet(topic)
+            raise ConnectionError("the broker went away")
+        rows.write.mode("append").parquet(topic)
+
+    write = P.resuming_writer(f"{run}/marks", lambda spark, since: spark.read.parquet(topic), append)
+    for fails in (True, False):
+        queries = P.start_projection_topic(spark, *sources, run, write, trigger={"availableNow": True})
+        queries[1].awaitTermination()
+        if fails:
+            with pytest.raises(StreamingQueryException, match="broker went away"):
+                queries[0].awaitTermination()
+            assert 0 < spark.read.parquet(topic).count() < len(projections)
+        else:
+            queries[0].awaitTermination()
+    sent = spark.read.parquet(topic)
+    got = topics.decode_projection_records(sent.withColumn("source", F.col("headers")[0]["value"].cast("string")), "source")
+    assert sorted(map(tuple, got.collect())) == sorted(("/".join(map(str, r[:3])), *r[3:]) for r in projections)
+
+
 def whole(v):
     return type(v) is int
 

@@ -174,6 +174,38 @@ def _plain(v, dtype: T.DataType):
     return v.item() if hasattr(v, "item") else v
 
 
+def _fold_share(group_cols: list[str], order: list[str], step: Step, zero: State | None, fields: list[str]):
+    """Folds the arrival ranges that one task gets, each on its own."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        share = [b for b in batches if len(b)]
+        if share:
+            rows = pd.concat(share, ignore_index=True).sort_values(group_cols + order, ignore_index=True)
+            folded = []
+            for gkey, run_rows in _runs(rows, group_cols):
+                state = step(dict(zero) if zero is not None else None, run_rows.reset_index(drop=True))
+                folded.append([*gkey, *[state.get(f) for f in fields]])
+            yield pd.DataFrame(folded, columns=group_cols + fields)
+
+    return run
+
+
+def _merge_step(keys: list[str], merge: Merge, schema: T.StructType):
+    """Merges the folded ranges of a micro-batch, in arrival order, into the key's stored state."""
+    fields = [f.name for f in schema.fields]
+
+    def run(key: tuple, chunks, state):
+        current = dict(zip(fields, state.get)) if state.exists else None
+        ranges = pd.concat(list(chunks), ignore_index=True).sort_values("__range", ignore_index=True)
+        for row in ranges[fields].to_dict("records"):
+            later = {f.name: _plain(row[f.name], f.dataType) for f in schema.fields}
+            current = later if current is None else merge(current, later)
+        state.update(tuple(_plain(current.get(f.name), f.dataType) for f in schema.fields))
+        yield pd.DataFrame([[*key, *[current.get(f) for f in fields]]], columns=keys + fields)
+
+    return run
+
+
 def keyed_fold_stream(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -182,21 +214,37 @@ def keyed_fold_stream(
     state_schema: T.StructType,
     *,
     zero: State | None = None,
+    merge: Merge | None = None,
+    position: Column | None = None,
+    range_width: int | None = None,
 ) -> DataFrame:
     """The fold on a stream: per-key state carried across micro-batches.
 
-    Emits, in ``update`` mode, one row per key touched by a micro-batch with
-    the key and its new state. Each call folds the key's records of that
-    micro-batch in arrival order, so records must arrive in order across
-    micro-batches (each batch later than the one before). State never
-    expires.
+    Emits, in ``append`` mode, one row per key touched by a micro-batch with
+    the key and its new state. Records must arrive in order across
+    micro-batches (each batch later than the one before). State never expires.
+
+    With ``merge`` and ``range_width``, the key's records of a micro-batch are
+    folded per range of so many positions (``position`` is by default the
+    first order column) and only the ranges' states meet. The ranges spread
+    over all tasks, so each holds its even share of the micro-batch, even if
+    one key has most of it. Otherwise a task holds all of a key's records.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
-    out_schema = T.StructType([df.schema[k] for k in keys] + list(state_schema.fields))
-    return df.groupBy(*keys).applyInPandasWithState(
-        _stream_step(order, keys, step, zero, state_schema), out_schema, state_schema, "update",
-        GroupStateTimeout.NoTimeout,
+    state_fields = list(state_schema.fields)
+    out_schema = T.StructType([df.schema[k] for k in keys] + state_fields)
+    if merge is None or range_width is None:
+        return df.groupBy(*keys).applyInPandasWithState(
+            _stream_step(order, keys, step, zero, state_schema), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+        )
+    names = [*keys, "__range"]
+    ranged = df.withColumn("__range", F.floor((F.col(order[0]) if position is None else position) / F.lit(range_width)).cast("long"))
+    folded = ranged.repartition(*names).mapInPandas(
+        _fold_share(names, order, step, zero, state_schema.names), T.StructType([ranged.schema[c] for c in names] + state_fields)
+    )
+    return folded.groupBy(*keys).applyInPandasWithState(
+        _merge_step(keys, merge, state_schema), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )

@@ -102,9 +102,10 @@ def envelope_fold(stock_log: DataFrame, order_log: DataFrame, **fold_options) ->
     return _envelope_columns(folded)
 
 
-def envelope_fold_updates(stock_log: DataFrame, order_log: DataFrame) -> DataFrame:
+def envelope_fold_updates(stock_log: DataFrame, order_log: DataFrame, range_width: int | None = None) -> DataFrame:
     """The envelope fold on streaming logs: key, stock, order per touched product and micro-batch."""
     folded = keyed_fold_stream(
-        _flat_envelopes(stock_log, order_log), "key", "seq", envelope_step, ENVELOPE_STATE, zero=EMPTY
+        _flat_envelopes(stock_log, order_log), "key", "seq", envelope_step, ENVELOPE_STATE, zero=EMPTY,
+        merge=envelope_merge, range_width=range_width,
     )
     return _envelope_columns(folded)

@@ -5,8 +5,9 @@ batch functions run unchanged on streaming DataFrames: ``groupBy().agg()``
 becomes a stateful streaming aggregation whose ``update`` output holds each
 micro-batch's changed keys. Those go to a ``ChangelogSink``; reading the sink
 back (``sinks.read_table``) gives the latest row per key, with deletes
-applied. The per-record symmetric join keeps each key's state beside its
-results (``streaming.running``), which are committed once per micro-batch.
+applied. The per-record symmetric join keeps each key's current values in the
+state store (``streaming.running``) and commits its results once per
+micro-batch.
 
 Landed topic records are deduplicated by coordinate in the stream
 (``dropDuplicates`` without expiry), so a copy in a later micro-batch or
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas as S
 from tidemark.functions.projection import available
 from tidemark.operators.joins import latest
-from tidemark.operators.keyed import summarize
+from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, summarize
 from tidemark.plans import atp, folds, tables
 from tidemark.plans import topics as TP
 from tidemark.plans.atp import project_state
@@ -106,14 +107,16 @@ def _paths(work_dir: str) -> tuple[str, str]:
 COMPACT_EVERY = 50
 
 
-def run_updates(updates: DataFrame, work_dir: str, keys, spark: SparkSession, checkpoint_name: str = "main") -> DataFrame:
-    """Run an update-mode query into a changelog sink and return the current table.
+def run_updates(
+    updates: DataFrame, work_dir: str, keys, spark: SparkSession, checkpoint_name: str = "main", mode: str = "update"
+) -> DataFrame:
+    """Run a query that emits changed rows into a changelog sink and return the current table.
 
     The sink writes a snapshot of the table every ``COMPACT_EVERY`` batches,
     so reading it back costs the table plus the batches since.
     """
     ck, sink = _paths(work_dir)
-    writer = updates.writeStream.outputMode("update").foreachBatch(ChangelogSink(sink, keys, COMPACT_EVERY))
+    writer = updates.writeStream.outputMode(mode).foreachBatch(ChangelogSink(sink, keys, COMPACT_EVERY))
     run_available_now(writer, f"{ck}/{checkpoint_name}")
     return read_table(spark, sink, keys)
 
@@ -161,10 +164,20 @@ def run_atp(spark: SparkSession, rule: str, stock_path: str, order_path: str, wo
     raise ValueError("rule must be cumulative, merged or symmetric")
 
 
-def run_keyed_fold(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
+def range_width(spark: SparkSession, stock_path: str, order_path: str, rows: int = DEFAULT_CHUNK_ROWS) -> int:
+    """Sequence numbers that hold about ``rows`` records, as far as the logs have been written."""
+    seqs = spark.read.parquet(stock_path).select("seq").unionByName(spark.read.parquet(order_path).select("seq"))
+    first, last, n = seqs.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
+    return rows * max(1, (last - first) // n) if n else rows
+
+
+def run_keyed_fold(
+    spark: SparkSession, stock_path: str, order_path: str, work_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, **options
+) -> DataFrame:
     """The envelope fold maintained per micro-batch; returns the latest state per key."""
     s, o = read_log_stream(spark, stock_path, **options), read_log_stream(spark, order_path, **options)
-    return run_updates(folds.envelope_fold_updates(s, o), work_dir, "key", spark)
+    updates = folds.envelope_fold_updates(s, o, range_width(spark, stock_path, order_path, chunk_rows))
+    return run_updates(updates, work_dir, "key", spark, mode="append")
 
 
 def run_symmetric_join(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:
@@ -221,9 +234,7 @@ def run_atp_topics(spark: SparkSession, rule: str, stock_path: str, order_path:
             spark, TP.topic_log(s, o), ["key"], S.ARRIVAL_ORDER, S.SIDE_STOCK, S.SIDE_ORDER, work_dir, records,
             bucket_by=T.arrival_position(),
         )
-        return TP.decode_projection_records(written, *lead).withColumnRenamed("source_topic", "topic").select(
-            "topic", "partition", "offset", "key", "product", "quantity"
-        )
+        return written.select(F.col("source_topic").alias("topic"), "partition", "offset", "projection.*")
     if rule == "cumulative":
         updates = TP.atp_cumulative_topics(s, o)
     elif rule == "merged":
@@ -231,7 +242,7 @@ def run_atp_topics(spark: SparkSession, rule: str, stock_path: str, order_path:
     else:
         raise ValueError("rule must be cumulative, merged or symmetric")
     run_available_now(updates.writeStream.outputMode("update").foreachBatch(_ProjectionSink(out)), f"{ck}/projections")
-    return latest_rows(TP.decode_projection_records(read_changes(spark, out), "batch"), "key")
+    return latest_rows(read_changes(spark, out).select("batch", "projection.*"), "key")
 
 
 def run_table_left_join_topics(spark: SparkSession, stock_path: str, order_path: str, work_dir: str, **options) -> DataFrame:

@@ -26,7 +26,7 @@ BATCH_COLUMN = "batch"
 DELETED_COLUMN = "_deleted"
 
 
-def _committed(spark: SparkSession, pattern: str) -> list[str]:
+def committed(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` that hold a ``_SUCCESS`` marker (one listing on the driver)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
@@ -52,7 +52,7 @@ class ChangelogSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.path}/{BATCH_COLUMN}={batch_id}"
-        if not _committed(batch.sparkSession, f"{folder}/attempt=*"):
+        if not committed(batch.sparkSession, f"{folder}/attempt=*"):
             batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
         if self.compact_every and self.keys is not None and batch_id > 0 and batch_id % self.compact_every == 0:
             compact(batch.sparkSession, self.path, self.keys, upto=batch_id)
@@ -67,7 +67,7 @@ def _by_id(folders: list[str], kind: str) -> dict[int, str]:
 
 def has_changes(spark: SparkSession, path: str, before: int) -> bool:
     """Whether a batch earlier than ``before`` has been committed under ``path``."""
-    return any(n < before for n in _by_id(_committed(spark, f"{path.rstrip('/')}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN))
+    return any(n < before for n in _by_id(committed(spark, f"{path.rstrip('/')}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN))
 
 
 def read_changes(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
@@ -77,8 +77,8 @@ def read_changes(spark: SparkSession, path: str, before: int | None = None) -> D
     id and only later batches are read.
     """
     base = path.rstrip("/")
-    batches = _by_id(_committed(spark, f"{base}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN)
-    snapshots = _by_id(_committed(spark, f"{base}/{SNAPSHOT}=*/attempt=*"), SNAPSHOT)
+    batches = _by_id(committed(spark, f"{base}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN)
+    snapshots = _by_id(committed(spark, f"{base}/{SNAPSHOT}=*/attempt=*"), SNAPSHOT)
     if before is not None:
         batches, snapshots = ({n: f for n, f in found.items() if n < before} for found in (batches, snapshots))
     since = max(snapshots, default=-1)
@@ -104,8 +104,8 @@ def compact(spark: SparkSession, path: str, keys: str | Sequence[str], upto: int
     base = path.rstrip("/")
     changes = read_changes(spark, base)
     if upto is None:
-        upto = max(_by_id(_committed(spark, f"{base}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN))
-    if _committed(spark, f"{base}/{SNAPSHOT}={upto}/attempt=*"):
+        upto = max(_by_id(committed(spark, f"{base}/{BATCH_COLUMN}=*/attempt=*"), BATCH_COLUMN))
+    if committed(spark, f"{base}/{SNAPSHOT}={upto}/attempt=*"):
         return upto
     current = latest_rows(changes.where(F.col(BATCH_COLUMN) <= upto), keys)
     if DELETED_COLUMN in changes.columns:
