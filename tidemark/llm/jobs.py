@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_bpe import decode_ids, encode_texts
+from tidemark.llm.embedding_dedup import near_vectors
 from tidemark.llm.exact_dedup import mark_duplicates
 from tidemark.llm.huffman import read_tokens, write_tokens
 from tidemark.llm.language_id import calibrate, identify, train
@@ -94,6 +95,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.selectExpr("id AS doc_id", "words AS n_shingles", "component AS component_id", "id = component AS kept")
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its group of vectors linked by a cosine of 0.9 or more."""
+    found = near_vectors(_table(spark, folder, "embeddings"), new_run_dir(spark, "near_vectors"))
+    return found.selectExpr("id AS vec_id", "links AS n_links", "component AS component_id", "id = component AS kept")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of the fixed formats and all spans."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
