@@ -1,6 +1,7 @@
 """Token operators against the libraries themselves."""
 
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from tidemark.llm.byte_bpe import SPLIT, ByteBpe, decode_ids, encode_texts
 from tidemark.llm.huffman import canonical_codes, code_lengths, decode_block, decoding_table, encode_block, read_tokens, write_tokens
 from tidemark.llm.packing import Windows, pack_documents
 from tidemark.llm.token_counts import CACHE, count_tokens
-from tidemark.llm.tokens import Encoder
+from tidemark.llm.tokens import Encoder, worker_encoder, worker_state
 
 PIECES = [*"abAB19.,'s é漢\n\t\r", "  ", " ", "'ll", "\x85", "\x1c", "　", "́", "İ", "ſ", "Σ", "<|endoftext|>", "\x00"]
 
@@ -27,7 +28,7 @@ def random_texts(n=3000):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_bulk_ids_equal_the_library(name):
     with open(tokenizer(name), encoding="utf-8") as f:
-        encoder = Encoder(f.read(), max_ids=100)
+        encoder = Encoder(f.read(), max_bytes=100_000)
     texts = random_texts() + [t or "" for t in ODD_TEXTS.values()]
     for _ in range(2):  # the second time the table was emptied
         ids, bounds = encoder.ids(pa.array(texts))
@@ -35,6 +36,31 @@ def test_bulk_ids_equal_the_library(name):
             assert ids[bounds[i] : bounds[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
 
 
+def test_the_table_of_strings_stays_within_its_bytes():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = Encoder(f.read(), max_bytes=4 << 20)
+    rng, most, cleared = random.Random(2), 0, 0
+    for _ in range(30):
+        before = len(encoder.rows)
+        encoder.counts(pa.array([" ".join(f"w{rng.randrange(10**9)}" for _ in range(50)) for _ in range(40)]))
+        cleared += len(encoder.rows) < before
+        strings = sum(map(sys.getsizeof, encoder.rows)) + sys.getsizeof(encoder.rows)
+        arrays = encoder.first.nbytes + encoder.count.nbytes + encoder.pool.nbytes
+        most = max(most, strings + arrays)
+    assert cleared and most < 8 << 20  # the limit and what one batch adds
+
+
+def test_a_worker_keeps_one_encoder():
+    definitions = []
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        with open(tokenizer(name), encoding="utf-8") as f:
+            definitions.append(f.read())
+    first = worker_encoder(definitions[0])
+    assert worker_encoder(definitions[0]) is first
+    second = worker_encoder(definitions[1])
+    assert second is not first and [e for _, e in [worker_state()["encoder"]]] == [second]
+
+
 def test_segment_tree_merges_equal_tiktoken():
     with open(tokenizer("byte_bpe_multi_50k.tiktoken"), encoding="utf-8") as f:
         bpe = ByteBpe(f.read())

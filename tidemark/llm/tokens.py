@@ -34,6 +34,10 @@ WORD = re.compile(f" [{LETTERS}]+")
 PIECES = re.compile(f"(?:{PIECE.pattern})++")
 
 
+#: A string's header, its hash table slot and its row number.
+ENTRY_BYTES = 170
+
+
 def worker_state() -> dict:
     """A dict that lives as long as the Python worker.
 
@@ -43,7 +47,7 @@ def worker_state() -> dict:
     return sys.modules.setdefault("_tidemark_worker", types.ModuleType("_tidemark_worker")).__dict__
 
 
-def slices(batches, column: int = 1, size: int = 16 << 20):
+def slices(batches, column: int = 1, size: int = 4 << 20):
     """Record batches cut to about ``size`` bytes of text, so memory does not follow the row count or text length."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -52,21 +56,26 @@ def slices(batches, column: int = 1, size: int = 16 << 20):
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             if b > a:  # taken, not sliced: some string functions of pyarrow misread arrays with an offset
                 yield batch.take(pa.array(np.arange(a, b)))
+        pa.default_memory_pool().release_unused()
 
 
 class IdTable:
     """Ids of already encoded strings, from which whole texts are put together.
 
     Subclasses say how a string splits into pieces that are encoded on their
-    own (``split``) and what a piece's ids are (``encode``). ``max_ids`` bounds
-    the table: it is emptied before a batch that finds it larger, so a worker's
-    memory does not grow with the number of texts.
+    own (``split``) and what a piece's ids are (``encode``). ``max_bytes`` bounds
+    the table, strings included: it is emptied before a batch that finds it
+    larger, so a worker's memory does not grow with the number of texts.
     """
 
-    def __init__(self, max_ids: int = 8_000_000):
-        self.max_ids = max_ids
+    def __init__(self, max_bytes: int = 64 << 20):
+        self.max_bytes = max_bytes
         self.clear()
 
+    def held_bytes(self) -> int:
+        """About what the table takes: its arrays, and each string with its entry."""
+        return self.letters + ENTRY_BYTES * len(self.rows) + self.first.nbytes + self.count.nbytes + self.pool.nbytes
+
     def split(self, strings: list[str]) -> dict[str, list[str]]:
         raise NotImplementedError
 
@@ -76,9 +85,10 @@ class IdTable:
 
     def clear(self) -> None:
         self.rows: dict[str, int] = {}
-        self.first = np.zeros(1 << 16, np.int64)
-        self.count = np.zeros(1 << 16, np.int64)
-        self.pool = np.zeros(1 << 20, np.uint32)
+        self.letters = 0
+        self.first = np.zeros(1 << 12, np.int64)
+        self.count = np.zeros(1 << 12, np.int64)
+        self.pool = np.zeros(1 << 14, np.uint32)
         self.used = 0
 
     def _add(self, strings: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
@@ -95,6 +105,7 @@ class IdTable:
         self.count[n : n + m] = counts
         self.used += len(ids)
         self.rows.update(zip(strings, range(n, n + m)))
+        self.letters += sum(map(len, strings))
 
     def _gather(self, rows: np.ndarray) -> np.ndarray:
         """The ids of these table rows, one after another."""
@@ -121,7 +132,7 @@ class IdTable:
 
     def parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Table row of every part of every text, and the offsets of each text's parts."""
-        if self.used > self.max_ids:
+        if self.held_bytes() > self.max_bytes:
             self.clear()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, WHOLE)
@@ -184,11 +195,14 @@ class Encoder(IdTable):
 
 
 def worker_encoder(definition: str, kind: type[IdTable] = Encoder) -> IdTable:
-    """This worker's encoder for a tokenizer definition, kept between tasks."""
+    """This worker's encoder for a tokenizer definition, kept until a task needs another."""
     state, key = worker_state(), kind.__name__ + hashlib.sha256(definition.encode()).hexdigest()
-    if key not in state:
-        state[key] = kind(definition)
-    return state[key]
+    held, encoder = state.pop("encoder", (None, None))
+    if held != key:
+        encoder = None  # freed before the next one is built
+        encoder = kind(definition)
+    state["encoder"] = key, encoder
+    return encoder
 
 
 def read_definition(tokenizer_path: str) -> str:
