@@ -85,6 +85,19 @@ def test_language_of_held_out_texts(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in strange} == {1: "und", 2: "xa"}
 
 
+def test_models_used_in_turn_keep_their_own_scores(spark):
+    """The same texts under swapped names: what workers remember of one model must not reach another."""
+    langs = list(SYLLABLES)
+    texts = [(i, speech(lang, i), lang) for i, lang in enumerate(langs * 20)]
+    swapped = dict(zip(langs, langs[1:] + langs[:1]))
+    kind = "doc_id long, text string, lang string"
+    for _ in range(3):
+        for rows in (texts, [(i, t, swapped[lang]) for i, t, lang in texts]):
+            table = spark.createDataFrame(rows, kind)
+            found = {r["doc_id"]: r["lang_pred"] for r in identify(table, train(table)).collect()}
+            assert found == {i: lang for i, _, lang in rows}
+
+
 def test_models_are_distributions(spark):
     """What may follow the start of a word, its end included, has probabilities that sum to one."""
     text = speech("xa", 1, 400)

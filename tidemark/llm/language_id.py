@@ -27,6 +27,7 @@ from tidemark.shipping import ship_by_value
 ship_by_value(__name__)
 
 ORDER = 4
+CACHED_WORDS = 250_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -222,7 +223,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> KneserNey:
 def cross_entropies(model: KneserNey, texts: pa.Array, cache: dict) -> tuple[np.ndarray, np.ndarray]:
     """Cross-entropy per letter of each text in each language, and its number of letters (0: nothing to score)."""
     codes, words, offsets = words_of(texts)
-    if len(cache.setdefault("rows", {})) > 2_000_000 or "scores" not in cache:
+    if len(cache.setdefault("rows", {})) > CACHED_WORDS or "scores" not in cache:
         cache |= {"rows": {"": 0}, "scores": np.zeros((1, len(model.languages) + 1))}
     new = [w for w in words if w not in cache["rows"]]
     if new:
@@ -249,10 +250,12 @@ def identify(
     whose cross-entropy exceeds ``reject_above`` (see :func:`calibrate`).
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    key = f"language-model-{id(model)}-{docs.sparkSession.sparkContext.applicationId}"
-
     def run(batches):
-        cache = worker_state().setdefault(key, {})
+        # Scores belong to one model, which its folder names; those of an earlier one are dropped.
+        state, folder = worker_state(), sent.value.folder
+        if state.get("language scores", (None,))[0] != folder:
+            state["language scores"] = folder, {}
+        cache = state["language scores"][1]
         languages = np.array([*sent.value.languages, "und"], object)
         for batch in slices(batches):
             if len(languages) == 1:
