@@ -104,6 +104,42 @@ def test_a_half_sent_batch_is_completed_without_repeats(spark, sf_small, project
     assert sorted(map(tuple, got.collect())) == sorted(("/".join(map(str, r[:3])), *r[3:]) for r in projections)
 
 
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 40])
+def test_discrepancies_equal_a_plain_sum(spark, sf_small, chunk_rows):
+    s, o = (spark.read.parquet(f"{sf_small}/{n}_records.parquet") for n in ("stock", "order"))
+    counts, orders = {}, {}
+    for r in sorted(topics.scan_stock(s).where("NOT tombstone").collect(), key=lambda r: [r[c] for c in ARRIVAL]):
+        counts.setdefault(r["key"], {})[r["checked_at"]] = r["quantity"]
+    for r in topics.scan_orders(o).where("NOT tombstone").collect():
+        orders.setdefault(r["key"], []).append((r["timestamp"], r["quantity"]))
+    want = {}
+    for key, held in counts.items():
+        times = sorted(held)
+        for before, at in zip(times, times[1:]):
+            ordered = math.fsum(q for t, q in orders.get(key, []) if before < t <= at)
+            want[key, at] = (held[at], before, held[before], ordered, held[at] - held[before] + ordered)
+    got = {(r["key"], r["checked_at"]): tuple(r[2:]) for r in topics.count_discrepancies(s, o, chunk_rows=chunk_rows).collect()}
+    assert got.keys() == want.keys() and any(w[3] for w in want.values())
+    for k, row in want.items():
+        assert got[k][1] == row[1] and [got[k][i] for i in (0, 2, 3, 4)] == pytest.approx([row[i] for i in (0, 2, 3, 4)], abs=1e-6)
+
+
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 100])
+def test_repartitioned_topics_keep_each_product_together_and_in_order(spark, sf_small, chunk_rows):
+    s, o = (spark.read.parquet(f"{sf_small}/{n}_records.parquet") for n in ("stock", "order"))
+    new = topics.repartition_topics(s, o, 12, chunk_rows=chunk_rows).cache()
+    old = topics.dedupe_landed_records(s, o)
+    same = ["topic", "key", "value", "timestamp", "timestampType"]
+    assert spark_rows(new, ["source_partition", "source_offset", *same]) == spark_rows(old, ["partition", "offset", *same])
+    assert topics.copartition_violations(new.where("topic = 'stock-stream'"), new.where("topic = 'order-stream'")).count() == 0
+    rows = sorted(new.collect(), key=lambda r: (r["topic"], r["partition"], r["offset"]))
+    assert {r["partition"] for r in rows} == set(range(12))
+    for a, b in zip(rows, rows[1:]):
+        if (a["topic"], a["partition"]) == (b["topic"], b["partition"]):
+            assert b["offset"] == a["offset"] + 1
+            assert (a["timestamp"], a["source_partition"], a["source_offset"]) < (b["timestamp"], b["source_partition"], b["source_offset"])
+
+
 def whole(v):
     return type(v) is int
 

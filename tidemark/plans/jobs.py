@@ -342,6 +342,20 @@ def retract_stale_projections(spark: SparkSession, folder: str) -> DataFrame:
     return stale
 
 
+def count_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each stock count with the one before and the orders in between; malformed records are quarantined."""
+    s, o, decoded = _staged(spark, folder, "count_discrepancies")
+    write_records(quarantine_decoded(decoded), f"{new_run_dir(spark, 'count_discrepancies')}/quarantine")
+    return topics.count_discrepancies(s, o, decoded)
+
+
+def repartition_topics(spark: SparkSession, folder: str, partitions: int = 12) -> DataFrame:
+    """Write both topics anew over ``partitions`` partitions and return the records."""
+    out = f"{new_run_dir(spark, 'repartition_topics')}/records"
+    write_records(topics.repartition_topics(*_records(spark, folder), partitions), out)
+    return spark.read.parquet(out)
+
+
 def keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope fold through the caller-supplied fold machinery."""
     return folds.envelope_fold(*_logs(spark, folder))

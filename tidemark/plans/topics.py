@@ -23,7 +23,7 @@ from tidemark.functions.codec import (
     encode_stock,
 )
 from tidemark.operators.joins import latest
-from tidemark.operators.keyed import SUM, running, summarize, total_of
+from tidemark.operators.keyed import SUM, Measure, plan_ranges, running, summarize, total, total_of
 from tidemark.plans import rules
 from tidemark.plans.atp import project_state
 from tidemark.plans.tables import fold_envelopes
@@ -201,6 +201,78 @@ def table_left_join_topics(stock_records: DataFrame, order_records: DataFrame) -
     )
 
 
+def count_discrepancies(
+    stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None, **scan_options
+) -> DataFrame:
+    """key, checked_at, quantity, previous_checked_at, previous_quantity, ordered, discrepancy.
+
+    One row per stock count with an earlier one, by ``checkedAt``, of its
+    product. ``ordered`` sums the orders created after the previous count and
+    up to this one; ``discrepancy`` is what the shelf holds beyond the previous
+    count less those orders: negative where stock is missing, positive where
+    more came in than was recorded. Of counts checked at the same time the last
+    arrived is used.
+
+    Counts and orders go on one time line per product. The order total at a
+    count, less that at the count before it, is what was ordered in between, so
+    no count has to be joined with the orders of its time.
+    """
+    log = topic_log(stock_records, order_records, keep_tombstones=False, decoded=decoded)
+    arrival = [F.col(c) for c in ORDER_BY]
+    counts = summarize(
+        log.where(F.col("stock").isNotNull()).withColumn("at", F.col("stock.checkedAt")), ["key", "at"],
+        [latest("last", F.col("stock.quantity"), arrival)],
+    )
+    none = F.lit(None)
+    # An order created just when a count was checked is part of that count, so it comes first.
+    line = log.where(F.col("order").isNotNull()).select(
+        "key", F.col("timestamp").alias("at"), F.lit(0).alias("is_count"), "topic", "partition", "offset",
+        F.col("order.quantity").alias("ordered"), none.cast("double").alias("counted"),
+    ).unionByName(
+        counts.select(
+            "key", "at", F.lit(1).alias("is_count"), none.cast("string").alias("topic"), none.cast("int").alias("partition"),
+            none.cast("long").alias("offset"), none.cast("double").alias("ordered"), F.col("last.v").alias("counted"),
+        )
+    )
+    position = F.unix_micros("at")
+    ranges = plan_ranges(line, "key", position, **scan_options)
+    totals = running(line, "key", ["at", "is_count", "topic", "partition", "offset"], total("sold", F.col("ordered")), ranges=ranges)
+    at_counts = totals.where("is_count = 1").select("key", "at", "counted", "sold", "sold_large")
+    previous = latest("previous", F.struct("counted", "sold", "sold_large"), [F.col("at")])
+    pairs = running(at_counts, "key", "at", [previous], inclusive=False, ranges=ranges).where(F.col("previous").isNotNull())
+    exact, large = (
+        F.coalesce(c, F.lit(0)) - F.coalesce(F.col(f"previous.v.{n}"), F.lit(0)) for n, c in (("sold", F.col("sold")), ("sold_large", F.col("sold_large")))
+    )
+    found = pairs.select(
+        "key", F.col("at").alias("checked_at"), F.col("counted").alias("quantity"), F.col("previous.o0").alias("previous_checked_at"),
+        F.col("previous.v.counted").alias("previous_quantity"), (exact.cast("double") + large).alias("ordered"),
+    )
+    return found.withColumn("discrepancy", F.col("quantity") - F.col("previous_quantity") + F.col("ordered"))
+
+
+def repartition_topics(stock_records: DataFrame, order_records: DataFrame, partitions: int, **scan_options) -> DataFrame:
+    """The records of both topics over ``partitions`` new partitions, a product's all in one.
+
+    Kafka's columns with the new ``partition`` and ``offset``, and
+    ``source_partition`` and ``source_offset``. Products are told by their
+    decoded key, so other spacing or escapes make no difference; records
+    without a valid key are dealt by their bytes. Offsets rise with the arrival
+    order from 0. Landed copies are left out and nothing else.
+    """
+    cols = T.RECORD_COLUMNS
+    both = T.dedupe_landed(stock_records.select(*cols).unionByName(order_records.select(*cols)))
+    product = decode_key(F.col("key"))
+    name = F.when(product["ok"], product["product"].cast("binary")).otherwise(F.coalesce(F.col("key"), F.col("offset").cast("string").cast("binary")))
+    placed = both.withColumns({"to": F.pmod(F.xxhash64(name), F.lit(partitions)).cast("int"), "old": F.struct("partition", "offset")})
+    one = Measure("nth", SUM, F.lit(1).cast("long"))
+    # A new partition is a key like any other: one with many records is numbered in ranges.
+    counted = running(placed, ["topic", "to"], ORDER_BY, [one], bucket_by=T.arrival_position(), **scan_options)
+    return counted.select(
+        "key", "value", "topic", F.col("to").alias("partition"), (F.col("nth") - 1).alias("offset"), "timestamp", "timestampType",
+        F.col("old.partition").alias("source_partition"), F.col("old.offset").alias("source_offset"),
+    )
+
+
 def producer_retries(
     stock_records: DataFrame, order_records: DataFrame, window_seconds: int = 60, **scan_options
 ) -> DataFrame:
