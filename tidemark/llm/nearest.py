@@ -5,8 +5,11 @@ lists a query needs depends on the vectors, so it is measured: a full scan for
 some of the queries tells in which lists their true neighbours lie. Within a
 probed list, rotated vectors are read a block of columns at a time; a
 candidate whose distance so far makes it too unlikely to enter the result is
-abandoned, so most candidates cost a few columns. What remains is scored on
-the original vectors in double precision.
+abandoned. What remains is scored on the original vectors in double precision.
+
+Neighbouring lists are searched in one task, one after the other. The
+neighbours found so far bound the search of the next list, and the task
+returns only the best of all its lists.
 """
 
 from __future__ import annotations
@@ -22,10 +25,17 @@ from tidemark.shipping import ship_by_value
 ship_by_value(__name__)
 
 LIST_ROWS = 2000
-BLOCK_ROWS = 8192
 COLUMNS = 16
 LEAST_PROBES = 32
 
+# What one task searches: neighbouring lists, cut where their vectors exceed the bytes, for so many queries at a time.
+GROUP_LISTS = 32
+BLOCK_BYTES = 2**25
+ASKED_ROWS = 10_000
+
+# Numbers in the largest matrix that a task or the driver holds beside the vectors.
+CELLS = 2**22
+
 
 class Index:
     """Rotation and list centres. One extra dimension turns the largest inner product into the smallest distance."""
@@ -42,6 +52,9 @@ class Index:
             np.add.at(sums, nearest, x)
             n = np.bincount(nearest, minlength=len(sums))
             self.centres = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], self.centres)
+        # Lists that lie next to each other along the widest axis get neighbouring numbers, and so share a task.
+        spread = self.centres - self.centres.mean(0)
+        self.centres = self.centres[np.argsort(spread @ np.linalg.eigh(spread.T @ spread)[1][:, -1])]
 
     def rotated(self, x: np.ndarray, query: bool = False) -> np.ndarray:
         more = np.zeros(len(x)) if query else np.sqrt(np.maximum(self.norm**2 - (x * x).sum(1), 0))
@@ -52,27 +65,65 @@ class Index:
         return (self.centres**2).sum(1) - 2 * rotated @ self.centres.T
 
     def lists(self, rotated: np.ndarray, probes: int) -> np.ndarray:
-        probes = min(probes, len(self.centres))
-        return np.argpartition(self.distances(rotated), probes - 1, axis=1)[:, :probes]
+        probes, step = min(probes, len(self.centres)), max(1, CELLS // len(self.centres))
+        parts = [np.argpartition(self.distances(rotated[at : at + step]), probes - 1, axis=1)[:, :probes] for at in range(0, len(rotated), step)]
+        return np.concatenate(parts) if parts else np.zeros((0, probes), np.int64)
 
 
-def scan(query: np.ndarray, x: np.ndarray, k: int, certainty: float) -> np.ndarray:
-    """Rows of ``x`` that may be among the ``k`` nearest to ``query``, both rotated."""
-    size, rows = x.shape[1], np.arange(len(x))
-    if len(x) <= k:
-        return rows
-    so_far, limit = np.zeros(len(x)), None
+def scan(queries: np.ndarray, x: np.ndarray, limit: np.ndarray, k: int, certainty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a row of ``x`` that may be among the query's ``k`` nearest, all rotated.
+
+    ``limit`` is the squared distance that each query's answers cannot exceed, infinite where none is known yet.
+    """
+    size, rows, limit = x.shape[1], np.arange(len(x)), limit.copy()
+    rounding = 1e-12 * ((queries**2).sum(1) + (x**2).sum(1).max())[:, None]
+    so_far = np.zeros((len(queries), len(x)))
     for at in range(0, size, COLUMNS):
         end = min(at + COLUMNS, size)
-        so_far = so_far + ((x[rows, at:end] - query[at:end]) ** 2).sum(1)
-        if limit is None:  # the distance of k likely rows bounds the k-th smallest
-            first = np.argpartition(so_far, k - 1)[:k]
-            limit = ((x[first] - query) ** 2).sum(1).max() * (1 + 1e-9)
+        q, part = queries[:, at:end], x[rows, at:end]
+        so_far += (q**2).sum(1)[:, None] + (part**2).sum(1) - 2 * q @ part.T
+        new = np.flatnonzero(np.isinf(limit))
+        if at == 0 and len(new) and len(x) >= k:  # the distance of k likely rows bounds the k-th smallest
+            first = np.argpartition(so_far[new], k - 1, axis=1)[:, :k]
+            limit[new] = ((x[first] - queries[new, None]) ** 2).sum(2).max(1)
         # A partial distance scaled to all dimensions exceeds the limit by this much only for true outsiders.
         slack = 1.0 if end == size else (1 + certainty / end**0.5) ** 2
-        keep = so_far * (size / end) <= limit * slack + 1e-12
-        rows, so_far = rows[keep], so_far[keep]
-    return rows
+        so_far[so_far * (size / end) > limit[:, None] * slack + rounding * (size / end)] = np.inf
+        left = (so_far < np.inf).any(0)
+        if not left.all():
+            rows, so_far = rows[left], so_far[:, left]
+    query, row = np.nonzero(so_far < np.inf)
+    return query, rows[row]
+
+
+def best_of_lists(index: Index, q: np.ndarray, probed: list, x: np.ndarray, ids: np.ndarray, lists: np.ndarray, k: int, certainty: float):
+    """``query, row, score`` of the ``k`` nearest rows of ``x`` to each query among the lists that it probes.
+
+    Equal scores go to the smaller of ``ids``. The lists are searched in turn, within the limits set by those before.
+    """
+    rotated, turned = index.rotated(x), index.rotated(q, True)
+    limit = np.full(len(q), np.inf)
+    asking, asked = np.repeat(np.arange(len(q)), [len(p) for p in probed]), np.concatenate(probed)
+    query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for one in np.unique(lists):
+        members, who = np.flatnonzero(lists == one), asking[asked == one]
+        step = max(1, CELLS // max(len(members), k * x.shape[1]))
+        for at in range(0, len(who), step):
+            some = who[at : at + step]
+            i, j = scan(turned[some], rotated[members], limit[some], k, certainty)
+            i, j = some[i], members[j]
+            for start in range(0, len(i), CELLS // x.shape[1] + 1):
+                part = slice(start, start + CELLS // x.shape[1] + 1)
+                query, row = np.concatenate([query, i[part]]), np.concatenate([row, j[part]])
+                score = np.concatenate([score, (x[j[part]] * q[i[part]]).sum(1)])
+        order = np.lexsort((ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        last = place == k - 1
+        # The squared distance of a rotated pair follows from its inner product.
+        limit[query[last]] = (q[query[last]] ** 2).sum(1) + index.norm**2 - 2 * score[last]
+        query, row, score = query[place < k], row[place < k], score[place < k]
+    return query, row, score
 
 
 def _matrix(column) -> np.ndarray:
@@ -158,40 +209,42 @@ def search(
         if len(index.value.centres) > probes:
             probes = max(probes, probes_needed(rows, one, index, k, recall, tried))
 
+    width = sizes["size"]
+
     def dealt(query: bool):
         def run(batches):
             for b in batches:
                 if b.num_rows:
-                    x = index.value.rotated(_matrix(b.column("v").to_pylist()), query)
+                    x = index.value.rotated(b.column("v").flatten().to_numpy().reshape(-1, width), query)
                     lists = index.value.lists(x, probes if query else 1)
                     yield pa.RecordBatch.from_arrays([*b.select(["id", "v"]).columns, pa.array(list(lists), pa.list_(pa.int64()))], ["id", "v", "lists"])
 
         return run
 
     kind = "id long, v array<double>, lists array<long>"
-    held = kept.select("id", "v").mapInArrow(dealt(False), kind).select("id", "v", F.explode("lists").alias("list"))
-    probed = one.select("id", "v").mapInArrow(dealt(True), kind).select("id", "v", F.explode("lists").alias("list"))
-    # One row per list: a large one is dealt over several blocks, and each block is searched on its own.
-    blocks = held.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    held = held.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    probed = probed.join(F.broadcast(blocks), "list").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    groups = F.explode(F.array_distinct(F.transform("lists", lambda one: F.floor(one / GROUP_LISTS)))).alias("group")
+    held = kept.select("id", "v").mapInArrow(dealt(False), kind).select("id", "v", "lists", groups)
+    probed = one.select("id", "v").mapInArrow(dealt(True), kind).select("id", "v", "lists", groups)
+    # A row per group of lists, at most one for every GROUP_LISTS centres: how often its vectors and its queries are cut.
+    blocks = held.groupBy("group").agg(F.ceil(F.count("*") * (8 * width) / BLOCK_BYTES).alias("blocks"))
+    turns = probed.groupBy("group").agg(F.ceil(F.count("*") / ASKED_ROWS).alias("turns"))
+    cuts = F.broadcast(blocks.join(turns, "group"))
+    dealt_by, each = F.xxhash64("id"), "explode(sequence(0L, {} - 1))"
+    held = held.join(cuts, "group").withColumn("block", F.pmod(dealt_by, "blocks")).withColumn("turn", F.expr(each.format("turns")))
+    probed = probed.join(cuts, "group").withColumn("turn", F.pmod(dealt_by, "turns")).withColumn("block", F.expr(each.format("blocks")))
 
     def nearest(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(held):
-            x, q, ids = _matrix(held["v"]), _matrix(asked["v"]), held["id"].to_numpy()
-            rotated, turned = index.value.rotated(x), index.value.rotated(q, True)
-            for i, query_id in enumerate(asked["id"]):
-                near = scan(turned[i], rotated, min(k + 1, len(x)), certainty)
-                score = (x[near] * q[i]).sum(1)
-                best = np.lexsort((ids[near], -score))[: k + 1]
-                out.append(pd.DataFrame({"query": query_id, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "vec_id": [], "score": []})
+        if asked.empty or held.empty:
+            return pd.DataFrame({"query": [], "vec_id": [], "score": []})
+        ids, lists = held["id"].to_numpy(), np.concatenate(held["lists"].to_list())
+        query, row, score = best_of_lists(index.value, _matrix(asked["v"]), asked["lists"].to_list(), _matrix(held["v"]), ids, lists, k + 1, certainty)
+        return pd.DataFrame({"query": asked["id"].to_numpy()[query], "vec_id": ids[row], "score": score})
 
+    by = ["group", "block", "turn"]
     found = (
-        probed.select("list", "block", "id", "v")
-        .groupBy("list", "block")
-        .cogroup(held.select("list", "block", "id", "v").groupBy("list", "block"))
+        probed.select(*by, "id", "v", "lists")
+        .groupBy(*by)
+        .cogroup(held.select(*by, "id", "v", "lists").groupBy(*by))
         .applyInPandas(nearest, "query long, vec_id long, score double")
     )
     order = [F.desc("score"), "vec_id"]
