@@ -7,7 +7,7 @@ import numpy as np
 
 from tests.llm.helpers import ODD_TEXTS, docs, words, work
 from tidemark.llm.language_id import calibrate, hashes, identify, train
-from tidemark.llm.personal_data import IDENTIFIER, emails, find_personal_data, redact
+from tidemark.llm.personal_data import IDENTIFIER, SIGNS, USES, emails, find_personal_data, pattern_of, redact, use_before
 from tidemark.llm.toxicity import Lexicon, fold, learn, score_toxicity
 
 #: Stand-ins for insults and for a harmless phrase that holds one.
@@ -176,3 +176,23 @@ def test_long_identifiers_are_found_whole(spark, scratch):
     clean = {r["doc_id"]: r["text"] for r in redact(table, find_personal_data(table, work(scratch))).collect()}
     assert all(clean[i] == "Then reach me at <id> instead" for i in tokens)
     assert not IDENTIFIER.search("a" * 2_000_000)
+
+
+def test_identifiers_are_found_where_no_seed_stands(spark, scratch):
+    """Access tokens and addresses made up for the test; a number behind a common word is no identifier."""
+    rng = random.Random(8)
+    tokens = {i: "".join(rng.choices("0123456789abcdef", k=40)) for i in range(100, 130)}
+    texts = {i: f"Please write the office at user{i}@mail.example about the bill" for i in range(60)}
+    texts |= {i: f'Then set token = "{t}" and the rest' for i, t in tokens.items()}
+    texts |= {i: f"We moved the {i}778899001122 to the shelf" for i in range(200, 220)}
+    table = docs(spark, texts)
+    clean = {r["doc_id"]: r["text"] for r in redact(table, find_personal_data(table, work(scratch))).collect()}
+    assert all(clean[i] == 'Then set token = "<id>" and the rest' for i in tokens)
+    assert all(clean[i] == texts[i] for i in range(200, 220))
+
+
+def test_uses_of_words_are_counted_as_they_stand_before_identifiers():
+    text = 'The id: 5 of token = "x", ab1cd  e\' f     g ' + "h" * 50_000 + " i"
+    ends = {m.end(): m[0] for m in USES.finditer(text)}
+    assert all(use_before(text, at) == ends.get(at, "") for at in range(len(text)) if text[at] not in SIGNS)
+    assert pattern_of('Token = "') == pattern_of('token ="') == 'token="_'

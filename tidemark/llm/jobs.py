@@ -114,7 +114,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = {f"n_{kind}": F.expr(f"CAST(size(filter(base, s -> s.kind = '{kind}')) AS LONG)") for kind in KINDS[:4]}
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("row")).join(found, "row", "left")
-    return rows.withColumns(counts).select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return rows.withColumns(counts).select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"), (F.size("spans") - F.size("base")).alias("n_id"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

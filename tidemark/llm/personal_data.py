@@ -1,17 +1,20 @@
 """Personal data: fixed formats first, then identifiers found by the contexts they share.
 
 Emails, IP addresses, card and phone numbers of fixed form are the seeds. The
-words in front of them are candidate patterns ("reach me at", "id="), and
-every identifier-like string after such words is an instance. Spark scores
-the graph of patterns and instances in turns: a pattern is as good as its
-instances, an instance as good as its patterns. Strings behind confident
-patterns are reported too.
+word in front of an identifier-like string, with the signs between them, is a
+candidate pattern (``at``, ``id=``, ``token: "``). Spark scores the graph of
+patterns and instances in turns. An instance is as good as its patterns and
+as its shape: the share of seeds among all strings of that shape. A pattern
+is as good as its instances, less its uses in front of ordinary words, so
+that ``the`` is no pattern however many numbers follow it. Strings behind
+confident patterns are reported too, also where no seed ever stood.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,8 +34,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[^0-9]+")
 #: An identifier: a whole run of six or more letters, digits and joining signs, with a digit among them.
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{6,}+")
-#: Up to two words and the signs between them and the identifier.
-CONTEXT = re.compile(r"(?:([^\W\d_]{1,24})[ ])?([^\W\d_]{1,24})([\x20:=#\"']{1,4})$")
+#: Signs between a word and what follows it, and every use of a word with one to four of them.
+SIGNS = " :=#\"'"
+USES = re.compile(rf"(?<![^\W\d_])[^\W\d_]++[{SIGNS}]{{1,4}}+(?![{SIGNS}])")
+#: Different uses that a task counts before it passes them on.
+MOST_USES = 200_000
 
 
 def luhn(digits: str) -> bool:
@@ -73,13 +79,22 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def context_of(text: str, start: int) -> list[str]:
-    """Patterns in front of a position: the last word with the signs after it, and the same with the word before."""
-    m = CONTEXT.search(text, max(0, start - 54), start)
-    if not m:
-        return []
-    last = m[2].lower() + "".join(m[3].split()) + ("_" if " " in m[3] else "")
-    return [last, f"{m[1].lower()} {last}"] if m[1] else [last]
+def use_before(text: str, start: int) -> str:
+    """The match of ``USES`` that ends at a position, empty if there is none."""
+    end = start
+    while end and text[end - 1] in SIGNS and start - end < 5:
+        end -= 1
+    first = end
+    while first and text[first - 1].isalnum() and not text[first - 1].isdecimal():
+        first -= 1
+    return text[first:start] if first < end < start < end + 5 else ""
+
+
+def pattern_of(use: str) -> str:
+    """The word without case and the signs, with one ``_`` for any white space."""
+    word = use.rstrip(SIGNS)
+    signs = use[len(word) :]
+    return instance_of(word) + "".join(signs.split()) + ("_" if " " in signs else "")
 
 
 def instance_of(found: str) -> str:
@@ -89,11 +104,29 @@ def instance_of(found: str) -> str:
 
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-HIT = pa.struct([*SPAN, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
-FOUND = "row long, base array<struct<kind string, start int, end int>>, hits array<struct<kind string, start int, end int, value string, patterns array<string>>>"
+HIT = pa.struct([*SPAN, ("value", pa.string()), ("pattern", pa.string())])
+USE = pa.struct([("pattern", pa.string()), ("n", pa.int64())])
+FOUND = (
+    "row string, base array<struct<kind string, start int, end int>>, "
+    "hits array<struct<kind string, start int, end int, value string, pattern string>>, uses array<struct<pattern string, n long>>"
+)
+
+
+def _found(rows, base, hits, uses) -> pa.RecordBatch:
+    columns = [pa.array(rows, pa.string()), pa.array(base, pa.list_(SPAN)), pa.array(hits, pa.list_(HIT)), pa.array(uses, pa.list_(USE))]
+    return pa.RecordBatch.from_arrays(columns, ["row", "base", "hits", "uses"])
+
+
+def _ordinary(uses: Counter) -> pa.RecordBatch:
+    """A record without a row name that holds how often each pattern stood before ordinary text."""
+    counts = Counter()
+    for use, n in uses.items():
+        counts[pattern_of(use)] += n
+    return _found([None], [[]], [[]], [[{"pattern": p, "n": n} for p, n in counts.items() if n > 0]])
 
 
 def _find(batches):
+    uses = Counter()
     for batch in slices(batches):
         base, hits = [], []
         for text in batch.column(1).to_pylist():
@@ -106,41 +139,68 @@ def _find(batches):
                     k += 1
                 if k == len(taken) or taken[k][0] >= m.end():
                     others.append(("id", *m.span()))
+            before = {a: use for _, a, _ in spans + others if (use := use_before(text, a))}
+            uses.update(USES.findall(text))
+            uses.subtract(before.values())
             base.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
             hits.append(
                 [
-                    {"kind": k, "start": a, "end": b, "value": instance_of(text[a:b]), "patterns": p}
+                    {"kind": k, "start": a, "end": b, "value": instance_of(text[a:b]), "pattern": pattern_of(before[a])}
                     for k, a, b in spans + others
-                    if (p := context_of(text, a))
+                    if a in before
                 ]
             )
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(base, pa.list_(SPAN)), pa.array(hits, pa.list_(HIT))], ["row", "base", "hits"]
-        )
+        yield _found(batch.column(0).to_pylist(), base, hits, [[]] * len(base))
+        if len(uses) > MOST_USES:
+            yield _ordinary(uses)
+            uses = Counter()
+    yield _ordinary(uses)
 
 
 def row_key(doc_id: str, text: str):
-    """Names a row by id and text, so that equal rows share their spans and others never do."""
-    return F.xxhash64(F.col(doc_id), F.col(text))
+    """Names a row by 128 bits of its id and text, so that equal rows share their spans and others never do."""
+    return F.concat_ws("-", F.hex(F.xxhash64(F.col(doc_id), F.col(text))), F.hex(F.xxhash64(F.col(text), F.col(doc_id))))
+
 
+def shape_of(value):
+    """Whether a string holds letters and digits, and whether it has 16 characters or more."""
+    return F.concat(
+        F.when(value.rlike(r"\p{L}"), "a").otherwise(""), F.when(value.rlike("[0-9]"), "0").otherwise(""), F.when(F.length(value) >= 16, "+").otherwise("")
+    )
 
-def score_patterns(hits: DataFrame, turns: int = 3, support: int = 5) -> DataFrame:
+
+def score_patterns(hits: DataFrame, uses: DataFrame, path: str, turns: int = 3, support: int = 5, least: float = 0.5) -> DataFrame:
     """``pattern, score``: how sure it is that what follows a pattern is personal.
 
-    ``hits`` has one row per ``pattern, value, seed``. Seeds keep the score 1.
-    A pattern scores the mean of its distinct instances, shrunk towards 0 by
-    one doubtful instance; patterns with fewer than ``support`` distinct
-    instances score 0. Other instances score as their best pattern.
+    ``hits`` has a row ``pattern, value, seed`` per identifier-like string,
+    ``uses`` the number ``n`` of ordinary strings behind a ``pattern``. A
+    pattern scores the mean of its distinct instances, shrunk towards 0 by one
+    doubtful instance, times the share of its uses before identifiers. Left out
+    are patterns where that share is below ``least``, which no score can then
+    reach, and those with fewer than ``support`` distinct instances. Seeds
+    score 1; the doubts that shape and best pattern leave about another
+    instance are multiplied. The graph is written to ``path``, which must be new.
     """
-    edges = hits.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")).persist()
-    known = edges.withColumn("score", F.col("seed"))
+    spark = hits.sparkSession
+    hits.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"), F.count("*").alias("n")).write.parquet(f"{path}/all")
+    edges = spark.read.parquet(f"{path}/all").withColumn("shape", shape_of(F.col("value")))
+    shapes = edges.groupBy("value", "shape").agg(F.max("seed").alias("seed")).groupBy("shape").agg(F.avg("seed").alias("alike"))
+    often = F.col("n") / (F.col("n") + F.coalesce("ordinary", F.lit(0)))
+    pure = (
+        edges.groupBy("pattern").agg(F.sum("n").alias("n"), F.count("*").alias("instances")).where(F.col("instances") >= support)
+        .join(uses.groupBy("pattern").agg(F.sum("n").alias("ordinary")), "pattern", "left")
+        .select("pattern", often.alias("share")).where(F.col("share") >= least)
+    )
+    # There are eight shapes at most.
+    own = edges.join(pure, "pattern").join(F.broadcast(shapes), "shape").select("pattern", "value", "share", F.greatest("seed", "alike").alias("own"))
+    own.write.parquet(f"{path}/graph")
+    graph = spark.read.parquet(f"{path}/graph")
+    known = graph.withColumn("score", F.col("own"))
     for turn in range(turns):
-        patterns = known.groupBy("pattern").agg(
-            F.when(F.count("*") >= support, F.sum("score") / (F.count("*") + 1)).otherwise(0.0).alias("score")
-        )
+        patterns = known.groupBy("pattern").agg((F.max("share") * F.sum("score") / (F.count("*") + 1)).alias("score"))
         if turn < turns - 1:
-            values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("score"))
-            known = edges.join(values, "value").withColumn("score", F.greatest("seed", "score"))
+            values = graph.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("best"))
+            known = graph.join(values, "value").withColumn("score", 1 - (1 - F.col("own")) * (1 - F.col("best")))
     return patterns
 
 
@@ -158,9 +218,12 @@ def find_personal_data(
     spark = docs.sparkSession
     rows = docs.select(row_key(doc_id, text).alias("row"), F.col(text).alias("text"))
     rows.mapInArrow(_find, FOUND).write.parquet(f"{work_dir}/found")
-    found = spark.read.schema(FOUND).parquet(f"{work_dir}/found").dropDuplicates(["row"])
-    hits = found.select("row", F.explode("hits").alias("hit")).select("row", "hit.*").withColumn("pattern", F.explode("patterns"))
-    sure = score_patterns(hits.select("pattern", "value", (F.col("kind") != "id").alias("seed"))).where(F.col("score") >= confident)
+    written = spark.read.schema(FOUND).parquet(f"{work_dir}/found")
+    found = written.where("row IS NOT NULL").dropDuplicates(["row"])
+    hits = found.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
+    uses = written.where("row IS NULL").select(F.explode("uses").alias("use")).select("use.*")
+    seeds = hits.select("pattern", "value", (F.col("kind") != "id").alias("seed"))
+    sure = score_patterns(seeds, uses, f"{work_dir}/patterns", least=confident).where(F.col("score") >= confident)
     added = (
         hits.where("kind = 'id'")
         .join(sure, "pattern")
