@@ -139,6 +139,42 @@ def decode_order(raw: Column) -> Column:
     return read_order(parse_json(raw, ORDER_WIRE), raw)
 
 
+# A JSON number and a UTC time to the second, as the whole text of a string.
+_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+
+
+def _repaired_quantity(v: Column) -> Column:
+    """The number in a VARIANT field, also where it was sent as a string; null if there is none."""
+    is_text, text = _json_string(v)
+    number = F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    quantity = F.when(is_text & text.rlike(_NUMBER), text.try_cast("double")).when(number, F.try_variant_get(v, "$", "double"))
+    return F.when(_finite(quantity), quantity)
+
+
+def _repaired_time(v: Column) -> Column:
+    """The time in a VARIANT field of epoch milliseconds, also where it was sent as a UTC time."""
+    is_text, text = _json_string(v)
+    named = F.try_to_timestamp(F.when(is_text & text.rlike(_UTC_TIME), text), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    whole = F.schema_of_variant(v) == F.lit("BIGINT")
+    return F.coalesce(_checked_at(F.unix_millis(named)), _checked_at(F.when(whole, F.try_variant_get(v, "$", "long"))))
+
+
+def repair_order(raw: Column) -> Column:
+    """struct(product, quantity) of an order value whose quantity may be a string; null if it has another fault."""
+    j = _single(parse_json(raw, "product: variant, quantity: variant"), raw)
+    (ok, product), quantity = _json_string(j["product"]), _repaired_quantity(j["quantity"])
+    return F.when(ok & quantity.isNotNull(), F.struct(product.alias("product"), quantity.alias("quantity")))
+
+
+def repair_stock(raw: Column) -> Column:
+    """struct(product, checkedAt, quantity) of a stock value whose number or time may be a string, else null."""
+    j = _single(parse_json(raw, "product: variant, checkedAt: variant, quantity: variant"), raw)
+    (ok, product), at, quantity = _json_string(j["product"]), _repaired_time(j["checkedAt"]), _repaired_quantity(j["quantity"])
+    fields = F.struct(product.alias("product"), at.alias("checkedAt"), quantity.alias("quantity"))
+    return F.when(ok & at.isNotNull() & quantity.isNotNull(), fields)
+
+
 def encode_key(product: Column) -> Column:
     """UTF-8 JSON bytes of the key record; null stays null."""
     return F.when(product.isNotNull(), F.to_json(F.struct(product.alias("product"))).cast("binary"))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import atp, folds, joins, reports, tables, topics
+from tidemark.plans import alike, atp, folds, joins, repair, reports, tables, topics
+from tidemark.schemas import COORDINATES
 from tidemark.session import new_run_dir
 from tidemark.sources.catalog import ORDER_LOG, ORDER_RECORDS, STOCK_LOG, STOCK_RECORDS, read_table
 from tidemark.sources.topics import (
@@ -356,6 +357,25 @@ def repartition_topics(spark: SparkSession, folder: str, partitions: int = 12) -
     return spark.read.parquet(out)
 
 
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the repairable records anew, leave the others in quarantine, and return the projections that this corrects."""
+    s, o, decoded = _staged(spark, folder, "replay_quarantine")
+    run = new_run_dir(spark, "replay_quarantine")
+    for records, kind in ((s, STOCK), (o, ORDER)):
+        write_records(repair.repaired_records(records, kind), f"{run}/repaired/{kind}")
+    repaired = [read_records(spark, f"{run}/repaired/{kind}") for kind in (STOCK, ORDER)]
+    done = repaired[0].unionByName(repaired[1]).select(*COORDINATES)
+    write_records(quarantine_decoded(decoded).join(done, COORDINATES, "anti"), f"{run}/quarantine")
+    return repair.corrected_projections(decoded, decode_topics(*repaired))
+
+
+def look_alike_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes that differ only in case, outer white space or Unicode form; malformed records are quarantined."""
+    s, o, decoded = _staged(spark, folder, "look_alike_products")
+    write_records(quarantine_decoded(decoded), f"{new_run_dir(spark, 'look_alike_products')}/quarantine")
+    return alike.look_alike_products(s, o, decoded)
+
+
 def keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope fold through the caller-supplied fold machinery."""
     return folds.envelope_fold(*_logs(spark, folder))
