@@ -6,9 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.helpers import ODD_TEXTS, docs, words, work
-from tidemark.llm.exact_dedup import mark_duplicates, split_directory
+from tidemark.llm.exact_dedup import drop_duplicates, index_texts, mark_duplicates, split_directory
 from tidemark.llm.near_dedup import LEAST, LeastShingles, near_duplicates
 
 
@@ -20,11 +21,11 @@ def test_directory_splits_only_overfull_buckets():
     assert split_directory({}, 3, 1) == [(0, 0)]
 
 
-@pytest.mark.parametrize("bucket_entries", [2, 1_000_000])
-def test_exact_duplicates(spark, scratch, bucket_entries):
+@pytest.mark.parametrize("bucket_keys", [1, 1_000_000])
+def test_exact_duplicates(spark, scratch, bucket_keys):
     texts = ODD_TEXTS | {20: "a b c", 21: "a  b\tc", 22: "ab c\n\n", 23: "A b c", 24: "a b c", 25: "abc"}
     table = docs(spark, texts).selectExpr("*", "1 AS key", "2 AS kept", "3 AS bucket")
-    found = {r["doc_id"]: r for r in mark_duplicates(table, work(scratch), bucket_entries=bucket_entries).collect()}
+    found = {r["doc_id"]: r for r in mark_duplicates(table, work(scratch), bucket_keys=bucket_keys).collect()}
     normal = {i: re.sub(r"[\x20\x09-\x0D]", "", t or "") for i, t in texts.items()}
     assert len(found) == len(texts)
     for i, r in found.items():
@@ -42,6 +43,26 @@ def test_exact_duplicates_of_odd_rows(spark, scratch):
     assert mark_duplicates(docs(spark, {}), work(scratch)).count() == 0
 
 
+def test_different_texts_with_one_key_are_chained(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.exact_dedup.F.xxhash64", lambda column: F.char_length(column).cast("long"))
+    rows = [(1, "ab"), (2, "a b"), (3, "cd"), (4, "c"), (5, "dc"), (6, "cd")]
+    index = {r["key"]: sorted((c["keep_id"], c["group_size"]) for c in r["chain"]) for r in index_texts(docs(spark, rows), work(scratch)).collect()}
+    assert index == {2: [(2, 2), (3, 2), (5, 1)], 1: [(4, 1)]}
+    found = mark_duplicates(docs(spark, rows), work(scratch))
+    assert {r["doc_id"]: r["keep_id"] for r in found.collect()} == {1: 2, 2: 2, 3: 3, 4: 4, 5: 5, 6: 3}
+
+
+def test_one_row_of_equal_texts_stays(spark, scratch):
+    rows = [(5, "same"), (5, "same"), (7, "sa me"), (7, "other"), (None, "alone"), (None, "other"), (8, None), (9, " ")]
+    table = docs(spark, rows).selectExpr("*", "'mine' AS kept", "doc_id AS id")
+    left = drop_duplicates(table, work(scratch))
+    assert left.columns == table.columns
+    assert sorted(((r["doc_id"], r["text"], r["kept"]) for r in left.collect()), key=repr) == [
+        (7, "other", "mine"), (7, "sa me", "mine"), (9, " ", "mine"), (None, "alone", "mine"),
+    ]
+    assert drop_duplicates(docs(spark, {}), work(scratch)).count() == 0
+
+
 def brute_force(texts, percent):
     sets = {}
     for i, t in texts.items():
