@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.exact_dedup import mark_duplicates
+from tidemark.llm.exact_dedup import drop_duplicates
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import find_personal_data, redact
@@ -29,12 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space, and one row of it if it is repeated."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    # Columns of the corpus may have any name, also those that the marks get.
-    held = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
-    marked = mark_duplicates(held, new_run_dir(spark, "exact_copies"))
-    kept = marked.where("kept").dropDuplicates(["text_sha256"])
-    return kept.select(*[F.col("others")[c].alias(c) if c in others else c for c in docs.columns])
+    return drop_duplicates(docs, new_run_dir(spark, "exact_copies"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
