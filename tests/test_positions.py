@@ -80,3 +80,36 @@ def test_stock_position(spark, scratch, table, request):
     found = run_in_parts(run_position, spark, folder, ("stock", "order", "shelf"), scratch)
     assert found.columns == ["product", "available", "stores", "shelf_units", "total"]
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr) and want
+
+
+def test_one_products_orders_are_decided_in_little_memory():
+    """Made-up orders of one product in many pieces, as a worker gets them."""
+    import tracemalloc
+    from types import SimpleNamespace
+
+    import numpy as np
+    import pandas as pd
+
+    from tidemark.streaming.promises import decide
+
+    pieces, rows = 60, 10_000
+
+    def chunks():
+        for piece in range(pieces):
+            at = np.arange(rows, dtype="int64") * pieces + piece
+            yield pd.DataFrame(
+                {
+                    "key": ["A"] * rows, "topic": [f"order-{i % 2}" for i in range(rows)], "partition": np.zeros(rows, "int32"),
+                    "offset": at, "at": at, "is_count": at == 0, "checked_at": at, "quantity": np.where(at == 0, 1000.0, 1.0),
+                }
+            )
+
+    kept = []
+    tracemalloc.start()
+    promised = orders = 0
+    for part in decide(("A",), chunks(), SimpleNamespace(exists=False, update=kept.append)):
+        promised, orders = promised + int(part["promised"].sum()), orders + len(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (orders, promised, kept) == (pieces * rows - 1, 1000, [(0, 1000.0, 1000.0)])
+    assert peak < 100 * pieces * rows
