@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
 from tests.test_streaming import cut_pair, write_parts
+from tidemark import schemas as S
 from tidemark.plans import jobs, topics
 from tidemark.session import new_run_dir
 from tidemark.sources.catalog import table_glob
@@ -187,3 +189,20 @@ def test_shelf_value_equals_a_replay_across_a_restart(spark, sf_small):
             write_parts(None, f"{run}/in/{name}", [parts[i]], start=i)
         got = run_shelf_value(spark, f"{run}/in/shelf", f"{run}/in/price", f"{run}/work")
     assert sorted(tuple(r)[:-1] for r in got.collect()) == sorted(want)
+
+
+def made_up_topics(spark):
+    """One record of each topic, made up for the test."""
+    key, at = b'{"product":"A"}', datetime(2026, 5, 4)
+    stock, order = b'{"product":"A","checkedAt":1,"quantity":5}', b'{"product":"A","quantity":2}'
+    return (
+        spark.createDataFrame([(key, stock, "stock-stream", 0, 0, at, 0)], S.TOPIC_RECORD),
+        spark.createDataFrame([(key, order, "order-stream", 0, 0, at, 0)] * 2, S.TOPIC_RECORD),
+    )
+
+
+def test_a_snapshot_moves_no_record_before_it_is_combined(spark):
+    now = topics.atp_symmetric_topics_as_of(*made_up_topics(spark), F.lit("2026-05-18 00:00:00 UTC").cast("timestamp"))
+    plan = now._jdf.queryExecution().toString()
+    assert "hashpartitioning(key" in plan and "hashpartitioning(topic" not in plan
+    assert [tuple(r) for r in now.collect()] == [("A", "A", 3.0)]

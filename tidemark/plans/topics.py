@@ -76,6 +76,13 @@ def atp_merged_topics(stock_records: DataFrame, order_records: DataFrame, decode
 def atp_symmetric_topics_snapshot(
     stock_records: DataFrame, order_records: DataFrame, decoded: DataFrame | None = None
 ) -> DataFrame:
+    """key, product, quantity: each product's current stock count less its current order.
+
+    The last record of a product is the same with and without landed copies.
+    So copies stay in, and each task combines its records before any are moved.
+    """
+    if decoded is None:
+        decoded = T.decode_topics(stock_records, order_records, deduplicate=False)
     log = topic_log(stock_records, order_records, keep_tombstones=True, decoded=decoded)
     return project_state(summarize(log, "key", rules.symmetric(ORDER_BY)), rules.last_values_projection())
 

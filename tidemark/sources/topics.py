@@ -122,17 +122,18 @@ def quarantine(records: DataFrame, kind: str, *, deduplicate: bool = True) -> Da
     return dedupe_landed(out) if deduplicate else out
 
 
-def decode_topic(records: DataFrame, kind: str) -> DataFrame:
+def decode_topic(records: DataFrame, kind: str, *, deduplicate: bool = True) -> DataFrame:
     """One topic decoded in one pass and deduplicated by coordinate.
 
     One row per distinct coordinate with a non-null key: coordinates,
     timestamp, ``side``, ``key`` (null if malformed), ``valid``,
     ``tombstone``, the typed value fields, and the raw bytes of malformed
     records only. Writing this once lets the quarantine and every rule read
-    typed columns instead of parsing JSON again.
+    typed columns instead of parsing JSON again. With ``deduplicate=False``
+    copies stay in and no record is moved.
     """
     # Dealing the records by coordinate first spreads the parsing evenly, whatever files they come from.
-    d = decode(dedupe_landed(records.where(F.col("key").isNotNull())), kind)
+    d = decode(dedupe_landed(records.where(F.col("key").isNotNull())) if deduplicate else records, kind)
     bad = ~F.col("valid")
     return d.select(
         "topic", "partition", "offset", "timestamp",
@@ -149,9 +150,11 @@ def decode_topic(records: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def decode_topics(stock_records: DataFrame, order_records: DataFrame) -> DataFrame:
+def decode_topics(stock_records: DataFrame, order_records: DataFrame, *, deduplicate: bool = True) -> DataFrame:
     """Both topics by :func:`decode_topic`; a coordinate includes its topic, so each is deduplicated on its own."""
-    return decode_topic(stock_records, STOCK).unionByName(decode_topic(order_records, ORDER))
+    return decode_topic(stock_records, STOCK, deduplicate=deduplicate).unionByName(
+        decode_topic(order_records, ORDER, deduplicate=deduplicate)
+    )
 
 
 def scan_decoded(decoded: DataFrame) -> DataFrame:
