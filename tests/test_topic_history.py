@@ -206,3 +206,10 @@ def test_a_snapshot_moves_no_record_before_it_is_combined(spark):
     plan = now._jdf.queryExecution().toString()
     assert "hashpartitioning(key" in plan and "hashpartitioning(topic" not in plan
     assert [tuple(r) for r in now.collect()] == [("A", "A", 3.0)]
+
+
+def test_repartitioning_parses_each_key_once(spark):
+    # The made-up tables are local, so their plan is read before it is computed on the spot.
+    new = topics.repartition_topics(*[t.repartition(1) for t in made_up_topics(spark)], 12)
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2
+    assert sorted((r["topic"], r["offset"]) for r in new.collect()) == [("order-stream", 0), ("stock-stream", 0)]

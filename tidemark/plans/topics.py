@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas as S
 from tidemark.functions.codec import (
+    KEY_WIRE,
     decode_envelope,
     decode_key,
     decode_order,
@@ -21,6 +22,8 @@ from tidemark.functions.codec import (
     encode_key,
     encode_order,
     encode_stock,
+    parse_json,
+    read_key,
 )
 from tidemark.operators.joins import latest
 from tidemark.operators.keyed import SUM, Measure, plan_ranges, running, summarize, total, total_of
@@ -267,13 +270,18 @@ def repartition_topics(stock_records: DataFrame, order_records: DataFrame, parti
     order from 0. Landed copies are left out and nothing else.
     """
     cols = T.RECORD_COLUMNS
-    both = T.dedupe_landed(stock_records.select(*cols).unionByName(order_records.select(*cols)))
-    product = decode_key(F.col("key"))
+    landed = stock_records.select(*cols).unionByName(order_records.select(*cols))
+    product = read_key(F.col("json"), F.col("key"))
     name = F.when(product["ok"], product["product"].cast("binary")).otherwise(F.coalesce(F.col("key"), F.col("offset").cast("string").cast("binary")))
-    placed = both.withColumns({"to": F.pmod(F.xxhash64(name), F.lit(partitions)).cast("int"), "old": F.struct("partition", "offset")})
+    # A key is parsed once: expressions do not cross the explode.
+    parsed = landed.select("*", F.explode(F.array(parse_json(F.col("key"), KEY_WIRE))).alias("json"))
+    dealt = parsed.select(*cols, F.pmod(F.xxhash64(name), F.lit(partitions)).cast("int").alias("to"))
+    # A new partition is a key like any other: one with many records is numbered in ranges. They are found among
+    # all landed records, which takes no more than keys and times; a few copies do not matter there.
+    ranges = plan_ranges(dealt, ["topic", "to"], T.arrival_position(), **scan_options)
+    placed = T.dedupe_landed(dealt).withColumn("old", F.struct("partition", "offset"))
     one = Measure("nth", SUM, F.lit(1).cast("long"))
-    # A new partition is a key like any other: one with many records is numbered in ranges.
-    counted = running(placed, ["topic", "to"], ORDER_BY, [one], bucket_by=T.arrival_position(), **scan_options)
+    counted = running(placed, ["topic", "to"], ORDER_BY, [one], ranges=ranges)
     return counted.select(
         "key", "value", "topic", F.col("to").alias("partition"), (F.col("nth") - 1).alias("offset"), "timestamp", "timestampType",
         F.col("old.partition").alias("source_partition"), F.col("old.offset").alias("source_offset"),
