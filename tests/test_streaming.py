@@ -299,3 +299,21 @@ def test_changelog_compaction_keeps_the_table(spark, scratch):
     assert {r["batch"] for r in read_changes(spark, f"{scratch}/sink").collect()} == {2, 3}
     assert compact(spark, f"{scratch}/sink", "key") == 3
     assert sorted(tuple(r) for r in read_table(spark, f"{scratch}/sink", "key").collect()) == rows
+
+
+def test_state_lies_on_disk_unless_the_session_names_a_store(spark, scratch):
+    """With Spark's default store all state would be on the heap."""
+    from tidemark.streaming.sinks import STATE_STORE
+
+    name = f"{STATE_STORE}.providerClass"
+    own = spark.conf.get(name)
+    spark.conf.unset(name)
+    try:
+        write_parts(None, f"{scratch}/in", [pa.table({"seq": [1, 2], "key": ["A", "A"]})])
+        rows = spark.readStream.schema("seq long, key string").parquet(f"{scratch}/in").dropDuplicates(["key"])
+        assert SJ.run_append(rows, f"{scratch}/work", spark).count() == 1
+        assert spark.conf.get(name, None) is None
+    finally:
+        spark.conf.set(name, own)
+    kept = [f for _, _, files in os.walk(f"{scratch}/work/checkpoint/rows/state") for f in files]
+    assert any(f.endswith(".zip") for f in kept) and not any(f.endswith(".delta") for f in kept)
