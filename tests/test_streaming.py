@@ -1,5 +1,6 @@
 """Streams equal batch, however the input is cut into micro-batches and across restarts."""
 
+import datetime as dt
 import os
 import random
 
@@ -317,3 +318,33 @@ def test_state_lies_on_disk_unless_the_session_names_a_store(spark, scratch):
         spark.conf.set(name, own)
     kept = [f for _, _, files in os.walk(f"{scratch}/work/checkpoint/rows/state") for f in files]
     assert any(f.endswith(".zip") for f in kept) and not any(f.endswith(".delta") for f in kept)
+
+
+@pytest.mark.parametrize("groups", [None, 4])
+def test_keys_share_state_rows_and_keep_their_own_states(spark, scratch, groups):
+    """Made-up logs in two micro-batches: every product keeps its count although few state rows hold them all."""
+    from tidemark import schemas as S
+    from tidemark.plans import rules
+    from tidemark.sources.logs import merge_logs
+    from tidemark.streaming import running
+
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    keys = [f"k{i}" for i in range(60)]
+    spark.createDataFrame([(i, k, (k, at, float(i))) for i, k in enumerate(keys)], S.STOCK_LOG).write.parquet(f"{scratch}/stock/0")
+    spark.createDataFrame([], S.ORDER_LOG).write.parquet(f"{scratch}/order/0")
+    seen = []
+
+    def step():
+        merged = merge_logs(*[SJ.read_log_stream(spark, f"{scratch}/{n}/*") for n in ("stock", "order")])
+        writer = running.write_running(
+            merged, ["key"], ["seq"], rules.symmetric(), lambda rows, n: seen.append(rows.select("key", "s.v.quantity", "o.v.quantity").collect()),
+            ["key", "seq", "side"], groups=groups,
+        )
+        query = writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert step() == (groups or len(keys))
+    spark.createDataFrame([(100 + i, k, (k, 1.0)) for i, k in enumerate(keys)], S.ORDER_LOG).write.parquet(f"{scratch}/order/1")
+    step()
+    assert sorted(map(tuple, seen[1])) == sorted((k, float(i), 1.0) for i, k in enumerate(keys))
