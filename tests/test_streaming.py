@@ -348,3 +348,13 @@ def test_keys_share_state_rows_and_keep_their_own_states(spark, scratch, groups)
     spark.createDataFrame([(100 + i, k, (k, 1.0)) for i, k in enumerate(keys)], S.ORDER_LOG).write.parquet(f"{scratch}/order/1")
     step()
     assert sorted(map(tuple, seen[1])) == sorted((k, float(i), 1.0) for i, k in enumerate(keys))
+
+
+def test_a_hot_keys_records_are_combined_before_they_are_moved():
+    import pandas as pd
+
+    from tidemark.streaming.running import _partial
+
+    chunks = [pd.DataFrame({"k": ["hot"] * 1000, "last": [f"{c}{i:04d} {{}}" for i in range(1000)], "n": ["1"] * 1000}) for c in "ab"]
+    moved = pd.concat(_partial(["k", "last", "n"], 1, ["max", "sum"])(iter(chunks)))
+    assert moved.values.tolist() == [["hot", "b0999 {}", "2000"]]
