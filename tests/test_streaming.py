@@ -358,3 +358,23 @@ def test_a_hot_keys_records_are_combined_before_they_are_moved():
     chunks = [pd.DataFrame({"k": ["hot"] * 1000, "last": [f"{c}{i:04d} {{}}" for i in range(1000)], "n": ["1"] * 1000}) for c in "ab"]
     moved = pd.concat(_partial(["k", "last", "n"], 1, ["max", "sum"])(iter(chunks)))
     assert moved.values.tolist() == [["hot", "b0999 {}", "2000"]]
+
+
+def test_only_hot_keys_are_folded_in_ranges(spark, scratch):
+    """Made-up numbers: the other keys' records lie far apart, yet each key is folded at once."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from tidemark.operators.fold import keyed_fold_stream
+    from tidemark.operators.keyed import plan_ranges
+
+    keys = ["hot"] * 3000 + [f"k{i % 20}" for i in range(200)]
+    write_parts(None, f"{scratch}/in", [pa.table({"key": keys, "seq": [i * 7919 % 3200 for i in range(3200)]})])
+    ranges = plan_ranges(spark.read.parquet(f"{scratch}/in"), "key", F.col("seq"), chunk_rows=500)
+    folded = keyed_fold_stream(
+        spark.readStream.schema("key string, seq long").parquet(f"{scratch}/in"), "key", "seq",
+        lambda state, rows: {"n": len(rows), "folds": 1}, T.StructType.fromDDL("n long, folds long"),
+        merge=lambda a, b: {c: a[c] + b[c] for c in a}, ranges=ranges,
+    )
+    got = {r["key"]: (r["n"], r["folds"]) for r in SJ.run_updates(folded, f"{scratch}/work", "key", spark, mode="append").collect()}
+    assert got.pop("hot") == (3000, 6) and len(got) == 20 and set(got.values()) == {(10, 1)}

@@ -22,6 +22,7 @@ folded in parallel, and the few range states per key are merged in order.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -29,11 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, plan_ranges
+from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, Ranges, plan_ranges
 from tidemark.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+# State rows that all keys of a stream share: Spark calls the merging function once for each, which costs far more than a key.
+STATE_GROUPS = 1 << 14
+
 State = dict
 Step = Callable[[State | None, pd.DataFrame], State]
 Merge = Callable[[State, State], State]
@@ -46,9 +50,10 @@ def _runs(pdf: pd.DataFrame, group_cols: list[str]):
     g = pdf[group_cols]
     change = (g != g.shift()).any(axis=1).to_numpy()
     change[0] = True
-    starts = list(change.nonzero()[0]) + [len(pdf)]
-    for a, b in zip(starts[:-1], starts[1:]):
-        yield tuple(pdf.iloc[a][c] for c in group_cols), pdf.iloc[a:b]
+    starts = change.nonzero()[0]
+    values = zip(*[pdf[c].iloc[starts].tolist() for c in group_cols])
+    for gkey, a, b in zip(values, starts, [*starts[1:], len(pdf)]):
+        yield gkey, pdf.iloc[a:b]
 
 
 def _fold_partitions(group_cols: list[str], step: Step, zero: State | None, out_fields: list[str]):
@@ -191,17 +196,21 @@ def _fold_share(group_cols: list[str], order: list[str], step: Step, zero: State
 
 
 def _merge_step(keys: list[str], merge: Merge, schema: T.StructType):
-    """Merges the folded ranges of a micro-batch, in arrival order, into the key's stored state."""
+    """Merges the folded ranges of a micro-batch, in arrival order, into the stored states of a group of keys."""
     fields = [f.name for f in schema.fields]
 
-    def run(key: tuple, chunks, state):
-        current = dict(zip(fields, state.get)) if state.exists else None
+    def run(group: tuple, chunks, state):
+        held = pickle.loads(state.get[0]) if state.exists else {}
+        changed: dict[tuple, dict] = {}
         ranges = pd.concat(list(chunks), ignore_index=True).sort_values("__range", ignore_index=True)
-        for row in ranges[fields].to_dict("records"):
-            later = {f.name: _plain(row[f.name], f.dataType) for f in schema.fields}
-            current = later if current is None else merge(current, later)
-        state.update(tuple(_plain(current.get(f.name), f.dataType) for f in schema.fields))
-        yield pd.DataFrame([[*key, *[current.get(f) for f in fields]]], columns=keys + fields)
+        places = zip(*[ranges[k].tolist() for k in keys])
+        for key, row in zip(places, zip(*[ranges[f].tolist() for f in fields])):
+            later = {f.name: _plain(v, f.dataType) for f, v in zip(schema.fields, row)}
+            earlier = changed[key] if key in changed else dict(zip(fields, held[key])) if key in held else None
+            changed[key] = later if earlier is None else merge(earlier, later)
+        new = {key: tuple(_plain(s.get(f.name), f.dataType) for f in schema.fields) for key, s in changed.items()}
+        state.update((pickle.dumps(held | new),))
+        yield pd.DataFrame([[*key, *values] for key, values in new.items()], columns=keys + fields, dtype=object)
 
     return run
 
@@ -217,6 +226,7 @@ def keyed_fold_stream(
     merge: Merge | None = None,
     position: Column | None = None,
     range_width: int | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """The fold on a stream: per-key state carried across micro-batches.
 
@@ -228,7 +238,9 @@ def keyed_fold_stream(
     folded per range of so many positions (``position`` is by default the
     first order column) and only the ranges' states meet. The ranges spread
     over all tasks, so each holds its even share of the micro-batch, even if
-    one key has most of it. Otherwise a task holds all of a key's records.
+    one key has most of it. With ``ranges`` (see ``plan_ranges``) instead, only
+    hot keys are cut and each other key is folded at once. Without either a
+    task holds all of a key's records.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -236,15 +248,19 @@ def keyed_fold_stream(
     order = [order] if isinstance(order, str) else list(order)
     state_fields = list(state_schema.fields)
     out_schema = T.StructType([df.schema[k] for k in keys] + state_fields)
-    if merge is None or range_width is None:
+    if merge is None or (range_width is None and ranges is None):
         return df.groupBy(*keys).applyInPandasWithState(
             _stream_step(order, keys, step, zero, state_schema), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
         )
     names = [*keys, "__range"]
-    ranged = df.withColumn("__range", F.floor((F.col(order[0]) if position is None else position) / F.lit(range_width)).cast("long"))
+    if ranges is None:
+        ranged = df.withColumn("__range", F.floor((F.col(order[0]) if position is None else position) / F.lit(range_width)).cast("long"))
+    else:
+        ranged = ranges.assign(df).withColumnRenamed("__bucket", "__range")
     folded = ranged.repartition(*names).mapInPandas(
         _fold_share(names, order, step, zero, state_schema.names), T.StructType([ranged.schema[c] for c in names] + state_fields)
     )
-    return folded.groupBy(*keys).applyInPandasWithState(
-        _merge_step(keys, merge, state_schema), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    grouped = folded.withColumn("__group", F.pmod(F.xxhash64(*keys), F.lit(STATE_GROUPS)))
+    return grouped.groupBy("__group").applyInPandasWithState(
+        _merge_step(keys, merge, state_schema), out_schema, "held binary", "append", GroupStateTimeout.NoTimeout
     )

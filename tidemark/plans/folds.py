@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark import schemas as S
 from tidemark.operators.fold import keyed_fold, keyed_fold_stream
+from tidemark.operators.keyed import Ranges
 from tidemark.plans.tables import merged_envelopes
 from tidemark.shipping import ship_by_value
 
@@ -41,14 +42,10 @@ EMPTY = {"s_present": False, "o_present": False}
 def envelope_step(state: dict | None, rows: pd.DataFrame) -> dict:
     """Each record replaces its own half and keeps the other."""
     state = dict(state or EMPTY)
-    stock_rows = rows[rows["s_present"].astype(bool)]
-    if len(stock_rows):
-        last = stock_rows.iloc[-1]
-        state.update({f: last[f] for f in _STOCK_FIELDS}, s_present=True)
-    order_rows = rows[rows["o_present"].astype(bool)]
-    if len(order_rows):
-        last = order_rows.iloc[-1]
-        state.update({f: last[f] for f in _ORDER_FIELDS}, o_present=True)
+    for present, fields in (("s_present", _STOCK_FIELDS), ("o_present", _ORDER_FIELDS)):
+        places = rows[present].to_numpy(bool).nonzero()[0]
+        if len(places):
+            state.update({f: rows[f].iat[places[-1]] for f in fields} | {present: True})
     return state
 
 
@@ -102,10 +99,10 @@ def envelope_fold(stock_log: DataFrame, order_log: DataFrame, **fold_options) ->
     return _envelope_columns(folded)
 
 
-def envelope_fold_updates(stock_log: DataFrame, order_log: DataFrame, range_width: int | None = None) -> DataFrame:
+def envelope_fold_updates(stock_log: DataFrame, order_log: DataFrame, ranges: Ranges | None = None) -> DataFrame:
     """The envelope fold on streaming logs: key, stock, order per touched product and micro-batch."""
     folded = keyed_fold_stream(
         _flat_envelopes(stock_log, order_log), "key", "seq", envelope_step, ENVELOPE_STATE, zero=EMPTY,
-        merge=envelope_merge, range_width=range_width,
+        merge=envelope_merge, ranges=ranges,
     )
     return _envelope_columns(folded)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas as S
 from tidemark.functions.projection import available
 from tidemark.operators.joins import latest
-from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, summarize
+from tidemark.operators.keyed import DEFAULT_CHUNK_ROWS, plan_ranges, summarize
 from tidemark.plans import atp, folds, tables
 from tidemark.plans import topics as TP
 from tidemark.plans.atp import project_state
@@ -164,19 +164,15 @@ def run_atp(spark: SparkSession, rule: str, stock_path: str, order_path: str, wo
     raise ValueError("rule must be cumulative, merged or symmetric")
 
 
-def range_width(spark: SparkSession, stock_path: str, order_path: str, rows: int = DEFAULT_CHUNK_ROWS) -> int:
-    """Sequence numbers that hold about ``rows`` records, as far as the logs have been written."""
-    seqs = spark.read.parquet(stock_path).select("seq").unionByName(spark.read.parquet(order_path).select("seq"))
-    first, last, n = seqs.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
-    return rows * max(1, (last - first) // n) if n else rows
-
-
 def run_keyed_fold(
     spark: SparkSession, stock_path: str, order_path: str, work_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, **options
 ) -> DataFrame:
     """The envelope fold maintained per micro-batch; returns the latest state per key."""
     s, o = read_log_stream(spark, stock_path, **options), read_log_stream(spark, order_path, **options)
-    updates = folds.envelope_fold_updates(s, o, range_width(spark, stock_path, order_path, chunk_rows))
+    # Keys are counted in what has been written so far; one that grows hot later is cut from the next start on.
+    written = spark.read.parquet(stock_path).select("key", "seq").unionByName(spark.read.parquet(order_path).select("key", "seq"))
+    ranges = plan_ranges(written, "key", F.col("seq"), chunk_rows=chunk_rows)
+    updates = folds.envelope_fold_updates(s, o, ranges)
     return run_updates(updates, work_dir, "key", spark, mode="append")
 
 
