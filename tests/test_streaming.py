@@ -378,3 +378,11 @@ def test_only_hot_keys_are_folded_in_ranges(spark, scratch):
     )
     got = {r["key"]: (r["n"], r["folds"]) for r in SJ.run_updates(folded, f"{scratch}/work", "key", spark, mode="append").collect()}
     assert got.pop("hot") == (3000, 6) and len(got) == 20 and set(got.values()) == {(10, 1)}
+
+
+def test_records_are_compared_with_their_copies_once(spark, sf_small, scratch):
+    """The query behind the decoding holds the projections' state alone, no coordinates."""
+    paths = [f"{sf_small}/{n}_records.parque[t]" for n in ("stock", "order")]
+    SJ.run_atp_topics(spark, "cumulative", *paths, scratch)
+    operators = {job: len(os.listdir(f"{scratch}/checkpoint/{job}/state")) for job in ("decoded", "projections")}
+    assert operators == {"decoded": 2, "projections": 1}

@@ -129,6 +129,24 @@ def run_append(rows: DataFrame, work_dir: str, spark: SparkSession, name: str =
     return spark.read.parquet(path)
 
 
+def stage(rows: DataFrame, work_dir: str, spark: SparkSession, name: str) -> DataFrame:
+    """Run an append-mode query and return its output as a stream for the queries behind it.
+
+    They find each row once, without decoding or deduplicating it again. Read
+    without limits, so that a micro-batch holds whole micro-batches of this
+    query and the arrival order is kept.
+    """
+    run_append(rows, work_dir, spark, name)
+    return spark.readStream.schema(rows.schema).parquet(f"{_paths(work_dir)[1]}/{name}")
+
+
+def stage_topics(spark: SparkSession, stock_records: DataFrame, order_records: DataFrame, work_dir: str) -> DataFrame:
+    """Decode both topics once, write the quarantine and return the ``decode_topics`` rows as a stream."""
+    decoded = stage(T.decode_topics(stock_records, order_records), work_dir, spark, "decoded")
+    run_append(T.quarantine_decoded(decoded), work_dir, spark, "quarantine")
+    return decoded
+
+
 def run_order_totals(spark: SparkSession, order_path: str, work_dir: str, **options) -> DataFrame:
     return run_updates(tables.order_totals(read_log_stream(spark, order_path, **options)), work_dir, "key", spark)
 
@@ -213,12 +231,7 @@ def run_atp_topics(spark: SparkSession, rule: str, stock_path: str, order_path:
     ck, sink = _paths(work_dir)
     s = T.read_records_stream(spark, stock_path, **options)
     o = T.read_records_stream(spark, order_path, **options)
-    run_available_now(
-        spark,
-        TP.quarantine_malformed(s, o).writeStream.outputMode("append").format("parquet")
-        .option("path", f"{sink}/quarantine"),
-        f"{ck}/quarantine",
-    )
+    decoded = stage_topics(spark, s, o, work_dir)
     out = f"{sink}/{S.PROJECTION_TOPIC}"
     if rule == "symmetric":
         lead = ("source_topic", "partition", "offset")
@@ -228,14 +241,14 @@ def run_atp_topics(spark: SparkSession, rule: str, stock_path: str, order_path:
             return TP.projection_records(rows.withColumnRenamed("topic", "source_topic"), *lead)
 
         written = run_latest_join(
-            spark, TP.topic_log(s, o), ["key"], S.ARRIVAL_ORDER, S.SIDE_STOCK, S.SIDE_ORDER, work_dir, records,
+            spark, TP.topic_log(s, o, decoded=decoded), ["key"], S.ARRIVAL_ORDER, S.SIDE_STOCK, S.SIDE_ORDER, work_dir, records,
             bucket_by=T.arrival_position(),
         )
         return written.select(F.col("source_topic").alias("topic"), "partition", "offset", "projection.*")
     if rule == "cumulative":
-        updates = TP.atp_cumulative_topics(s, o)
+        updates = TP.atp_cumulative_topics(s, o, decoded)
     elif rule == "merged":
-        updates = TP.atp_merged_topics(s, o)
+        updates = TP.atp_merged_topics(s, o, decoded)
     else:
         raise ValueError("rule must be cumulative, merged or symmetric")
     run_available_now(spark, updates.writeStream.outputMode("update").foreachBatch(_ProjectionSink(out)), f"{ck}/projections")
