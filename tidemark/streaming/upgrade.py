@@ -18,7 +18,7 @@ from tidemark.plans import topics as TP
 from tidemark.session import new_run_dir
 from tidemark.sources import topics as T
 from tidemark.sources.catalog import ORDER_RECORDS, STOCK_RECORDS, table_glob
-from tidemark.streaming.jobs import current_projections, read_log_stream, run_append
+from tidemark.streaming.jobs import current_projections, read_log_stream, stage_topics
 from tidemark.streaming.running import run_latest_join
 
 
@@ -28,7 +28,9 @@ def current_values(stock_records: DataFrame, order_records: DataFrame, cut: Colu
     Records created later take no part. A deleted value leaves no row.
     """
     upto = F.col("timestamp") <= cut
-    log = TP.topic_log(stock_records.where(upto), order_records.where(upto))
+    # Copies do not change a product's last record, so none have to be found.
+    decoded = T.decode_topics(stock_records.where(upto), order_records.where(upto), deduplicate=False)
+    log = T.merged_decoded(decoded)
     state = summarize(log, "key", rules.symmetric(S.ARRIVAL_ORDER))
 
     def side(measure: str, name: str) -> DataFrame:
@@ -46,12 +48,12 @@ def run_upgraded(
 
     ``saved`` holds :func:`current_values` as Parquet. ``work_dir`` is new for a
     new job; call again with the same one to resume. ``options`` limit the
-    micro-batches of the topics; the saved state is read whole by the first.
+    micro-batches in which the topics are decoded.
     """
     later = F.col("timestamp") > cut
     s, o = (T.read_records_stream(spark, path, **options).where(later) for path in (stock_path, order_path))
-    run_append(TP.quarantine_malformed(s, o), work_dir, spark, "quarantine")
-    merged = read_log_stream(spark, saved).unionByName(TP.topic_log(s, o))
+    decoded = stage_topics(spark, s, o, work_dir)
+    merged = read_log_stream(spark, saved).unionByName(TP.topic_log(s, o, decoded=decoded))
 
     def emitted(pairs: DataFrame) -> DataFrame:
         return current_projections(pairs.where(later), "topic", "partition", "offset")
