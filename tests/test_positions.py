@@ -113,3 +113,21 @@ def test_one_products_orders_are_decided_in_little_memory():
     tracemalloc.stop()
     assert (orders, promised, kept) == (pieces * rows - 1, 1000, [(0, 1000.0, 1000.0)])
     assert peak < 100 * pieces * rows
+
+
+def test_one_call_keeps_many_stores_and_products():
+    """Made-up shelves of a group: one replaced, one deleted, one new."""
+    import json
+    from types import SimpleNamespace
+
+    import pandas as pd
+
+    from tidemark.streaming.position import replace_units
+
+    rows = [("A", 1, 5, 0, 1, "7"), ("A", 1, 6, 0, 2, "9"), ("B", 1, 5, 0, 3, None), ("C", 2, 5, 0, 4, "1")]
+    chunk = pd.DataFrame(rows, columns=["product", "store", "at", "partition", "offset", "units"])
+    kept = []
+    state = SimpleNamespace(exists=True, get=(json.dumps([["A", 1, "4"], ["B", 1, "2"], ["D", 3, "8"]]),), update=kept.append)
+    (changes,) = replace_units((0,), iter([chunk]), state)
+    assert changes.values.tolist() == [["A", 0, "5"], ["B", -1, "-2"], ["C", 1, "1"]]
+    assert sorted(json.loads(kept[0][0])) == [["A", 1, "9"], ["C", 2, "1"], ["D", 3, "8"]]
