@@ -108,7 +108,17 @@ def decode_object(raw: Column, fields: dict[str, str]) -> Column:
     A field's type is ``string``, ``long``, ``double`` (finite) or ``strings``
     (a list without nulls). Every field must be present and of its type.
     """
-    j = _single(parse_json(raw, ", ".join(f"{name}: {WIRE_TYPES[kind]}" for name, kind in fields.items())), raw)
+    return read_object(parse_json(raw, object_wire(fields)), raw, fields)
+
+
+def object_wire(fields: dict[str, str]) -> str:
+    """The fields of :func:`decode_object` as ``parse_json`` takes them."""
+    return ", ".join(f"{name}: {WIRE_TYPES[kind]}" for name, kind in fields.items())
+
+
+def read_object(parsed: Column, raw: Column, fields: dict[str, str]) -> Column:
+    """:func:`decode_object` of a record already parsed."""
+    j = _single(parsed, raw)
     ok, values = j.isNotNull(), []
     for name, kind in fields.items():
         value = j[name]

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
-from tidemark.functions.codec import decode_object
+from tidemark.functions.codec import object_wire, parse_json, read_object
 from tidemark.operators.joins import merge_sides
 from tidemark.session import new_run_dir
 from tidemark.sources import topics as T
 from tidemark.sources.catalog import table_glob
-from tidemark.streaming.jobs import run_append
+from tidemark.streaming.jobs import run_append, stage
 from tidemark.streaming.running import run_latest_join
 
 KEY = {"store": "long", "product": "string"}
@@ -25,10 +25,16 @@ PRICE = {"amount": "double", "currency": "string"}
 
 
 def decode_typed(records: DataFrame, value: dict[str, str]) -> DataFrame:
-    """Records with a non-null key with ``k`` and ``value`` decoded, and ``reason`` where one is malformed."""
-    read = records.where(F.col("key").isNotNull()).withColumns(
-        {"k": decode_object(F.col("key"), KEY), "v": decode_object(F.col("value"), value)}
-    )
+    """Records with a non-null key with ``k`` and ``v`` decoded, and ``reason`` where one is malformed.
+
+    The parsed and the decoded objects pass through ``explode``, which later
+    expressions do not cross, so each is made once however often it is used.
+    """
+    sides = {"key": KEY, "value": value}
+    parsed = F.struct(*[parse_json(F.col(c), object_wire(fields)).alias(c) for c, fields in sides.items()])
+    json = records.where(F.col("key").isNotNull()).select("*", F.explode(F.array(parsed)).alias("json"))
+    decoded = F.struct(*[read_object(F.col(f"json.{c}"), F.col(c), fields).alias(c[0]) for c, fields in sides.items()])
+    read = json.select("*", F.explode(F.array(decoded)).alias("read")).select(*records.columns, "read.k", "read.v")
     reason = F.when(F.col("k").isNull(), "key").when(F.col("value").isNotNull() & F.col("v").isNull(), "value")
     return read.withColumn("reason", reason)
 
@@ -62,7 +68,7 @@ def run_shelf_value(spark: SparkSession, shelf_path: str, price_path: str, work_
     keys = list(KEY)
     merged = merge_sides(typed_log(shelf, SHELF), typed_log(price, PRICE), keys, S.ARRIVAL_ORDER, "shelf", "price")
     return run_latest_join(
-        spark, merged, keys, S.ARRIVAL_ORDER, "shelf", "price", work_dir, valued, bucket_by=T.arrival_position()
+        spark, stage(merged, work_dir, spark, "log"), keys, S.ARRIVAL_ORDER, "shelf", "price", work_dir, valued, bucket_by=T.arrival_position()
     )
 
 
