@@ -386,3 +386,29 @@ def test_records_are_compared_with_their_copies_once(spark, sf_small, scratch):
     SJ.run_atp_topics(spark, "cumulative", *paths, scratch)
     operators = {job: len(os.listdir(f"{scratch}/checkpoint/{job}/state")) for job in ("decoded", "projections")}
     assert operators == {"decoded": 2, "projections": 1}
+
+
+def made_up_logs(spark, scratch):
+    """300 products, each counted once and ordered once."""
+    from tidemark import schemas as S
+
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    keys = [f"k{i}" for i in range(300)]
+    spark.createDataFrame([(i, k, (k, at, 5.0)) for i, k in enumerate(keys)], S.STOCK_LOG).write.parquet(f"{scratch}/stock")
+    spark.createDataFrame([(1000 + i, k, (k, 1.0)) for i, k in enumerate(keys)], S.ORDER_LOG).write.parquet(f"{scratch}/order")
+    return f"{scratch}/stock", f"{scratch}/order"
+
+
+def test_a_large_batch_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    from tidemark.plans import rules
+    from tidemark.sources.logs import merge_logs
+    from tidemark.streaming import running
+
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 50)
+    merged = merge_logs(*[SJ.read_log_stream(spark, path) for path in made_up_logs(spark, scratch)])
+    seen = []
+    writer = running.write_running(
+        merged, ["key"], ["seq"], rules.symmetric(), lambda rows, n: seen.append((rows.rdd.getNumPartitions(), rows.count())), ["key", "seq", "side"]
+    )
+    writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert seen == [(12, 600)]  # the session shuffles to 8
