@@ -412,3 +412,15 @@ def test_a_large_batch_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
     )
     writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert seen == [(12, 600)]  # the session shuffles to 8
+
+
+def test_large_logs_share_their_states_among_more_tasks(spark, scratch, monkeypatch):
+    from tidemark.streaming import running
+
+    monkeypatch.setattr(running, "ROWS_PER_STORE", 50)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    logs = made_up_logs(spark, scratch)
+    for _ in range(2):  # the second call resumes with the same tasks
+        assert SJ.run_symmetric_join(spark, *logs, f"{scratch}/work").count() == 600
+        assert len([d for d in os.listdir(f"{scratch}/work/checkpoint/rows/state/0") if d.isdigit()]) == 12
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -16,7 +16,7 @@ from tidemark.operators.joins import merge_sides
 from tidemark.session import new_run_dir
 from tidemark.sources import topics as T
 from tidemark.sources.catalog import table_glob
-from tidemark.streaming.jobs import run_append, stage
+from tidemark.streaming.jobs import count_staged, run_append, stage
 from tidemark.streaming.running import run_latest_join
 
 KEY = {"store": "long", "product": "string"}
@@ -67,8 +67,10 @@ def run_shelf_value(spark: SparkSession, shelf_path: str, price_path: str, work_
     run_append(malformed(shelf, SHELF).unionByName(malformed(price, PRICE)), work_dir, spark, "quarantine")
     keys = list(KEY)
     merged = merge_sides(typed_log(shelf, SHELF), typed_log(price, PRICE), keys, S.ARRIVAL_ORDER, "shelf", "price")
+    log = stage(merged, work_dir, spark, "log")
     return run_latest_join(
-        spark, stage(merged, work_dir, spark, "log"), keys, S.ARRIVAL_ORDER, "shelf", "price", work_dir, valued, bucket_by=T.arrival_position()
+        spark, log, keys, S.ARRIVAL_ORDER, "shelf", "price", work_dir, valued,
+        bucket_by=T.arrival_position(), n_rows=count_staged(spark, log, work_dir, "log"),
     )
 
 

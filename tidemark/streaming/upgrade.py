@@ -18,7 +18,7 @@ from tidemark.plans import topics as TP
 from tidemark.session import new_run_dir
 from tidemark.sources import topics as T
 from tidemark.sources.catalog import ORDER_RECORDS, STOCK_RECORDS, table_glob
-from tidemark.streaming.jobs import current_projections, read_log_stream, stage_topics
+from tidemark.streaming.jobs import count_staged, current_projections, read_log_stream, stage_topics
 from tidemark.streaming.running import run_latest_join
 
 
@@ -59,7 +59,8 @@ def run_upgraded(
         return current_projections(pairs.where(later), "topic", "partition", "offset")
 
     rows = run_latest_join(
-        spark, merged, ["key"], S.ARRIVAL_ORDER, S.SIDE_STOCK, S.SIDE_ORDER, work_dir, emitted, bucket_by=T.arrival_position()
+        spark, merged, ["key"], S.ARRIVAL_ORDER, S.SIDE_STOCK, S.SIDE_ORDER, work_dir, emitted,
+        bucket_by=T.arrival_position(), n_rows=count_staged(spark, decoded, work_dir, "decoded"),
     )
     return rows.select("topic", "partition", "offset", "key", "product", "quantity")
 
