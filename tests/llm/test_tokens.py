@@ -11,6 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tests.llm.helpers import ODD_TEXTS, docs, tokenizer, work
+from tidemark.llm import tokens
 from tidemark.llm.byte_bpe import SPLIT, ByteBpe, decode_ids, encode_texts
 from tidemark.llm.huffman import canonical_codes, code_lengths, decode_block, decoding_table, encode_block, read_tokens, write_tokens
 from tidemark.llm.packing import Windows, pack_documents
@@ -36,6 +37,30 @@ def test_bulk_ids_equal_the_library(name):
             assert ids[bounds[i] : bounds[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
 
 
+def test_texts_are_cut_where_the_pattern_cuts_their_strings():
+    letters = [*"abzAZ.,%\n 9'", "\n\n", " ", "À", "Ö", "×", "Ø", "÷", "ø", "į", "İ", "ı", "ɏ", "ɐ", "é", "漢", "\x80", "п"]
+    rng = random.Random(3)
+    texts = [t for t in ("".join(rng.choice(letters) for _ in range(rng.randrange(12))) for _ in range(5000)) if t]
+    expected = []
+    for text in texts:
+        head, *others = text.split(" ")
+        for string in [head, *(" " + o for o in others)]:
+            expected += tokens.PIECE.findall(string) if tokens.PIECES.fullmatch(string) else [string] if string else []
+    found = []
+    for text in (t.encode() for t in texts):
+        starts = tokens.piece_starts(np.frombuffer(text, np.uint8), np.zeros(1, np.int64)).tolist()
+        found += [text[a:b].decode() for a, b in zip(starts, [*starts[1:], len(text)])]
+    assert found == expected
+
+
+def test_the_table_holds_pieces_not_their_combinations():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    words = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    encoder.ids(pa.array([" ".join(f"{v},{w}" for w in words) for v in words]))
+    assert len(encoder.rows) <= 3 * len(words) + 1  # 10,000 strings
+
+
 def test_the_table_of_strings_stays_within_its_bytes():
     with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
         encoder = Encoder(f.read(), max_bytes=4 << 20)

@@ -33,6 +33,41 @@ PIECE = re.compile(f" ?[{LETTERS}]++| ?[{MARKS}]++|\n(?!\n)")
 WORD = re.compile(f" [{LETTERS}]+")
 PIECES = re.compile(f"(?:{PIECE.pattern})++")
 
+# What each byte of UTF-8 text belongs to. LETTERS begin with the bytes C3 to C9; three of those and the end of C9 are not in it.
+LETTER, MARK, LINE, OTHER = range(4)
+BYTE_KINDS = np.full(256, OTHER, np.uint8)
+BYTE_KINDS[[b for b in range(128) if chr(b).isalpha()]] = LETTER
+BYTE_KINDS[0x80:0xC0] = BYTE_KINDS[0xC3:0xCA] = LETTER
+BYTE_KINDS[[ord(c) for c in MARKS]] = MARK
+BYTE_KINDS[ord("\n")] = LINE
+
+
+def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the pieces of UTF-8 texts begin, which lie end to end in ``data`` and begin at ``texts``.
+
+    A string begins at each text and at each space. One made of ``PIECES`` is
+    cut into them, any other is a piece as it is.
+    """
+    kind = BYTE_KINDS[data]
+    lead = np.flatnonzero((data >= 0xC3) & (data <= 0xC9))
+    pair = data[lead].astype(np.uint16) << 8 | data[lead + 1]
+    kind[lead[np.isin(pair, (0xC397, 0xC3B7, 0xC4B0)) | (pair >= 0xC990)]] = OTHER
+    starts = data == ord(" ")
+    other = kind == OTHER
+    other &= ~starts
+    # A line end after a space or before another line end makes no piece.
+    line = kind == LINE
+    other[:-1] |= line[:-1] & line[1:]
+    other[1:] |= starts[:-1] & line[1:]
+    inner = np.append(False, (kind[1:] != kind[:-1]) & ~starts[:-1])
+    starts[texts] = True
+    string = np.cumsum(starts, dtype=np.int32) - 1
+    uncut = np.zeros(string[-1] + 1, bool)
+    uncut[string[other]] = True
+    inner = np.flatnonzero(inner)
+    starts[inner[~uncut[string[inner]]]] = True
+    return np.flatnonzero(starts)
+
 
 #: A string's header, its hash table slot and its row number.
 ENTRY_BYTES = 170
@@ -111,6 +146,8 @@ class IdTable:
         """The ids of these table rows, one after another."""
         count = self.count[rows]
         ends = np.cumsum(count)
+        if len(ends) == 0:
+            return np.zeros(0, np.uint32)
         return self.pool[np.repeat(self.first[rows] - ends + count, count) + np.arange(ends[-1])]
 
     def lookup(self, strings: list[str]) -> np.ndarray:
@@ -150,7 +187,7 @@ class IdTable:
         if len(texts) == 0:
             return np.zeros(0, np.int64)
         rows, offsets = self.parts(texts)
-        return np.add.reduceat(self.count[rows], offsets[:-1])
+        return np.diff(np.append(0, np.cumsum(self.count[rows]))[offsets])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the offsets of each text's ids."""
@@ -173,13 +210,40 @@ class Encoder(IdTable):
         self.ends = np.array([n.endswith("</w>") for n in names])
         self.starts = np.array([n.startswith("Ġ") for n in names])
 
+    def parts(self, texts):
+        """As in any table, but texts are cut into pieces at once, without a table row for each string between spaces."""
+        if self.held_bytes() > self.max_bytes:
+            self.clear()
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, WHOLE)
+        cut = pc.if_else(whole, "", texts)
+        bounds = np.frombuffer(cut.buffers()[1], np.int64)[: len(cut) + 1]
+        rows, offsets = np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
+        if bounds[-1]:
+            data = cut.buffers()[2]
+            starts = piece_starts(np.frombuffer(data, np.uint8)[: bounds[-1]], bounds[:-1][np.diff(bounds) > 0])
+            ends = pa.py_buffer(np.append(starts, bounds[-1]))
+            coded = pa.LargeStringArray.from_buffers(len(starts), ends, data).dictionary_encode()
+            pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+            if new := [p for p in pieces if p not in self.rows]:
+                self._add(*self.encode(new))
+            rows = np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
+            offsets = np.searchsorted(starts, bounds)
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if len(at):
+            rows = np.insert(rows, offsets[at], self.lookup(texts.take(pa.array(at)).to_pylist()))
+            offsets = offsets + np.searchsorted(at, np.arange(len(offsets)))
+        return rows, offsets
+
     def split(self, strings):
         return {s: PIECE.findall(s) if PIECES.fullmatch(s) else [s] for s in strings}
 
     def encode(self, pieces):
         """Words (one space and letters) are encoded as running text and cut at their marks, the rest one by one."""
-        words = [p for p in pieces if WORD.fullmatch(p)]
-        ids, counts = self._each(rest := [p for p in pieces if not WORD.fullmatch(p)])
+        words, rest = [], []
+        for p in pieces:
+            (words if WORD.fullmatch(p) else rest).append(p)
+        ids, counts = self._each(rest)
         if words:
             lines = ["".join(words[i : i + 256]) for i in range(0, len(words), 256)]
             run = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
